@@ -152,3 +152,31 @@ def archive_raw_files(spark: SparkSession, root: str, load_date: dt.date | None
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Header columns missing, extra or moved in each routed landing file."""
     return landing.schema_drift(tables.landing_files(spark, root))
+
+
+def dead_letter_landing(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT) -> DataFrame:
+    """Split every data line of the waiting orders files into accepted and quarantined lines.
+
+    Accepted lines are written to the raw orders table of a new warehouse;
+    rejected lines go, with their raw text and reasons, to a dead-letter table.
+    Returns one row per data line with its outcome.
+    """
+    wh = Warehouse(spark, work_dir(spark, "dead_letter"))
+    wh.create_raw_tables()
+    split = wh.publish("landing_lines_checked", landing.dead_letter_split(tables.landing_files(spark, root)))
+    wh.publish("dead_letter_orders", split.where(~F.col("accepted")).select(
+        "file_key", "line_number", "raw_line", "reasons"))
+    accepted = split.where(F.col("accepted")).select(
+        *ORDER_COLUMNS, run_time(at).alias("ingested_at"), F.col("file_key").alias("source_file"))
+    wh.replace_files("raw_orders", accepted)
+    return split.select("file_key", "line_number", "order_id", "accepted", "reasons")
+
+
+def replay_files(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
+                 at: dt.datetime | None = DEFAULT_RUN_AT) -> DataFrame:
+    """Reload named files from new content ``(file_key, body)``; returns the load report.
+
+    A file's old rows are dropped only once its new content has parsed; new
+    content that does not parse leaves the table unchanged.
+    """
+    return load_landing(spark, files.select("file_key", "body"), warehouse, at)

@@ -210,3 +210,27 @@ def schema_drift(files: DataFrame) -> DataFrame:
              .when(F.col("actual_position") != F.col("expected_position"), F.lit("moved")))
     return j.select("file_key", "column_name", issue.alias("issue"), "expected_position",
                     "actual_position").where(F.col("issue").isNotNull())
+
+
+def dead_letter_split(files: DataFrame) -> DataFrame:
+    """Every data line of the routed orders files with its reasons for rejection (empty if accepted).
+
+    A line with the wrong number of fields or an unconvertible value is
+    malformed; a parsed line gets the order rules that need no reference data.
+    Accepted plus rejected lines equal all data lines.
+    """
+    from orderlake.operators.prepare import order_rule_checks
+
+    schema = FEEDS["raw_orders"]
+    mine = files.join(routed_files(files.select("file_key")).where(F.col("target_table") == "raw_orders")
+                      .select("file_key", "target_table"), "file_key")
+    bound = bind_fields(records(mine), schema)
+    rules = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in order_rule_checks(None)]))
+    reasons = (F.when(F.col("wrong_field_count"), F.array(F.lit("wrong_field_count")))
+               .when(F.col("unparseable"), F.array(F.lit("unparseable_value")))
+               .otherwise(rules))
+    malformed = F.col("wrong_field_count") | F.col("unparseable")
+    return bound.select(
+        "file_key", "line_number", F.when(~malformed, F.col("order_id")).alias("order_id"),
+        (F.size(reasons) == 0).alias("accepted"), reasons.alias("reasons"), "raw_line",
+        *[f.name for f in schema.fields if f.name != "order_id"])

@@ -81,8 +81,12 @@ class Warehouse:
         idempotent and is retried whole on failure.
         """
         cols = [f.name for f in raw_schema(table).fields]
-        keyed = (rows.select(*cols).withColumn(PART, F.sha2(F.col("source_file"), 256))
-                 .repartition(PART).sortWithinPartitions(PART, *CLUSTER_KEYS[table]))
+        keyed = rows.select(*cols).withColumn(PART, F.sha2(F.col("source_file"), 256))
+        # Many small files write faster from many tasks: aim at ~16 files per task.
+        n_files = keyed.select(PART).distinct().count()
+        slots = self.spark.sparkContext.defaultParallelism
+        n_tasks = max(slots, min(n_files // 16 + 1, 8192))
+        keyed = keyed.repartition(n_tasks, PART).sortWithinPartitions(PART, *CLUSTER_KEYS[table])
         _retry(lambda: keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(PART).parquet(self.raw_path(table)), attempts)
         for key in empty_files:
