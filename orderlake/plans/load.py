@@ -86,10 +86,8 @@ def load_landing(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
 
 def seed_warehouse(spark: SparkSession, root: str, warehouse: Warehouse) -> None:
     """Start a warehouse from the current raw rows (``order_headers`` and ``order_lines``)."""
-    warehouse.create_raw_tables()
     for table, name in (("raw_orders", tables.ORDER_HEADERS), ("raw_order_details", tables.ORDER_LINES)):
-        rows = tables.read_table(spark, root, name).withColumn("ingested_at", F.col("landed_at"))
-        warehouse.replace_files(table, rows)
+        warehouse.adopt(table, tables.table_path(root, name), time_column="landed_at")
 
 
 def loaded_warehouse(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT

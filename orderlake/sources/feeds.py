@@ -12,7 +12,10 @@ from orderlake.schemas import ORDER_FEED
 def write_feed_copy(rows: DataFrame, path: str, fmt: str, schema: StructType = ORDER_FEED) -> None:
     """Write the feed columns as ``fmt`` files, one file per source file, in folders named after it."""
     cols = [f.name for f in schema.fields]
-    (rows.select(*cols, "source_file").repartition("source_file")
+    # One task per ~16 files keeps many small per-file outputs parallel.
+    n_files = rows.select("source_file").distinct().count()
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_files // 16 + 1)
+    (rows.select(*cols, "source_file").repartition(n_tasks, "source_file")
      .write.mode("error").partitionBy("source_file").format(fmt).save(path))
 
 

@@ -1,10 +1,11 @@
 """Storage layout of the raw tables and the published marts.
 
-Raw tables are Parquet datasets partitioned by source file, so reloading a
-file replaces exactly that file's rows (dynamic partition overwrite) and
+Loaded files are written as Parquet partitioned by source file, so reloading
+a file replaces exactly that file's rows (dynamic partition overwrite) and
 leaves all other files untouched. The partition column is the SHA-256 of the
 file key, which keeps folder names short and free of characters that need
-escaping; ``source_file`` itself stays an ordinary column.
+escaping; ``source_file`` itself stays an ordinary column. Existing raw rows
+are adopted in place as the table's base instead of being copied.
 
 Marts and reports are published as immutable versions: each build writes a
 new folder, then appends one pointer row naming it. Readers follow the
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.schemas import CLUSTER_KEYS, FEEDS
 
 PART = "file_part"
@@ -39,20 +41,20 @@ def raw_schema(table: str) -> StructType:
         StructField("ingested_at", TimestampType()), StructField("source_file", StringType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 class Warehouse:
-    """Raw tables and published versions under one shared root folder."""
+    """Raw tables and published versions under one shared root folder.
+
+    A raw table is an adopted base dataset (existing raw rows, left where they
+    are) plus an overlay written by loads and partitioned by source file. A
+    file present in the overlay, or recorded as emptied, hides all of its base
+    rows, so reloading a file replaces exactly that file's rows without
+    rewriting anything else.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._created = False
 
     # ---- raw tables ------------------------------------------------------------------------
 
@@ -60,39 +62,83 @@ class Warehouse:
         return f"{self.root}/raw/{table}"
 
     def create_raw_tables(self) -> None:
-        """Create both raw tables, empty, if they do not exist yet."""
+        """Create both raw tables, empty, if they do not exist yet (an existing table is left alone)."""
+        if self._created:
+            return
         for table in FEEDS:
-            path = self.raw_path(table)
-            if not _exists(self.spark, path):
-                empty = self.spark.createDataFrame([], raw_schema(table)).withColumn(PART, F.lit("none"))
-                empty.write.mode("ignore").partitionBy(PART).parquet(path)
+            empty = self.spark.createDataFrame([], raw_schema(table)).withColumn(PART, F.lit("none"))
+            empty.write.mode("ignore").partitionBy(PART).parquet(f"{self.raw_path(table)}/files")
+        self._created = True
+
+    def adopt(self, table: str, path: str, time_column: str = "ingested_at") -> None:
+        """Register an existing dataset of raw rows as the table's base, without copying it."""
+        self.create_raw_tables()
+        entry = self.spark.createDataFrame([(path, time_column)], "path string, time_column string")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.raw_path(table)}/_bases")
+
+    def _bases(self, table: str) -> list[tuple[str, str]]:
+        try:
+            rows = self.spark.read.parquet(f"{self.raw_path(table)}/_bases").collect()
+        except AnalysisException:
+            return []
+        return [(r.path, r.time_column) for r in rows]
+
+    def _overlay(self, table: str) -> DataFrame:
+        schema = StructType(raw_schema(table).fields + [StructField(PART, StringType())])
+        return self.spark.read.schema(schema).parquet(f"{self.raw_path(table)}/files").drop(PART)
+
+    def _emptied(self, table: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.raw_path(table)}/_emptied").select("source_file")
+        except AnalysisException:
+            return None
 
     def raw(self, table: str) -> DataFrame:
-        """Current rows of a raw table (the partition column is dropped)."""
-        return self.spark.read.parquet(self.raw_path(table)).drop(PART).select(
-            *[f.name for f in raw_schema(table).fields])
+        """Current rows of a raw table: base rows of files never reloaded, plus the overlay."""
+        cols = [f.name for f in raw_schema(table).fields]
+        overlay = self._overlay(table).select(*cols)
+        bases = self._bases(table)
+        if not bases:
+            return overlay
+        hidden = overlay.select("source_file").distinct()
+        emptied = self._emptied(table)
+        if emptied is not None:
+            hidden = hidden.unionByName(emptied).distinct()
+        hidden = broadcast_if_small(hidden, 1_000_000)
+        out = overlay
+        for path, time_column in bases:
+            base = self.spark.read.parquet(path).select(
+                *[F.col(time_column).alias(c) if c == "ingested_at" else F.col(c) for c in cols])
+            out = base.join(hidden, "source_file", "left_anti").select(*cols).unionByName(out)
+        return out
 
     def replace_files(self, table: str, rows: DataFrame, empty_files: list[str] = (),
                       attempts: int = 3) -> None:
         """Replace the rows of every file present in ``rows``; files in ``empty_files`` become empty.
 
-        Rows are clustered one task per file and sorted by the table's keys, so
-        each file's partition is one sorted Parquet file. The write is
-        idempotent and is retried whole on failure.
+        Rows are clustered by file and sorted by the table's keys, so each
+        file's partition holds sorted Parquet. The overlay write is the commit
+        for a file; emptied files are recorded after their partition is
+        cleared. Every step is idempotent and retried whole on failure.
         """
+        self.create_raw_tables()
         cols = [f.name for f in raw_schema(table).fields]
         keyed = rows.select(*cols).withColumn(PART, F.sha2(F.col("source_file"), 256))
         # Many small files write faster from many tasks: aim at ~16 files per task.
         n_files = keyed.select(PART).distinct().count()
-        slots = self.spark.sparkContext.defaultParallelism
-        n_tasks = max(slots, min(n_files // 16 + 1, 8192))
-        keyed = keyed.repartition(n_tasks, PART).sortWithinPartitions(PART, *CLUSTER_KEYS[table])
-        _retry(lambda: keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(PART).parquet(self.raw_path(table)), attempts)
-        for key in empty_files:
-            empty = self.spark.createDataFrame([], raw_schema(table))
-            target = f"{self.raw_path(table)}/{PART}={file_part(key)}"
-            _retry(lambda t=target, e=empty: e.write.mode("overwrite").parquet(t), attempts)
+        if n_files:
+            slots = self.spark.sparkContext.defaultParallelism
+            n_tasks = max(slots, min(n_files // 16 + 1, 8192))
+            keyed = keyed.repartition(n_tasks, PART).sortWithinPartitions(PART, *CLUSTER_KEYS[table])
+            _retry(lambda: keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy(PART).parquet(f"{self.raw_path(table)}/files"), attempts)
+        if empty_files:
+            for key in empty_files:
+                empty = self.spark.createDataFrame([], raw_schema(table))
+                target = f"{self.raw_path(table)}/files/{PART}={file_part(key)}"
+                _retry(lambda t=target, e=empty: e.write.mode("overwrite").parquet(t), attempts)
+            marks = self.spark.createDataFrame([(k,) for k in empty_files], "source_file string")
+            marks.coalesce(1).write.mode("append").parquet(f"{self.raw_path(table)}/_emptied")
 
     # ---- published versions -----------------------------------------------------------------
 
