@@ -50,8 +50,18 @@ def total_net_revenue(lines: DataFrame) -> DataFrame:
     return lines.agg(F.coalesce(F.sum(_dec("net_revenue")), F.lit(0)).cast("double").alias("net_revenue"))
 
 
+def _month_product_sums(lines: DataFrame) -> DataFrame:
+    # The one pass over the lines that every product report builds on; its result is
+    # months x products, far smaller than the lines, and identical subplans share it.
+    # Lines always name a product; stating it keeps the top-k branch (whose semi join
+    # implies it) identical to the others, so the scan is reused instead of repeated.
+    return lines.where(F.col("product_id").isNotNull()).groupBy("order_month", "product_id").agg(
+        F.sum(_dec("net_revenue")).alias("revenue_exact"), F.count(F.lit(1)).alias("lines"))
+
+
 def _product_sums(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("product_id").agg(F.sum(_dec("net_revenue")).alias("revenue_exact"))
+    return (_month_product_sums(lines).groupBy("product_id")
+            .agg(F.sum("revenue_exact").alias("revenue_exact")))
 
 
 def product_revenue(lines: DataFrame) -> DataFrame:
@@ -75,7 +85,7 @@ def top_products_share(lines: DataFrame, k: int = 10) -> DataFrame:
     The total is a scalar subquery over all filtered lines, so no row moves to
     a single partition; a zero total gives a null share.
     """
-    total = lines.agg(F.sum(_dec("net_revenue")).alias("t")).scalar()
+    total = _product_sums(lines).agg(F.sum("revenue_exact").alias("t")).scalar()
     top = _top_exact(lines, k)
     share = round_even(F.try_divide(F.col("revenue_exact"), total).cast("double") * F.lit(100.0), 2)
     return top.select(
@@ -92,9 +102,8 @@ def top_products_monthly(lines: DataFrame, k: int = 10) -> DataFrame:
     Only (month, product) pairs with lines appear; a pair summing to 0 stays.
     """
     top = F.broadcast(_top_exact(lines, k).select("product_id"))
-    return (lines.join(top, "product_id", "left_semi")
-            .groupBy("order_month", "product_id")
-            .agg(F.sum(_dec("net_revenue")).cast("double").alias("net_revenue")))
+    return (_month_product_sums(lines).join(top, "product_id", "left_semi")
+            .select("order_month", "product_id", F.col("revenue_exact").cast("double").alias("net_revenue")))
 
 
 def top_products_pivot(lines: DataFrame, k: int = 10, wide: bool = False) -> DataFrame:
@@ -122,10 +131,8 @@ def top_products_pivot(lines: DataFrame, k: int = 10, wide: bool = False) -> Dat
 
 def monthly_product_revenue(lines: DataFrame) -> DataFrame:
     """Revenue and line count of every product in every month it sold."""
-    return lines.groupBy("order_month", "product_id").agg(
-        F.sum(_dec("net_revenue")).cast("double").alias("net_revenue"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    return _month_product_sums(lines).select(
+        "order_month", "product_id", F.col("revenue_exact").cast("double").alias("net_revenue"), "lines")
 
 
 def date_bounds(fact: DataFrame) -> DataFrame:
