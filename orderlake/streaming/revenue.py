@@ -24,10 +24,11 @@ def monthly_revenue_stream(lines: DataFrame, orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.sum("rev").alias("revenue"))
 
 
-def stream_monthly_revenue(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, root: str, state_dir: str | None = None,
+                           source: str | None = None) -> DataFrame:
     """Monthly line revenue kept current as line files arrive; returns the current table."""
     state_dir = state_dir or work_dir(spark, "stream_monthly_revenue")
-    stream = table_stream(spark, root, tables.ORDER_LINES)
+    stream = table_stream(spark, root, tables.ORDER_LINES, source=source)
     agg = monthly_revenue_stream(stream, tables.order_headers(spark, root))
     run_available(agg, f"{state_dir}/checkpoint", f"{state_dir}/updates")
     cur = current_rows(spark, f"{state_dir}/updates", ["order_month"])

@@ -17,13 +17,20 @@ from orderlake.sources import tables
 from orderlake.streaming.sinks import current_rows, run_available
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one table under ``root`` as a file stream (new files are picked up as they land)."""
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None,
+                 source: str | None = None) -> DataFrame:
+    """Read one table as a file stream; new files are picked up as they land.
+
+    By default the stream is the table's file under ``root``; ``source`` names
+    a folder that receives the table's rows as a series of Parquet files.
+    """
     schema = tables.read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root.rstrip("/"))
+    if source is not None:
+        return reader.parquet(source)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
 def _events(stream: DataFrame) -> DataFrame:
@@ -45,21 +52,23 @@ def hourly_counts_stream(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
-def current_order_status(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def current_order_status(spark: SparkSession, root: str, state_dir: str | None = None,
+                         source: str | None = None) -> DataFrame:
     """Keep each order's latest status as events arrive; returns the current table.
 
     ``state_dir`` holds the checkpoint and the output; rerunning with the same
-    folder resumes from the stored state.
+    folder resumes from the stored state and reads only newly arrived files.
     """
     state_dir = state_dir or work_dir(spark, "current_order_status")
-    stream = table_stream(spark, root, tables.STATUS_CHANGES)
+    stream = table_stream(spark, root, tables.STATUS_CHANGES, source=source)
     run_available(latest_status_stream(stream), f"{state_dir}/checkpoint", f"{state_dir}/updates")
     return current_rows(spark, f"{state_dir}/updates", ["order_id"])
 
 
-def status_events_hourly(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def status_events_hourly(spark: SparkSession, root: str, state_dir: str | None = None,
+                         source: str | None = None) -> DataFrame:
     """Distinct fulfilment events per hour of occurrence and status, kept current as events arrive."""
     state_dir = state_dir or work_dir(spark, "status_events_hourly")
-    stream = table_stream(spark, root, tables.STATUS_CHANGES)
+    stream = table_stream(spark, root, tables.STATUS_CHANGES, source=source)
     run_available(hourly_counts_stream(stream), f"{state_dir}/checkpoint", f"{state_dir}/updates")
     return current_rows(spark, f"{state_dir}/updates", ["hour_start", "status"])
