@@ -56,7 +56,9 @@ def normalize_orders(rows: DataFrame) -> DataFrame:
     text = {c: blank_to_null(c) for c in ORDER_TEXT_COLUMNS}
     text["customer_id"] = customer_key("customer_id")
     cleaned = rows.withColumns(text)
-    spellings = country_spellings(rows)
+    # One row per country group: broadcast (under a size check) so a country holding
+    # most orders is not sent to a single join task.
+    spellings = broadcast_if_small(country_spellings(rows))
     joined = cleaned.join(spellings, F.lower(cleaned["ship_country"]) == spellings["country_group"], "left")
     return joined.select(
         *[F.col("canonical").alias(c) if c == "ship_country" else cleaned[c] for c in RAW_ORDER_COLUMNS])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import blank_to_null, customer_key, month_start, strip_ws
 from orderlake.operators import prepare, reports
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.plans.context import work_dir
 from orderlake.plans.dashboard import dim, lines
 from orderlake.sources import tables
@@ -104,7 +105,7 @@ def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def country_shipping_performance(spark: SparkSession, root: str) -> DataFrame:
     """Orders, on-time and late shares and mean days to ship per normalized country."""
     headers = tables.order_headers(spark, root)
-    spell = prepare.country_spellings(headers)
+    spell = broadcast_if_small(prepare.country_spellings(headers))
     d = dim(spark, root)
     d = d.join(spell, F.lower(blank_to_null(d["ship_country"])) == spell["country_group"], "left")
     d = d.withColumn("country", F.col("canonical"))
