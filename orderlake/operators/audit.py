@@ -170,6 +170,35 @@ def status_feed_divergence_monthly(rows: DataFrame, events: DataFrame) -> DataFr
         F.col("orders") - F.col("feed_only") - F.col("log_only") - F.col("no_log"), F.col("orders")))
 
 
+def reconcile(a: DataFrame, b: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Compare two tables key by key: 'missing' (only in a), 'extra' (only in b), 'changed', 'same'.
+
+    Both sides should hold one row per key. ``changed_columns`` lists the
+    compared columns whose values differ (nulls compare equal to nulls).
+    """
+    left = a.select(*keys, F.struct(*cols).alias("_a"), F.lit(True).alias("_in_a"))
+    right = b.select(*keys, F.struct(*cols).alias("_b"), F.lit(True).alias("_in_b"))
+    j = left.join(right, list(keys), "full")
+    diff = F.array_compact(F.array(*[
+        F.when(~F.col(f"_a.{c}").eqNullSafe(F.col(f"_b.{c}")), F.lit(c)) for c in cols]))
+    state = (F.when(F.col("_in_b").isNull(), F.lit("missing"))
+             .when(F.col("_in_a").isNull(), F.lit("extra"))
+             .when(F.size(diff) > 0, F.lit("changed")).otherwise(F.lit("same")))
+    return j.select(*keys, state.alias("state"),
+                    F.when(F.col("_in_a") & F.col("_in_b"), diff).alias("changed_columns"))
+
+
+def match_rate(reconciled: DataFrame) -> DataFrame:
+    """Keys per state and the share of keys that are the same on both sides."""
+    return reconciled.agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("state") == "same").alias("same"),
+        F.count_if(F.col("state") == "changed").alias("changed"),
+        F.count_if(F.col("state") == "missing").alias("missing"),
+        F.count_if(F.col("state") == "extra").alias("extra"),
+    ).withColumn("match_rate", safe_ratio("same", "keys"))
+
+
 # ---- checksums, freshness, fill rates, sampling -----------------------------------------------
 
 def row_text(cols: Sequence[str] = ORDER_COLUMNS) -> Column:

@@ -127,3 +127,19 @@ def duplicate_delivery_impact(spark: SparkSession, root: str) -> DataFrame:
 def fulfilment_lead_times(spark: SparkSession, root: str) -> DataFrame:
     """Hours from placement to packing, shipping and delivery per order."""
     return history.fulfilment_lead_times(tables.status_changes(spark, root))
+
+
+RECONCILED_COLUMNS = ("customer_id", "order_date", "required_date", "shipped_date", "ship_country", "freight")
+
+
+def reconcile_raw_curated(spark: SparkSession, root: str) -> DataFrame:
+    """Latest raw delivery of each order against the curated order layer, key by key.
+
+    Shows which orders validation removed ('missing'), which values
+    normalization changed, and the match rate in ``match_rate`` form per state.
+    """
+    from orderlake.operators import prepare
+
+    raw = prepare.dedupe_latest_orders(tables.order_headers(spark, root))
+    curated, _ = prepare.curated_split(tables.order_headers(spark, root), tables.order_lines(spark, root))
+    return audit.reconcile(raw, curated, ["order_id"], list(RECONCILED_COLUMNS))

@@ -234,3 +234,46 @@ def dead_letter_split(files: DataFrame) -> DataFrame:
         "file_key", "line_number", F.when(~malformed, F.col("order_id")).alias("order_id"),
         (F.size(reasons) == 0).alias("accepted"), reasons.alias("reasons"), "raw_line",
         *[f.name for f in schema.fields if f.name != "order_id"])
+
+
+def read_landing_folder(spark, root: str) -> DataFrame:
+    """Landing files found at any depth under ``root``, as ``(file_key, modified_at, size_bytes, body)``.
+
+    ``file_key`` is the path relative to ``root``, the way object keys are
+    written. Every file becomes one row, so the rest of the load runs exactly
+    as for the landing table; zero-byte files are kept with an empty body.
+    """
+    base = root.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    # The binary source yields no row for a zero-byte file, but its listing names it:
+    # join the listing back so an emptied file is still seen (its time is then unknown).
+    def norm(c):
+        # The listing and the rows may spell the scheme differently (file:/ vs file:///).
+        return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
+
+    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "listed string")
+    files = listed.join(files, norm(F.col("listed")) == norm(F.col("path")), "left").withColumn(
+        "path", F.col("listed"))
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(base.split("://")[-1]) + "/", "")
+    return files.select(
+        rel.alias("file_key"),
+        F.col("modificationTime").alias("modified_at"),
+        F.coalesce(F.col("length"), F.lit(0).cast("long")).alias("size_bytes"),
+        F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("body"),
+    )
+
+
+def scan_csv(spark, paths: list[str], schema: StructType) -> DataFrame:
+    """Read CSV feed files in place with Spark's CSV reader, columns bound by position.
+
+    For large files this splits the read across tasks instead of holding a
+    file's text in one row. Malformed rows keep their text in ``_corrupt_record``;
+    ``NULL`` and empty fields are null; ``source_file`` is the file path.
+    """
+    with_corrupt = StructType(schema.fields + [StructField("_corrupt_record", StringType())])
+    df = (spark.read.schema(with_corrupt)
+          .option("header", True).option("escape", '"').option("nullValue", "NULL")
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+          .option("dateFormat", "yyyy-MM-dd").option("multiLine", False)
+          .csv(paths))
+    return df.withColumn("source_file", F.col("_metadata.file_path"))

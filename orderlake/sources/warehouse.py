@@ -140,6 +140,10 @@ class Warehouse:
             marks = self.spark.createDataFrame([(k,) for k in empty_files], "source_file string")
             marks.coalesce(1).write.mode("append").parquet(f"{self.raw_path(table)}/_emptied")
 
+    def delete_file(self, table: str, key: str) -> None:
+        """Remove every row of one source file from a raw table."""
+        self.replace_files(table, self.spark.createDataFrame([], raw_schema(table)), [key])
+
     # ---- published versions -----------------------------------------------------------------
 
     def _versions(self, name: str) -> str:
