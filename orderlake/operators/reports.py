@@ -50,18 +50,8 @@ def total_net_revenue(lines: DataFrame) -> DataFrame:
     return lines.agg(F.coalesce(F.sum(_dec("net_revenue")), F.lit(0)).cast("double").alias("net_revenue"))
 
 
-def _month_product_sums(lines: DataFrame) -> DataFrame:
-    # The one pass over the lines that every product report builds on; its result is
-    # months x products, far smaller than the lines, and identical subplans share it.
-    # Lines always name a product; stating it keeps the top-k branch (whose semi join
-    # implies it) identical to the others, so the scan is reused instead of repeated.
-    return lines.where(F.col("product_id").isNotNull()).groupBy("order_month", "product_id").agg(
-        F.sum(_dec("net_revenue")).alias("revenue_exact"), F.count(F.lit(1)).alias("lines"))
-
-
 def _product_sums(lines: DataFrame) -> DataFrame:
-    return (_month_product_sums(lines).groupBy("product_id")
-            .agg(F.sum("revenue_exact").alias("revenue_exact")))
+    return lines.groupBy("product_id").agg(F.sum(_dec("net_revenue")).alias("revenue_exact"))
 
 
 def product_revenue(lines: DataFrame) -> DataFrame:
@@ -85,7 +75,7 @@ def top_products_share(lines: DataFrame, k: int = 10) -> DataFrame:
     The total is a scalar subquery over all filtered lines, so no row moves to
     a single partition; a zero total gives a null share.
     """
-    total = _product_sums(lines).agg(F.sum("revenue_exact").alias("t")).scalar()
+    total = lines.agg(F.sum(_dec("net_revenue")).alias("t")).scalar()
     top = _top_exact(lines, k)
     share = round_even(F.try_divide(F.col("revenue_exact"), total).cast("double") * F.lit(100.0), 2)
     return top.select(
@@ -95,26 +85,33 @@ def top_products_share(lines: DataFrame, k: int = 10) -> DataFrame:
     ).orderBy(F.desc("net_revenue"), "product_id")
 
 
-def top_products_monthly(lines: DataFrame, k: int = 10) -> DataFrame:
+def top_product_ids(lines: DataFrame, k: int = 10) -> list[int]:
+    """Ids of the k products with the highest revenue (at most k values reach the driver)."""
+    return [r.product_id for r in _top_exact(lines, k).select("product_id").collect()]
+
+
+def top_products_monthly(lines: DataFrame, k: int = 10, ids: list[int] | None = None) -> DataFrame:
     """Monthly revenue of the k products that earn most over the whole filtered period.
 
-    The k-row top list is broadcast for a semi join, which bounds its size by k.
-    Only (month, product) pairs with lines appear; a pair summing to 0 stays.
+    The top list (k ids) is read first and applied as an ``IN`` filter, which
+    reaches the Parquet scan, so the monthly pass reads only the top products'
+    lines. Only (month, product) pairs with lines appear; a pair summing to 0 stays.
     """
-    top = F.broadcast(_top_exact(lines, k).select("product_id"))
-    return (_month_product_sums(lines).join(top, "product_id", "left_semi")
-            .select("order_month", "product_id", F.col("revenue_exact").cast("double").alias("net_revenue")))
+    ids = top_product_ids(lines, k) if ids is None else ids
+    return (lines.where(F.col("product_id").isin(ids))
+            .groupBy("order_month", "product_id")
+            .agg(F.sum(_dec("net_revenue")).cast("double").alias("net_revenue")))
 
 
 def top_products_pivot(lines: DataFrame, k: int = 10, wide: bool = False) -> DataFrame:
     """Month-by-product grid of the top products' revenue; 0.0 where a product sold nothing.
 
-    Months are those in which some top product sold. The pivot values (k ids)
-    are read first so the plan has a fixed set of columns. ``wide`` returns one
-    column per product; otherwise the grid is returned in long form.
+    Months are those in which some top product sold. The k ids fix the pivot
+    columns. ``wide`` returns one column per product; otherwise the grid is
+    returned in long form.
     """
-    ids = [r.product_id for r in _top_exact(lines, k).select("product_id").collect()]
-    monthly = top_products_monthly(lines, k)
+    ids = top_product_ids(lines, k)
+    monthly = top_products_monthly(lines, k, ids)
     if not ids:
         return monthly.select("order_month", "product_id", "net_revenue").limit(0)
     grid = monthly.groupBy("order_month").pivot("product_id", ids).agg(F.first("net_revenue"))
@@ -131,8 +128,10 @@ def top_products_pivot(lines: DataFrame, k: int = 10, wide: bool = False) -> Dat
 
 def monthly_product_revenue(lines: DataFrame) -> DataFrame:
     """Revenue and line count of every product in every month it sold."""
-    return _month_product_sums(lines).select(
-        "order_month", "product_id", F.col("revenue_exact").cast("double").alias("net_revenue"), "lines")
+    return lines.groupBy("order_month", "product_id").agg(
+        F.sum(_dec("net_revenue")).cast("double").alias("net_revenue"),
+        F.count(F.lit(1)).alias("lines"),
+    )
 
 
 def date_bounds(fact: DataFrame) -> DataFrame:
