@@ -112,7 +112,7 @@ def validate_orders(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def validate_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line with the range and reference rules it breaks.
+    """Every line with the range and lookup rules it breaks.
 
     Known order ids are deduplicated before the join so each line matches at
     most once; the product list is broadcast only below a checked size.

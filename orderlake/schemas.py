@@ -1,6 +1,6 @@
 """Fixed schemas of the two CSV feeds and of the raw tables built from them.
 
-Columns bind by position, so the order of each list is part of the contract
+Columns bind by position, so the order of each list is part of the agreement
 with the sender.
 """
 

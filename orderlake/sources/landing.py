@@ -216,7 +216,7 @@ def dead_letter_split(files: DataFrame) -> DataFrame:
     """Every data line of the routed orders files with its reasons for rejection (empty if accepted).
 
     A line with the wrong number of fields or an unconvertible value is
-    malformed; a parsed line gets the order rules that need no reference data.
+    malformed; a parsed line gets the order rules that need no lookup table.
     Accepted plus rejected lines equal all data lines.
     """
     from orderlake.operators.prepare import order_rule_checks
