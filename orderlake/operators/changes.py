@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.prepare import dedupe_latest
 
 
@@ -49,7 +50,9 @@ def reprocess_keys(target: DataFrame, fresh: DataFrame, keys: DataFrame, column:
     """Replace every target row of the listed keys with the fresh rows of those keys.
 
     ``keys`` is a one-column DataFrame; an anti join removes old rows and a
-    semi join picks the fresh ones, so removed lines disappear too.
+    semi join picks the fresh ones, so removed lines disappear too. The key
+    set is broadcast when a size check allows, so the old table is filtered
+    where it lies instead of being shuffled.
     """
-    k = keys.select(F.col(column)).distinct()
+    k = broadcast_if_small(keys.select(F.col(column)).distinct())
     return target.join(k, column, "left_anti").unionByName(fresh.join(k, column, "left_semi"))
