@@ -146,3 +146,11 @@ SELECT employee_id, COUNT(*) AS orders,
        CAST(round_even(SUM(total_revenue), 2) AS DOUBLE) AS revenue,
        {_pct("COUNT(*) FILTER (WHERE shipping_performance = 'on_time')", "COUNT(*)")} AS on_time_pct
 FROM dim GROUP BY employee_id"""
+
+KPI_CARDS_SQL = f"""WITH k AS ({KPI_SUMMARY_SQL})
+SELECT CAST(total_orders AS VARCHAR) AS orders_text,
+       CASE WHEN total_revenue < 0 THEN '$-' || format('{{:,.2f}}', -total_revenue)
+            ELSE '$' || format('{{:,.2f}}', total_revenue) END AS revenue_text,
+       COALESCE(format('{{:.1f}}', on_time_pct), 'None') || '%' AS on_time_text,
+       COALESCE(format('{{:.1f}}', avg_days_to_ship), 'None') || ' days' AS days_text
+FROM k"""

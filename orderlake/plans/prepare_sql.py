@@ -104,3 +104,36 @@ SELECT canon.canonical AS ship_country, COUNT(*) AS orders,
        round_even(AVG(days_to_ship) FILTER (WHERE shipped_date IS NOT NULL) * 10, 0) / 10 AS avg_days_to_ship
 FROM dim LEFT JOIN canon ON lower({_blank_null('dim.ship_country')}) = canon.grp
 GROUP BY canon.canonical"""
+
+_ORDER_RULES_NO_LOOKUP = f"""list_filter([
+    CASE WHEN customer_id IS NULL THEN 'customer_missing' END,
+    CASE WHEN order_date IS NULL OR required_date IS NULL OR required_date < order_date
+         THEN 'required_before_order' END,
+    CASE WHEN shipped_date IS NOT NULL AND shipped_date < order_date THEN 'shipped_before_order' END,
+    CASE WHEN freight IS NULL OR freight < 0 THEN 'freight_negative' END], lambda x: x IS NOT NULL)"""
+
+_CURATED = f"""norm AS ({NORMALIZE_ORDERS_SQL}),
+valid AS (SELECT * FROM norm WHERE len({_ORDER_RULES_NO_LOOKUP}) = 0),
+latest AS (SELECT UNNEST(arg_max(v, (v.landed_at, v.source_file))) FROM valid v GROUP BY v.order_id),
+totals AS (SELECT order_id, SUM(quantity) AS total_items, SUM({_LINE_PRICE}) AS total_revenue
+           FROM order_lines GROUP BY order_id),
+cur AS (
+  SELECT l.order_id, customer_id, order_date, required_date, shipped_date, ship_country, freight,
+         COALESCE(t.total_items, 0) AS total_items, COALESCE(t.total_revenue, 0) AS total_revenue,
+         CASE WHEN shipped_date IS NULL THEN 'not_shipped'
+              WHEN shipped_date <= required_date THEN 'on_time' ELSE 'late' END AS shipping_performance
+  FROM latest l LEFT JOIN totals t ON l.order_id = t.order_id)"""
+
+CURATED_ORDERS_SQL = f"""WITH {_CURATED}
+SELECT * REPLACE (CAST(total_revenue AS DOUBLE) AS total_revenue) FROM cur"""
+
+CURRENT_KPI_SUMMARY_SQL = f"""WITH {_CURATED}
+SELECT COUNT(*) AS total_orders,
+       CAST(round_even(COALESCE(SUM(total_revenue), 0), 2) AS DOUBLE) AS total_revenue,
+       {_pct("COUNT(*) FILTER (WHERE shipping_performance = 'on_time')", "COUNT(*)")} AS on_time_pct,
+       round_even(AVG(date_diff('day', order_date, shipped_date))
+                  FILTER (WHERE shipping_performance IN ('on_time', 'late')) * 10, 0) / 10 AS avg_days_to_ship
+FROM cur"""
+
+DEDUPE_LATEST_ORDERS_SQL = """
+SELECT UNNEST(arg_max(h, (h.landed_at, h.source_file))) FROM order_headers h GROUP BY h.order_id"""

@@ -38,3 +38,11 @@ CASES = [
 def test_matches_duckdb(spark, data_root, folder, name, job, sql):
     root = f"{data_root}/{folder}"
     assert_matches(job(spark, root), root, sql)
+
+
+def test_cards_and_mart_counts(spark, data_root):
+    from orderlake.plans import refresh, refresh_sql
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_root}/{folder}"
+        assert_matches(dashboard.kpi_cards(spark, root), root, dashboard_sql.KPI_CARDS_SQL)
+        assert_matches(refresh.build_marts(spark, root), root, refresh_sql.BUILD_MARTS_SQL)

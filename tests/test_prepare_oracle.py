@@ -43,3 +43,17 @@ def test_dedupe_latest_keeps_one_latest_row_per_order(spark, data_root):
     # Applying it twice equals once.
     from orderlake.operators.prepare import dedupe_latest_orders
     assert dedupe_latest_orders(out).exceptAll(out).count() == 0
+
+
+DEDUPE_CASES = [
+    ("dedupe_latest_orders", prepare.dedupe_latest_orders, prepare_sql.DEDUPE_LATEST_ORDERS_SQL),
+    ("curated_orders", prepare.curated_orders, prepare_sql.CURATED_ORDERS_SQL),
+    ("current_kpi_summary", prepare.current_kpi_summary, prepare_sql.CURRENT_KPI_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", DEDUPE_CASES, ids=[c[0] for c in DEDUPE_CASES])
+def test_latest_delivery_jobs_match_duckdb(spark, data_root, name, job, sql):
+    # The sample tables have no ties between differing latest deliveries, so the choice is unique.
+    root = f"{data_root}/sf0.01"
+    assert_matches(job(spark, root), root, sql)
