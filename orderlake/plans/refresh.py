@@ -20,6 +20,17 @@ from orderlake.sources import landing, tables
 from orderlake.sources.warehouse import Warehouse
 
 MARTS = ("dim_orders", "fact_order_status", "fact_product_revenue")
+MART_PART = "_order_month"
+
+
+def mart_partition() -> F.Column:
+    """Storage partition of a mart row: its order month as text, 'none' without an order date."""
+    return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("none"))
+
+
+def _publish_mart(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
+    # Marts are stored by order month so a refresh can replace only the months it touches.
+    return warehouse.publish(name, df.withColumn(MART_PART, mart_partition()), [MART_PART], list(df.columns))
 
 
 def publish_marts(spark: SparkSession, warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFrame,
@@ -33,7 +44,7 @@ def publish_marts(spark: SparkSession, warehouse: Warehouse, raw_orders: DataFra
         "fact_order_status": marts.fact_order_status(stg),
         "fact_product_revenue": marts.fact_product_revenue(stg, raw_lines),
     }
-    return {name: warehouse.publish(name, df) for name, df in built.items()}
+    return {name: _publish_mart(warehouse, name, df) for name, df in built.items()}
 
 
 def mart_counts(published: dict[str, DataFrame]) -> DataFrame:
@@ -108,7 +119,14 @@ def incremental_marts(spark: SparkSession, root: str, at: dt.datetime | None = D
     }
     refreshed = {}
     for name in MARTS:
-        refreshed[name] = wh.publish(name, changes.reprocess_keys(old[name], fresh[name], touched))
+        stored = wh.current(name, storage_columns=True)
+        new = fresh[name].withColumn(MART_PART, mart_partition())
+        # Months holding a touched order before or after the load; only these are rewritten.
+        months = [r[0] for r in stored.join(touched, "order_id", "left_semi").select(MART_PART)
+                  .unionByName(new.select(MART_PART)).distinct().collect()]
+        in_months = stored.where(F.col(MART_PART).isin(months))
+        content = changes.reprocess_keys(in_months, new, touched)
+        refreshed[name] = wh.publish_parts(name, content, MART_PART, months, list(old[name].columns))
     return refreshed["dim_orders"]
 
 

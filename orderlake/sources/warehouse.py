@@ -149,23 +149,64 @@ class Warehouse:
     def _versions(self, name: str) -> str:
         return f"{self.root}/published/{name}"
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``name``, then point readers at it; returns the new version."""
+    def _write_version(self, name: str, df: DataFrame, partition_by: list[str] | None,
+                       column: str | None, parts: list[str] | None, visible: list[str]) -> None:
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._versions(name)}/data/{version}"
         writer = df.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        pointer = self.spark.createDataFrame([(version,)], "version string")
+        writer.parquet(f"{self._versions(name)}/data/{version}")
+        pointer = self.spark.createDataFrame(
+            [(version, column, parts, visible)],
+            "version string, part_column string, parts array<string>, columns array<string>")
         pointer.coalesce(1).write.mode("append").parquet(f"{self._versions(name)}/pointer")
-        return self.spark.read.parquet(path)
 
-    def current(self, name: str) -> DataFrame:
-        """The newest published version of ``name``."""
-        version = (self.spark.read.parquet(f"{self._versions(name)}/pointer")
-                   .agg(F.max("version")).first()[0])
-        return self.spark.read.parquet(f"{self._versions(name)}/data/{version}")
+    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                visible: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as a new full version of ``name``, then point readers at it.
+
+        ``visible`` lists the columns readers see (by default all of ``df``'s);
+        partition columns outside it are storage only. Returns the new version.
+        """
+        visible = visible or list(df.columns)
+        column = partition_by[0] if partition_by and len(partition_by) == 1 else None
+        self._write_version(name, df, partition_by, column, None, visible)
+        return self.current(name)
+
+    def publish_parts(self, name: str, df: DataFrame, column: str, parts: list[str],
+                      visible: list[str]) -> DataFrame:
+        """Write a version that replaces only the listed partitions of ``name``.
+
+        ``df`` must hold the complete new content of those partitions; every
+        other partition keeps the content of earlier versions.
+        """
+        self._write_version(name, df.where(F.col(column).isin(parts)), [column], column, list(parts), visible)
+        return self.current(name)
+
+    def current(self, name: str, storage_columns: bool = False) -> DataFrame:
+        """The newest content of ``name``: the last full version overlaid with later partial ones."""
+        pointers = sorted(self.spark.read.parquet(f"{self._versions(name)}/pointer").collect(),
+                          key=lambda r: r.version)
+        full_at = max(i for i, r in enumerate(pointers) if r.parts is None)
+        base, partials = pointers[full_at], pointers[full_at + 1:]
+        claimed: set[str] = set()
+        frames = []
+        for p in reversed(partials):
+            own = [x for x in p.parts if x not in claimed]
+            if own:
+                frames.append(self.spark.read.parquet(f"{self._versions(name)}/data/{p.version}")
+                              .where(F.col(p.part_column).isin(own)))
+                claimed.update(own)
+        base_df = self.spark.read.parquet(f"{self._versions(name)}/data/{base.version}")
+        if claimed:
+            base_df = base_df.where(~F.col(base.part_column).isin(sorted(claimed)))
+        frames.append(base_df)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        if storage_columns:
+            return out
+        return out.select(*pointers[-1].columns)
 
 
 def _retry(action, attempts: int) -> None:
