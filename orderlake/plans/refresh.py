@@ -30,7 +30,10 @@ def mart_partition() -> F.Column:
 
 def _publish_mart(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
     # Marts are stored by order month so a refresh can replace only the months it touches.
-    return warehouse.publish(name, df.withColumn(MART_PART, mart_partition()), [MART_PART], list(df.columns))
+    # The rebalance hint lets adaptive execution size the write tasks: small months are
+    # coalesced into few files, a large month is split across several tasks.
+    stored = df.withColumn(MART_PART, mart_partition()).hint("rebalance", MART_PART)
+    return warehouse.publish(name, stored, [MART_PART], list(df.columns))
 
 
 def publish_marts(spark: SparkSession, warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFrame,
@@ -126,6 +129,7 @@ def incremental_marts(spark: SparkSession, root: str, at: dt.datetime | None = D
                   .unionByName(new.select(MART_PART)).distinct().collect()]
         in_months = stored.where(F.col(MART_PART).isin(months))
         content = changes.reprocess_keys(in_months, new, touched)
+        content = content.hint("rebalance", MART_PART)
         refreshed[name] = wh.publish_parts(name, content, MART_PART, months, list(old[name].columns))
     return refreshed["dim_orders"]
 

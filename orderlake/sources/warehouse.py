@@ -150,7 +150,7 @@ class Warehouse:
         return f"{self.root}/published/{name}"
 
     def _write_version(self, name: str, df: DataFrame, partition_by: list[str] | None,
-                       column: str | None, parts: list[str] | None, visible: list[str]) -> None:
+                       column: str | None, parts: list[str] | None, visible: list[str]) -> str:
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("error")
         if partition_by:
@@ -160,6 +160,7 @@ class Warehouse:
             [(version, column, parts, visible)],
             "version string, part_column string, parts array<string>, columns array<string>")
         pointer.coalesce(1).write.mode("append").parquet(f"{self._versions(name)}/pointer")
+        return f"{self._versions(name)}/data/{version}"
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 visible: list[str] | None = None) -> DataFrame:
@@ -170,8 +171,8 @@ class Warehouse:
         """
         visible = visible or list(df.columns)
         column = partition_by[0] if partition_by and len(partition_by) == 1 else None
-        self._write_version(name, df, partition_by, column, None, visible)
-        return self.current(name)
+        path = self._write_version(name, df, partition_by, column, None, visible)
+        return self.spark.read.parquet(path).select(*visible)
 
     def publish_parts(self, name: str, df: DataFrame, column: str, parts: list[str],
                       visible: list[str]) -> DataFrame:
