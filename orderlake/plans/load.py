@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.marts import run_time
 from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.schemas import FEEDS, ORDER_COLUMNS, LINE_COLUMNS, ROUTES
@@ -73,14 +74,18 @@ def load_landing(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
     staged = stage_files(spark, files, stage_dir)
     outcomes = outcomes_of(files, staged)
     report = warehouse.publish("load_report", load_report(files, outcomes))
+    # One row per parsed file (file keys only), so the driver sees file metadata, never rows.
+    parsed = report.where(F.col("status") == "loaded").select("file_key", "target_table", "rows_loaded").collect()
     for table, bound in staged.items():
         schema = FEEDS[table]
-        ok = outcomes.where(F.col("parsed") & (F.col("target_table") == table))
-        rows = bound.join(ok.select("file_key"), "file_key", "left_semi").select(
+        mine = [r for r in parsed if r.target_table == table]
+        with_rows = [r.file_key for r in mine if r.rows_loaded]
+        empty = [r.file_key for r in mine if not r.rows_loaded]
+        keys = spark.createDataFrame([(k,) for k in with_rows], "file_key string")
+        rows = bound.join(broadcast_if_small(keys), "file_key", "left_semi").select(
             *[f.name for f in schema.fields], run_time(at).alias("ingested_at"),
             F.col("file_key").alias("source_file"))
-        empty = [r.file_key for r in ok.where(F.col("data_rows") == 0).select("file_key").collect()]
-        warehouse.replace_files(table, rows, empty)
+        warehouse.replace_files(table, rows, empty, n_files=len(with_rows))
     return report
 
 

@@ -113,7 +113,7 @@ class Warehouse:
         return out
 
     def replace_files(self, table: str, rows: DataFrame, empty_files: list[str] = (),
-                      attempts: int = 3) -> None:
+                      attempts: int = 3, n_files: int | None = None) -> None:
         """Replace the rows of every file present in ``rows``; files in ``empty_files`` become empty.
 
         Rows are clustered by file and sorted by the table's keys, so each
@@ -125,7 +125,8 @@ class Warehouse:
         cols = [f.name for f in raw_schema(table).fields]
         keyed = rows.select(*cols).withColumn(PART, F.sha2(F.col("source_file"), 256))
         # Many small files write faster from many tasks: aim at ~16 files per task.
-        n_files = keyed.select(PART).distinct().count()
+        if n_files is None:
+            n_files = keyed.select(PART).distinct().count()
         if n_files:
             slots = self.spark.sparkContext.defaultParallelism
             n_tasks = max(slots, min(n_files // 16 + 1, 8192))
