@@ -72,11 +72,13 @@ def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
 def top_products_share(lines: DataFrame, k: int = 10) -> DataFrame:
     """Top k products with their share of all filtered revenue, in percent to 2 decimals.
 
-    The total is a scalar subquery over all filtered lines, so no row moves to
-    a single partition; a zero total gives a null share.
+    The total is a scalar subquery over the per-product sums (exact decimals,
+    so equal to the sum over all lines); no row moves to a single partition,
+    and both parts build on the same aggregate. A zero total gives a null share.
     """
-    total = lines.agg(F.sum(_dec("net_revenue")).alias("t")).scalar()
-    top = _top_exact(lines, k)
+    sums = _product_sums(lines)
+    total = sums.agg(F.sum("revenue_exact").alias("t")).scalar()
+    top = sums.orderBy(F.desc("revenue_exact"), F.asc("product_id")).limit(k)
     share = round_even(F.try_divide(F.col("revenue_exact"), total).cast("double") * F.lit(100.0), 2)
     return top.select(
         "product_id",
