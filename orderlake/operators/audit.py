@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import month_start, round_money, safe_ratio, utc_date, utc_month
+from orderlake.functions import month_start, safe_ratio, strip_ws, utc_date, utc_month
 from orderlake.schemas import ORDER_COLUMNS
 
 _SUM_TYPE = "decimal(30,8)"
@@ -20,7 +20,6 @@ _SHIPPED_STATES = ["shipped", "delivered", "returned"]
 
 def status_text(c: Column | str = "status") -> Column:
     """Status as compared everywhere: surrounding white space removed, lower case."""
-    from orderlake.functions import strip_ws
     return F.lower(strip_ws(c))
 
 

@@ -7,7 +7,7 @@ by ``order_id``, whose event count is small, so per-order windows stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.audit import status_text
@@ -21,7 +21,7 @@ def clean_events(events: DataFrame) -> DataFrame:
             .select("change_id", "order_id", status_text("status").alias("status"), "changed_at", "recorded_at"))
 
 
-def _bucket() -> "F.Column":
+def _bucket() -> Column:
     # Hour of the event: the unit in which one order's events are split across tasks.
     return F.floor(F.unix_micros("changed_at") / F.lit(_MICROS_PER_HOUR)).cast("long")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import audit, history, marts, quality, staging
+from orderlake.operators import audit, history, marts, prepare, quality, staging
 from orderlake.plans.context import DEFAULT_RUN_AT
 from orderlake.plans.dashboard import dim, fact_revenue
 from orderlake.sources import tables
@@ -138,8 +138,6 @@ def reconcile_raw_curated(spark: SparkSession, root: str) -> DataFrame:
     Shows which orders validation removed ('missing'), which values
     normalization changed, and the match rate in ``match_rate`` form per state.
     """
-    from orderlake.operators import prepare
-
     raw = prepare.dedupe_latest_orders(tables.order_headers(spark, root))
     curated, _ = prepare.curated_split(tables.order_headers(spark, root), tables.order_lines(spark, root))
     return audit.reconcile(raw, curated, ["order_id"], list(RECONCILED_COLUMNS))
