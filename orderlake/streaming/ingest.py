@@ -44,9 +44,14 @@ def ingest_batch(warehouse: Warehouse, at: dt.datetime | None):
 
 
 def stream_ingest(spark: SparkSession, root: str, warehouse: Warehouse, checkpoint: str,
-                  at: dt.datetime | None = DEFAULT_RUN_AT, max_files: int | None = None) -> None:
-    """Load every landing file available now, resuming from ``checkpoint``."""
-    stream = table_stream(spark, root, tables.LANDING_FILES, max_files)
+                  at: dt.datetime | None = DEFAULT_RUN_AT, max_files: int | None = None,
+                  source: str | None = None) -> None:
+    """Load every landing file available now, resuming from ``checkpoint``.
+
+    ``source`` names a folder that receives landing rows as Parquet files;
+    by default the landing table under ``root`` is the stream.
+    """
+    stream = table_stream(spark, root, tables.LANDING_FILES, max_files, source=source)
     q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(ingest_batch(warehouse, at)).trigger(availableNow=True).start())
     q.awaitTermination()

@@ -67,3 +67,34 @@ def test_monthly_revenue_equals_mart(spark, data_root):
                                                F.sum(F.col("net_revenue").cast("decimal(30,8)")).cast("double")
                                                .alias("revenue"))
     assert rows_equal(spark_rows(got), spark_rows(expected)) is None
+
+
+def test_landing_ingest_resumes_and_reads_each_key_once(spark, data_root):
+    from orderlake.plans.load import load_landing, seed_warehouse
+    from orderlake.sources.warehouse import Warehouse
+    from orderlake.streaming import ingest
+
+    root = f"{data_root}/sf0.001"
+    files = tables.landing_files(spark, root)
+    keys = sorted(r.file_key for r in files.select("file_key").collect())
+    half = keys[: len(keys) // 2]
+    wh = Warehouse(spark, work_dir(spark, "test-ingest"))
+    seed_warehouse(spark, root, wh)
+    source = f"{wh.root}/arrivals"
+    checkpoint = f"{wh.root}/ingest/checkpoint"
+    files.where(F.col("file_key").isin(half)).coalesce(1).write.mode("append").parquet(source)
+    ingest.stream_ingest(spark, root, wh, checkpoint, source=source)
+    ingest.stream_ingest(spark, root, wh, checkpoint, source=source)
+    rest = files.where(~F.col("file_key").isin(half))
+    # A re-delivered key with other content is not re-read; corrections go through a replay.
+    resent = files.where(F.col("file_key") == half[0]).withColumn("body", F.lit(""))
+    rest.unionByName(resent).coalesce(1).write.mode("append").parquet(source)
+    ingest.stream_ingest(spark, root, wh, checkpoint, source=source)
+
+    batch = Warehouse(spark, work_dir(spark, "test-ingest-batch"))
+    seed_warehouse(spark, root, batch)
+    load_landing(spark, files, batch)
+    for table in ("raw_orders", "raw_order_details"):
+        a = wh.raw(table).drop("ingested_at")
+        b = batch.raw(table).drop("ingested_at")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
