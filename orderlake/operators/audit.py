@@ -258,10 +258,30 @@ def fill_rate_alerts(rows: DataFrame, columns: Sequence[str], max_drop: float =
         "alert", F.coalesce(F.col("prev_fill_rate") - F.col("fill_rate") > F.lit(max_drop), F.lit(False)))
 
 
-def key_sample(rows: DataFrame, key: str, fraction: float, buckets: int = 1_000_000) -> DataFrame:
-    """Rows whose key hashes into the first ``fraction`` of buckets: repeatable, whole keys."""
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-    return rows.where(bucket < F.lit(int(round(fraction * buckets))))
+# Multiplier of Fibonacci hashing: 2**64 divided by the golden ratio (odd).
+_FIB_MULTIPLIER = 11400714819323198485
+_TWO_64 = 2**64
+
+
+def key_fraction(key: Column | str) -> Column:
+    """A fixed position in [0, 1) for an integer key: ``frac(key * 2**64 / golden ratio) / 2**64``.
+
+    Fibonacci hashing spreads nearby keys evenly over the interval, so the
+    share of keys below any cut-off tracks the cut-off closely even for small
+    sets. Computed in exact decimals, so it is the same on every engine.
+    """
+    k = (F.col(key) if isinstance(key, str) else key).cast("decimal(38,0)")
+    product = k * F.lit(str(_FIB_MULTIPLIER)).cast("decimal(38,0)")
+    return F.pmod(product, F.lit(str(_TWO_64)).cast("decimal(38,0)")) / F.lit(str(_TWO_64)).cast("decimal(38,0)")
+
+
+def key_sample(rows: DataFrame, key: str, fraction: float) -> DataFrame:
+    """Rows whose key falls in the first ``fraction`` of positions: repeatable, whole keys.
+
+    Inclusion depends only on the key and the fraction, never on the run or
+    the partitioning, and every row of a sampled key is kept.
+    """
+    return rows.where(key_fraction(key) < F.lit(fraction))
 
 
 def audit_sample(dim: DataFrame, fraction: float = 0.01) -> DataFrame:

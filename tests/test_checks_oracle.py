@@ -41,3 +41,20 @@ CASES = [
 def test_matches_duckdb(spark, data_root, folder, name, job, sql):
     root = f"{data_root}/{folder}"
     assert_matches(job(spark, root), root, sql)
+
+
+def test_audit_sample_is_repeatable_and_sized(spark, data_root):
+    from orderlake.plans.dashboard import dim
+    for folder in ("sf0.001", "sf0.01", "odd"):
+        root = f"{data_root}/{folder}"
+        d = dim(spark, root)
+        ids = d.select("order_id").distinct().count()
+        for f in (0.01, 0.05):
+            r = checks.audit_sample(spark, root, f).first()
+            assert r == checks.audit_sample(spark, root, f).first()
+            from orderlake.operators.audit import key_sample
+            sampled_ids = key_sample(d, "order_id", f).select("order_id").distinct().count()
+            assert abs(sampled_ids - f * ids) <= max(0.2 * f * ids, 1)
+            mean = d.agg({"total_revenue": "avg"}).first()[0]
+            w = r.ci_high - r.ci_low
+            assert r.ci_low - w / 2 <= mean <= r.ci_high + w / 2
