@@ -8,6 +8,7 @@ single dynamic-partition overwrite covering every file that parsed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +71,9 @@ def load_landing(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
     same files gives the same tables.
     """
     warehouse.create_raw_tables()
-    stage_dir = f"{warehouse.root}/staging/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    stage_dir = f"{warehouse.root}/staging/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     staged = stage_files(spark, files, stage_dir)
-    outcomes = outcomes_of(files, staged)
-    report = warehouse.publish("load_report", load_report(files, outcomes))
+    report = load_report(files, outcomes_of(files, staged))
     # One row per parsed file (file keys only), so the driver sees file metadata, never rows.
     parsed = report.where(F.col("status") == "loaded").select("file_key", "target_table", "rows_loaded").collect()
     for table, bound in staged.items():
@@ -86,7 +86,8 @@ def load_landing(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
             *[f.name for f in schema.fields], run_time(at).alias("ingested_at"),
             F.col("file_key").alias("source_file"))
         warehouse.replace_files(table, rows, empty, n_files=len(with_rows))
-    return report
+    # The report is published last, so it never claims a load that did not complete.
+    return warehouse.publish("load_report", report)
 
 
 def seed_warehouse(spark: SparkSession, root: str, warehouse: Warehouse) -> None:
