@@ -71,8 +71,13 @@ class Warehouse:
         self._created = True
 
     def adopt(self, table: str, path: str, time_column: str = "ingested_at") -> None:
-        """Register an existing dataset of raw rows as the table's base, without copying it."""
+        """Register an existing dataset of raw rows as the table's base, without copying it.
+
+        Adopting a path that is already a base changes nothing.
+        """
         self.create_raw_tables()
+        if any(p == path for p, _ in self._bases(table)):
+            return
         entry = self.spark.createDataFrame([(path, time_column)], "path string, time_column string")
         entry.coalesce(1).write.mode("append").parquet(f"{self.raw_path(table)}/_bases")
 

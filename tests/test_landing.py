@@ -141,3 +141,12 @@ def test_adopted_base_rows_are_replaced_per_file(spark, warehouse, tmp_path):
     assert rows.where("source_file = 'l/2/orders.csv'").count() == 6
     load_landing(spark, files_df(spark, [("l/2/orders.csv", HEADER)]), warehouse, AT)
     assert warehouse.raw("raw_orders").where("source_file = 'l/2/orders.csv'").count() == 0
+
+
+def test_adopting_twice_changes_nothing(spark, warehouse, tmp_path):
+    from tests import fixtures
+    path = str(tmp_path / "base")
+    fixtures.orders(spark).write.parquet(path)
+    warehouse.adopt("raw_orders", path, time_column="landed_at")
+    warehouse.adopt("raw_orders", path, time_column="landed_at")
+    assert warehouse.raw("raw_orders").count() == 6
