@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ def ingest_batch(warehouse: Warehouse, at: dt.datetime | None):
         try:
             seen = spark.read.parquet(seen_path).where(F.col("batch_id") != batch_id).select("file_key")
             fresh = batch.join(seen, "file_key", "left_anti")
-        except Exception:
+        except AnalysisException:
+            # No batch has completed yet: nothing has been seen.
             fresh = batch
         fresh = fresh.dropDuplicates(["file_key"]).checkpoint()
         report = load_landing(spark, fresh, warehouse, at)
