@@ -60,6 +60,21 @@ def mart_counts(published: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def published_lines(warehouse: Warehouse, start: dt.date | None = None, end: dt.date | None = None,
+                    product_ids: list[int] | tuple = ()) -> DataFrame:
+    """Report base read from the published product mart, pruned to the months of the period.
+
+    The period bounds become a predicate on the month partitions as well as on
+    ``order_date``, so a bounded report reads only the partitions it needs.
+    """
+    fact = warehouse.current("fact_product_revenue", storage_columns=True)
+    if start is not None:
+        fact = fact.where(F.col(MART_PART) >= F.lit(start.strftime("%Y-%m")))
+    if end is not None:
+        fact = fact.where(F.col(MART_PART) <= F.lit(end.strftime("%Y-%m")))
+    return reports.revenue_lines(fact.drop(MART_PART), start, end, product_ids)
+
+
 def build_marts(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT) -> DataFrame:
     """Rebuild all three marts from the raw tables and report their row counts."""
     wh = Warehouse(spark, work_dir(spark, "marts"))
@@ -134,16 +149,18 @@ def incremental_marts(spark: SparkSession, root: str, at: dt.datetime | None = D
     return refreshed["dim_orders"]
 
 
-def dashboard_refresh(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT,
+                      start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Recompute every dashboard report from one published version of the marts.
 
     Product reports and headline figures read the same mart version, so they
-    cannot disagree. Returns one row per report with its row count.
+    cannot disagree; product reports read only the months of the period.
+    Returns one row per report with its row count.
     """
     wh = Warehouse(spark, work_dir(spark, "dashboard"))
     m = publish_marts(spark, wh, tables.order_headers(spark, root), tables.order_lines(spark, root), at)
     dim, fact = m["dim_orders"], m["fact_product_revenue"]
-    lines = reports.revenue_lines(fact)
+    lines = published_lines(wh, start, end)
     built = {
         "kpi_summary": reports.kpi_summary(dim),
         "shipping_distribution": reports.shipping_distribution(dim),

@@ -42,3 +42,25 @@ def test_upsert_is_idempotent_and_order_free(spark, data_root):
     assert ab.count() == ba.count() == h.select("order_id").distinct().count()
     pick = ["order_id", "version_at", "source_file"]
     assert rows_equal(spark_rows(ab.select(*pick)), spark_rows(ba.select(*pick))) is None
+
+
+def test_published_lines_prune_months(spark, data_root):
+    import datetime as dt
+
+    from orderlake.plans.context import work_dir
+    from orderlake.sources import tables
+    from orderlake.sources.warehouse import Warehouse
+    from orderlake.operators import reports
+    from orderlake.plans import dashboard
+
+    root = f"{data_root}/sf0.01"
+    wh = Warehouse(spark, work_dir(spark, "test-published"))
+    refresh.publish_marts(spark, wh, tables.order_headers(spark, root), tables.order_lines(spark, root),
+                          DEFAULT_RUN_AT)
+    start, end = dt.date(2023, 2, 10), dt.date(2023, 4, 5)
+    lines = refresh.published_lines(wh, start, end)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_order_month" in plan
+    got = spark_rows(reports.top_products_share(lines))
+    expected = spark_rows(dashboard.top_products_share(spark, root, start, end))
+    assert rows_equal(got, expected) is None
