@@ -194,7 +194,10 @@ class Warehouse:
         """The newest content of ``name``: the last full version overlaid with later partial ones."""
         pointers = sorted(self.spark.read.parquet(f"{self._versions(name)}/pointer").collect(),
                           key=lambda r: r.version)
-        full_at = max(i for i, r in enumerate(pointers) if r.parts is None)
+        fulls = [i for i, r in enumerate(pointers) if r.parts is None]
+        if not fulls:
+            raise ValueError(f"{name} has no full version; publish one before partial versions")
+        full_at = fulls[-1]
         base, partials = pointers[full_at], pointers[full_at + 1:]
         claimed: set[str] = set()
         frames = []

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.plans.context import work_dir
 from orderlake.plans.load import load_landing, replay_files
@@ -150,3 +151,14 @@ def test_adopting_twice_changes_nothing(spark, warehouse, tmp_path):
     warehouse.adopt("raw_orders", path, time_column="landed_at")
     warehouse.adopt("raw_orders", path, time_column="landed_at")
     assert warehouse.raw("raw_orders").count() == 6
+
+
+def test_empty_landing_area_changes_nothing(spark, warehouse):
+    from tests import fixtures
+    warehouse.replace_files("raw_orders", fixtures.orders(spark).withColumn("ingested_at", F.col("landed_at")))
+    before = warehouse.raw("raw_orders").count()
+    report = load_landing(spark, files_df(spark, []), warehouse, AT)
+    assert report.count() == 0
+    assert warehouse.raw("raw_orders").count() == before
+    only_skipped = load_landing(spark, files_df(spark, [("a/README.txt", "hello")]), warehouse, AT)
+    assert [tuple(r) for r in only_skipped.collect()] == [("a/README.txt", None, "skipped", None)]
