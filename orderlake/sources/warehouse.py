@@ -129,13 +129,10 @@ class Warehouse:
         self.create_raw_tables()
         cols = [f.name for f in raw_schema(table).fields]
         keyed = rows.select(*cols).withColumn(PART, F.sha2(F.col("source_file"), 256))
-        # Many small files write faster from many tasks: aim at ~16 files per task.
-        if n_files is None:
-            n_files = keyed.select(PART).distinct().count()
-        if n_files:
-            slots = self.spark.sparkContext.defaultParallelism
-            n_tasks = max(slots, min(n_files // 16 + 1, 8192))
-            keyed = keyed.repartition(n_tasks, PART).sortWithinPartitions(PART, *CLUSTER_KEYS[table])
+        if n_files is None or n_files > 0:
+            # Rebalancing by file lets adaptive execution size the write tasks by bytes:
+            # many small files share a task, one large file is split across several.
+            keyed = keyed.hint("rebalance", PART).sortWithinPartitions(PART, *CLUSTER_KEYS[table])
             _retry(lambda: keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                    .partitionBy(PART).parquet(f"{self.raw_path(table)}/files"), attempts)
         if empty_files:
