@@ -46,12 +46,13 @@ def backfill_mart(spark: SparkSession, old: DataFrame, fresh: DataFrame, path: s
                   start: dt.date, end: dt.date) -> DataFrame:
     """Write ``old`` partitioned by order month, then rewrite only the months that ``[start, end]`` touches.
 
-    Inside the range the fresh rows replace the old; other rows, even in the
-    same month, stay. The new rows of the touched months are checkpointed
-    before the partitions they were read from are overwritten.
+    ``path`` must not exist yet; the table is created there. Inside the range
+    the fresh rows replace the old; other rows, even in the same month, stay.
+    The new rows of the touched months are checkpointed before the partitions
+    they were read from are overwritten.
     """
     month = month_start("order_date").alias("order_month_part")
-    old.withColumn("order_month_part", month).write.mode("overwrite").partitionBy("order_month_part").parquet(path)
+    old.withColumn("order_month_part", month).write.mode("error").partitionBy("order_month_part").parquet(path)
     current = spark.read.parquet(path)
     first, last = start.replace(day=1), end.replace(day=1)
     touched = current.where(F.col("order_month_part").between(F.lit(first), F.lit(last))).drop("order_month_part")

@@ -35,7 +35,7 @@ def stage_files(spark: SparkSession, files: DataFrame, stage_dir: str) -> dict[s
         mine = routed.where(F.col("target_table") == table)
         bound = landing.bind_fields(landing.records(mine), schema)
         path = f"{stage_dir}/{table}"
-        bound.drop("fields").write.mode("overwrite").parquet(path)
+        bound.drop("fields").write.mode("error").parquet(path)
         staged[table] = spark.read.parquet(path)
     return staged
 
