@@ -223,3 +223,36 @@ SELECT file_key, left(base, length(base) - 4) AS base_name,
          AS target_table
 FROM f WHERE suffix(file_key, '.csv') AND left(base, length(base) - 4) IN ('orders', 'order_details')"""
 
+
+SCHEMA_DRIFT_REPORT_SQL = r"""WITH f AS (
+  SELECT file_key, body, regexp_extract(file_key, '[^/]*$') AS base FROM landing_files
+  WHERE suffix(file_key, '.csv')),
+routed AS (
+  SELECT file_key, body, CASE left(base, length(base) - 4) WHEN 'orders' THEN 'raw_orders'
+                              WHEN 'order_details' THEN 'raw_order_details' END AS t
+  FROM f WHERE left(base, length(base) - 4) IN ('orders', 'order_details')),
+hdr AS (
+  SELECT file_key, t, CASE WHEN length(body) > 0 THEN string_split(
+           regexp_replace(regexp_replace(split_part(body, chr(10), 1), '^' || chr(65279), ''), chr(13) || '$', ''),
+           ',') END AS cols
+  FROM routed),
+actual AS (
+  SELECT file_key, trim(cols[i]) AS column_name, CAST(i AS INTEGER) AS actual_position
+  FROM hdr, range(1, len(cols) + 1) AS r(i) WHERE cols IS NOT NULL),
+exp_cols AS (
+  SELECT 'raw_orders' AS t, ['order_id', 'customer_id', 'employee_id', 'order_date', 'required_date',
+         'shipped_date', 'ship_via', 'freight', 'ship_name', 'ship_address', 'ship_city', 'ship_region',
+         'ship_postal_code', 'ship_country'] AS cols
+  UNION ALL SELECT 'raw_order_details', ['order_id', 'product_id', 'unit_price', 'quantity', 'discount']),
+expected AS (
+  SELECT routed.file_key, e.cols[i] AS column_name, CAST(i AS INTEGER) AS expected_position
+  FROM routed JOIN exp_cols e ON routed.t = e.t, range(1, len(e.cols) + 1) AS r(i)),
+j AS (
+  SELECT COALESCE(e.file_key, a.file_key) AS file_key, COALESCE(e.column_name, a.column_name) AS column_name,
+         e.expected_position, a.actual_position
+  FROM expected e FULL OUTER JOIN actual a ON e.file_key = a.file_key AND e.column_name = a.column_name)
+SELECT file_key, column_name,
+       CASE WHEN actual_position IS NULL THEN 'missing' WHEN expected_position IS NULL THEN 'extra'
+            WHEN actual_position <> expected_position THEN 'moved' END AS issue,
+       expected_position, actual_position
+FROM j WHERE actual_position IS NULL OR expected_position IS NULL OR actual_position <> expected_position"""

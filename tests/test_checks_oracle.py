@@ -58,3 +58,9 @@ def test_audit_sample_is_repeatable_and_sized(spark, data_root):
             mean = d.agg({"total_revenue": "avg"}).first()[0]
             w = r.ci_high - r.ci_low
             assert r.ci_low - w / 2 <= mean <= r.ci_high + w / 2
+
+
+def test_schema_drift_matches_duckdb_where_headers_drift(spark, data_root):
+    # The sf0.1 landing area holds files with swapped, extra and missing header columns.
+    root = f"{data_root}/sf0.1"
+    assert_matches(load.schema_drift_report(spark, root), root, checks_sql.SCHEMA_DRIFT_REPORT_SQL)
