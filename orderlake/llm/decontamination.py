@@ -82,13 +82,11 @@ class ItemIndex:
         width = self.budget[item] + 1
         band = (np.repeat(at, uses) - self.place[entry]) // width + 1
         keys, counts = np.unique((item.astype(np.int64) << 40) + band + (1 << 30), return_counts=True)
-        # The second half of a band is the first half of the next one.
-        after = np.searchsorted(keys, keys + 1)
-        after[after == len(keys)] = 0
-        both = counts + np.where(keys[after] == keys + 1, counts[after], 0) if len(keys) else counts
-        # A band may also hold grams in its second half only.
-        lone = np.setdiff1d(keys - 1, keys)
-        keys, both = np.append(keys, lone), np.append(both, counts[np.searchsorted(keys, lone + 1)])
+        # A band is two halves, and the second half of one is the first half of the next.
+        follows = keys[1:] == keys[:-1] + 1
+        both = counts + np.append(np.where(follows, counts[1:], 0), 0)[:len(keys)]
+        lone = np.append(True, ~follows)[:len(keys)]  # nothing in the band's first half
+        keys, both = np.append(keys, keys[lone] - 1), np.append(both, counts[lone])
         item = keys >> 40
         good = both >= self.needed[item]
         item = item[good]
