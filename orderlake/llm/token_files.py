@@ -19,30 +19,44 @@ LONGEST_CODE = 18
 # Ids between two checkpoints, which hold the bit where decoding can start.
 CHECKPOINT_IDS = 256
 BATCH_IDS = 1_000_000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 600_000
 SEPARATORS = "|~^"
+ENDINGS = b".,;:!?*%$#&"
 
 
 class WordIds(dict):
     """Ids of blank-separated words as bytes, kept for words that come again.
 
-    Only for tokenizers that drop white space, so that a text's ids are those
-    of its words in turn. New words are encoded many at a time, with a
-    separator between them that has one id of its own.
+    Only for tokenizers that drop white space and case and part letters from
+    punctuation, so that a text's ids are those of its words in turn. New
+    words are encoded many at a time, with a separator between them that has
+    one id of its own.
     """
 
     def __init__(self, tokenizer: Tokenizer, separator: str) -> None:
         super().__init__()
         self.tokenizer, self.separator = tokenizer, separator
+        self.cores: dict[bytes, bytes] = {b"": b""}
         self.mark = tokenizer.encode(separator, add_special_tokens=False).ids[0]
 
     def learn(self, words: set[bytes]) -> None:
-        new = words - self.keys()
+        new = {w for w in words if w not in self}
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
             new = words
+        # Case and closing punctuation make up many forms of a word, whose core needs encoding once.
+        parts = {w: split_end(w) for w in new}
+        self.encode({p for pair in parts.values() for p in pair})
+        for word, (core, end) in parts.items():
+            self[word] = self.cores[core] + self.cores[end]
+
+    def encode(self, needed: set[bytes]) -> None:
+        words = {w for w in needed if w not in self.cores}
+        if len(self.cores) + len(words) > CACHED_WORDS:
+            self.cores = {b"": b""}
+            words = needed - {b""}
         apart = self.separator.encode()
-        plain = [w for w in new if apart not in w]
+        plain = [w for w in words if apart not in w]
         groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
         joined = [f" {self.separator} ".join(map(bytes.decode, g)) for g in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
@@ -50,10 +64,20 @@ class WordIds(dict):
             cuts = np.flatnonzero(ids == self.mark)
             data, start = ids.tobytes(), 0
             for word, cut in zip(group, [*cuts.tolist(), len(ids)], strict=True):
-                self[word] = data[4 * start:4 * cut]
+                self.cores[word] = data[4 * start:4 * cut]
                 start = cut + 1
-        for word in new.difference(plain):
-            self[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+        for word in words.difference(plain):
+            self.cores[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+
+
+def split_end(word: bytes) -> tuple[bytes, bytes]:
+    """A word's lower-case core and the punctuation after it.
+
+    Only letters and digits can end such a core, so that no token spans the
+    cut; other words are their own core.
+    """
+    core = word.lower().rstrip(ENDINGS)
+    return (core, word[len(core):]) if core and core.decode()[-1].isalnum() else (word, b"")
 
 
 def word_separator(tokenizer: Tokenizer) -> str | None:
@@ -61,7 +85,8 @@ def word_separator(tokenizer: Tokenizer) -> str | None:
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     for mark in SEPARATORS:
         if len(ids(mark)) == 1 and all(ids(f"{a}{gap}{b}") == ids(a) + ids(b) for a in ("One", mark, "é,") for b in (
-                "two's", mark, ".") for gap in (" ", "\n", " \t ")) and not ids(" \n"):
+                "two's", mark, ".") for gap in (" ", "\n", " \t ")) and not ids(" \n") and all(
+                ids(a + b) == ids(a.lower()) + ids(b) for a in ("One", "NO2", "é") for b in (",", "!!", "%%%")):
             return mark
     return None
 
