@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type of a line's revenue: decimal(14,4) * decimal(10,0) * decimal(5,4).
+# Decimal type of a line's revenue: decimal(14,4) * decimal(10,0) * decimal(10,4).
 MONEY = "decimal(32,8)"
 
 
@@ -22,7 +22,7 @@ def net_revenue(price: Column | str, quantity: Column | str, discount: Column |
     """``price * quantity * (1 - discount)`` computed exactly as a decimal(32,8)."""
     p = _col(price).cast("decimal(14,4)")
     q = _col(quantity).cast("decimal(10,0)")
-    d = _col(discount).cast("decimal(5,4)")
+    d = _col(discount).cast("decimal(10,4)")
     return (p * q * (F.lit(1).cast("decimal(1,0)") - d)).cast(MONEY)
 
 

@@ -206,7 +206,7 @@ def row_text(cols: Sequence[str] = ORDER_COLUMNS) -> Column:
     for c in cols:
         v = F.col(c)
         if c == "freight":
-            v = F.format_string("%.2f", v)
+            v = F.when(v.isNotNull(), F.format_string("%.2f", v))
         elif c in ("order_date", "required_date", "shipped_date"):
             v = F.date_format(v, "yyyy-MM-dd")
         else:

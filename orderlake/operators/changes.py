@@ -12,15 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.prepare import dedupe_latest
 
 
-def cursor_value(target: DataFrame, column: str) -> DataFrame:
-    """One row: the greatest ``column`` already in the target (null when empty)."""
-    return target.agg(F.max(column).alias("cursor"))
-
-
 def incremental_rows(source: DataFrame, cursor: dt.datetime | None, column: str = "landed_at") -> DataFrame:
     """Source rows beyond the cursor, or all rows when there is no cursor.
 
@@ -46,13 +40,16 @@ def backfill_range(target: DataFrame, fresh: DataFrame, start: dt.date, end: dt.
     return target.where(~inside | F.col(column).isNull()).unionByName(fresh.where(inside))
 
 
+def match_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi", column: str = "order_id") -> DataFrame:
+    """Rows whose key is (or, with ``left_anti``, is not) among ``keys``; a null key equals a null key."""
+    listed = keys.select(F.col(column).alias("_listed_key")).distinct()
+    return rows.join(listed, F.col(column).eqNullSafe(F.col("_listed_key")), how)
+
+
 def reprocess_keys(target: DataFrame, fresh: DataFrame, keys: DataFrame, column: str = "order_id") -> DataFrame:
     """Replace every target row of the listed keys with the fresh rows of those keys.
 
-    ``keys`` is a one-column DataFrame; an anti join removes old rows and a
-    semi join picks the fresh ones, so removed lines disappear too. The key
-    set is broadcast when a size check allows, so the old table is filtered
-    where it lies instead of being shuffled.
+    An anti join removes old rows and a semi join picks the fresh ones, so
+    removed lines disappear too. Rows without a key are one key of their own.
     """
-    k = broadcast_if_small(keys.select(F.col(column)).distinct())
-    return target.join(k, column, "left_anti").unionByName(fresh.join(k, column, "left_semi"))
+    return match_keys(target, keys, "left_anti", column).unionByName(match_keys(fresh, keys, "left_semi", column))

@@ -7,7 +7,7 @@ by ``order_id``, whose event count is small, so per-order windows stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.audit import status_text
@@ -21,53 +21,20 @@ def clean_events(events: DataFrame) -> DataFrame:
             .select("change_id", "order_id", status_text("status").alias("status"), "changed_at", "recorded_at"))
 
 
-def _bucket() -> Column:
-    # Hour of the event: the unit in which one order's events are split across tasks.
-    return F.floor(F.unix_micros("changed_at") / F.lit(_MICROS_PER_HOUR)).cast("long")
-
-
 def order_status_history(events: DataFrame) -> DataFrame:
     """Type-2 history: one version per run of equal consecutive statuses, half-open intervals.
 
-    Late-recorded events take their place by ``changed_at`` (then ``change_id``).
-
-    Ordering an order's events is split in two levels so that an order with a
-    huge number of events does not land whole in one task: event-level windows
-    run per (order, hour), and only one summary row per (order, hour) goes
-    through the per-order windows that stitch neighbouring hours together.
+    Late-recorded events take their place by ``changed_at`` (then
+    ``change_id``). An order has a handful of events, so one window per order
+    serves all steps with a single sort.
     """
-    ev = clean_events(events).withColumn("_b", _bucket())
-    order = [F.col("changed_at"), F.col("change_id")]
-    in_bucket = Window.partitionBy("order_id", "_b").orderBy(*order)
-    key = F.struct(*order)
-
-    # Previous status of each event: inside its hour, or the last status of the previous hour.
-    buckets = ev.groupBy("order_id", "_b").agg(F.max_by("status", key).alias("_last"))
-    buckets = buckets.withColumn(
-        "_prev_last", F.lag("_last").over(Window.partitionBy("order_id").orderBy("_b"))).drop("_last")
-    prev = F.coalesce(F.lag("status").over(in_bucket), F.col("_prev_last"))
-    starts = (ev.join(buckets, ["order_id", "_b"], "left")
-              .withColumn("_prev", prev)
-              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("status")))
-              .select("order_id", "_b", "change_id", "status", "changed_at"))
-
-    # Version number and end of each version: inside the hour, or from the following hours.
-    per_b = starts.groupBy("order_id", "_b").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("changed_at").alias("_first"))
-    by_order = Window.partitionBy("order_id").orderBy("_b")
-    per_b = per_b.select(
-        "order_id", "_b",
-        F.coalesce(F.sum("_n").over(by_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"),
-        F.lead("_first").over(by_order).alias("_next_first"))
-    return (starts.join(per_b, ["order_id", "_b"], "inner")
-            .select(
-                "order_id",
-                (F.col("_offset") + F.row_number().over(in_bucket)).cast("int").alias("version"),
-                "status",
-                F.col("changed_at").alias("valid_from"),
-                F.coalesce(F.lead("changed_at").over(in_bucket), F.col("_next_first")).alias("valid_to"))
-            .withColumn("is_current", F.col("valid_to").isNull()))
+    order = Window.partitionBy("order_id").orderBy("changed_at", "change_id")
+    starts = (clean_events(events).withColumn("_previous", F.lag("status").over(order))
+              .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("status"))))
+    return starts.select(
+        "order_id", F.row_number().over(order).cast("int").alias("version"), "status",
+        F.col("changed_at").alias("valid_from"), F.lead("changed_at").over(order).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def latest_status(events: DataFrame) -> DataFrame:

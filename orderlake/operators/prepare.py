@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import blank_to_null, customer_key, strip_ws
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.marts import shipping_performance
 from orderlake.operators.staging import line_revenue_inputs, order_totals
 from orderlake.schemas import ORDER_COLUMNS, ORDER_TEXT_COLUMNS
@@ -56,9 +55,7 @@ def normalize_orders(rows: DataFrame) -> DataFrame:
     text = {c: blank_to_null(c) for c in ORDER_TEXT_COLUMNS}
     text["customer_id"] = customer_key("customer_id")
     cleaned = rows.withColumns(text)
-    # One row per country group: broadcast (under a size check) so a country holding
-    # most orders is not sent to a single join task.
-    spellings = broadcast_if_small(country_spellings(rows))
+    spellings = country_spellings(rows)
     joined = cleaned.join(spellings, F.lower(cleaned["ship_country"]) == spellings["country_group"], "left")
     return joined.select(
         *[F.col("canonical").alias(c) if c == "ship_country" else cleaned[c] for c in RAW_ORDER_COLUMNS])
@@ -70,7 +67,7 @@ def _reasons(checks: Sequence[tuple[str, Column]]) -> Column:
 
 def _known_customers(accounts: DataFrame) -> DataFrame:
     keys = accounts.select(customer_key("customer_id").alias("known_customer")).distinct()
-    return broadcast_if_small(keys)
+    return keys
 
 
 def order_rule_checks(known: Column | None = None) -> list[tuple[str, Column]]:
@@ -118,7 +115,7 @@ def validate_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     most once; the product list is broadcast only below a checked size.
     """
     known_orders = orders.select(F.col("order_id").alias("known_order")).distinct()
-    known_products = broadcast_if_small(products.select(F.col("product_id").alias("known_product")).distinct())
+    known_products = products.select(F.col("product_id").alias("known_product")).distinct()
     out = (lines
            .join(known_orders, lines["order_id"] == known_orders["known_order"], "left")
            .join(known_products, lines["product_id"] == known_products["known_product"], "left"))
@@ -139,11 +136,12 @@ def dedupe_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
     Written as a grouped ``max_by`` rather than a ranking window, so each task
     pre-aggregates before the shuffle and a key holding many rows is reduced
-    on the map side instead of landing whole in one task.
+    on the map side instead of landing whole in one task. Of rows with equal
+    ``order_by`` values any one is taken.
     """
     cols = rows.columns
     rest = [c for c in cols if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])
+    ordering = F.struct(*order_by)
     picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_row"))
     return picked.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*cols)
 
@@ -188,16 +186,16 @@ def enrich_lines(lines: DataFrame, orders: DataFrame, products: DataFrame, accou
     """Lines joined to their orders, with product and customer attributes or 'unknown'.
 
     The row count equals the product-revenue mart's: both dimensions have one
-    row per key and are left-joined, each broadcast only below a checked size.
+    row per key and are left-joined.
     """
     rev = line_revenue_inputs(lines).select("order_id", "product_id", "total_price")
     fact = rev.join(orders.select("order_id", "order_date", "customer_id"), "order_id", "inner")
-    prod = broadcast_if_small(products.select(
+    prod = products.select(
         F.col("product_id").alias("p_id"), strip_ws("product_name").alias("p_name"),
-        F.col("category").alias("p_cat")))
-    acct = broadcast_if_small(accounts.select(
+        F.col("category").alias("p_cat"))
+    acct = accounts.select(
         customer_key("customer_id").alias("a_key"), F.col("company_name").alias("a_company"),
-        F.col("country").alias("a_country")))
+        F.col("country").alias("a_country"))
     out = (fact.join(prod, fact["product_id"] == prod["p_id"], "left")
            .join(acct, customer_key(fact["customer_id"]) == acct["a_key"], "left"))
     rev_col = F.col("total_price") if exact else F.col("total_price").cast("double")

@@ -79,7 +79,8 @@ def top_products_share(lines: DataFrame, k: int = 10) -> DataFrame:
     sums = _product_sums(lines)
     total = sums.agg(F.sum("revenue_exact").alias("t")).scalar()
     top = sums.orderBy(F.desc("revenue_exact"), F.asc("product_id")).limit(k)
-    share = round_even(F.try_divide(F.col("revenue_exact"), total).cast("double") * F.lit(100.0), 2)
+    # Doubles keep the quotient's digits, which a decimal division would cut to six places.
+    share = round_even(F.try_divide(F.col("revenue_exact").cast("double"), total.cast("double")) * F.lit(100.0), 2)
     return top.select(
         "product_id",
         F.col("revenue_exact").cast("double").alias("net_revenue"),

@@ -8,16 +8,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions import month_start
 from orderlake.operators import changes
+from orderlake.sources.warehouse import Warehouse
 
 
 class CursorTable:
-    """A target table that stores its high-water mark next to its rows.
+    """A target table whose rows carry their own high-water mark.
 
-    ``pending(source)`` returns the source rows beyond the stored cursor; after
-    ``append`` the cursor moves to the newest appended value, so a restarted
-    job resumes from where the last completed append left off.
+    ``pending(source)`` returns the source rows beyond the newest stored row.
+    Rows and mark are one write, so a job that stops at any point neither
+    repeats nor skips rows when it runs again.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str):
@@ -25,7 +25,7 @@ class CursorTable:
 
     def cursor(self) -> dt.datetime | None:
         try:
-            return self.spark.read.parquet(f"{self.path}/_cursor").agg(F.max("cursor")).first()[0]
+            return self.rows().agg(F.max(self.column)).first()[0]
         except AnalysisException:
             return None
 
@@ -34,9 +34,6 @@ class CursorTable:
 
     def append(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.path}/rows")
-        written = self.spark.read.parquet(f"{self.path}/rows")
-        newest = written.agg(F.max(self.column).alias("cursor"))
-        newest.write.mode("append").parquet(f"{self.path}/_cursor")
 
     def rows(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/rows")
@@ -44,22 +41,15 @@ class CursorTable:
 
 def backfill_mart(spark: SparkSession, old: DataFrame, fresh: DataFrame, path: str,
                   start: dt.date, end: dt.date) -> DataFrame:
-    """Write ``old`` partitioned by order month, then rewrite only the months that ``[start, end]`` touches.
+    """Publish ``old`` by order month under ``path``, then replace only the months that ``[start, end]`` touches.
 
-    ``path`` must not exist yet; the table is created there. Inside the range
-    the fresh rows replace the old; other rows, even in the same month, stay.
-    The new rows of the touched months are checkpointed before the partitions
-    they were read from are overwritten.
+    Inside the range the fresh rows replace the old; other rows, even in the
+    same month, stay. A month for which no row is left becomes empty.
     """
-    month = month_start("order_date").alias("order_month_part")
-    old.withColumn("order_month_part", month).write.mode("error").partitionBy("order_month_part").parquet(path)
-    current = spark.read.parquet(path)
-    first, last = start.replace(day=1), end.replace(day=1)
-    touched = current.where(F.col("order_month_part").between(F.lit(first), F.lit(last))).drop("order_month_part")
-    fresh_part = fresh.where(F.col("order_date").between(F.lit(first), F.lit(end)) |
-                             F.col("order_date").between(F.lit(start), F.lit(end)))
-    new_rows = changes.backfill_range(touched, fresh_part, start, end).withColumn("order_month_part", month)
-    new_rows = new_rows.checkpoint()
-    (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_month_part").parquet(path))
-    return spark.read.parquet(path).drop("order_month_part")
+    table, month = Warehouse(spark, path), F.date_format("order_date", "yyyy-MM")
+    part = F.coalesce(month, F.lit("none")).alias("_month")
+    table.publish("mart", old.select("*", part), ["_month"], list(old.columns))
+    months = [f"{m // 12}-{m % 12 + 1:02d}" for m in range(start.year * 12 + start.month - 1, end.year * 12 + end.month)]
+    touched = table.current("mart", storage_columns=True).where(F.col("_month").isin(months)).drop("_month")
+    rows = changes.backfill_range(touched, fresh, start, end)
+    return table.publish_parts("mart", rows.select("*", part), "_month", months, list(old.columns))

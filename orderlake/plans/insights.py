@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import customer_key, month_start
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.plans.dashboard import fact_revenue
 from orderlake.sources import tables
 
@@ -22,8 +21,8 @@ def product_price_drift(spark: SparkSession, root: str) -> DataFrame:
     list price and null off-list count.
     """
     fact = fact_revenue(spark, root)
-    catalogue = broadcast_if_small(tables.products(spark, root).select(
-        "product_id", F.col("unit_price").alias("list_price")))
+    catalogue = tables.products(spark, root).select(
+        "product_id", F.col("unit_price").alias("list_price"))
     rows = fact.join(catalogue, "product_id", "left")
     off = F.abs(F.col("unit_price") - F.col("list_price")) > F.lit(PRICE_TOLERANCE)
     return rows.groupBy("order_month", "product_id").agg(

@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.marts import run_time
 from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.schemas import FEEDS, ORDER_COLUMNS, LINE_COLUMNS, ROUTES
@@ -82,7 +81,7 @@ def load_landing(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
         with_rows = [r.file_key for r in mine if r.rows_loaded]
         empty = [r.file_key for r in mine if not r.rows_loaded]
         keys = spark.createDataFrame([(k,) for k in with_rows], "file_key string")
-        rows = bound.join(broadcast_if_small(keys), "file_key", "left_semi").select(
+        rows = bound.join(keys, "file_key", "left_semi").select(
             *[f.name for f in schema.fields], run_time(at).alias("ingested_at"),
             F.col("file_key").alias("source_file"))
         warehouse.replace_files(table, rows, empty, n_files=len(with_rows))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import blank_to_null, customer_key, month_start, strip_ws
 from orderlake.operators import prepare, reports
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.plans.context import work_dir
 from orderlake.plans.dashboard import dim, lines
 from orderlake.sources import tables
@@ -82,8 +81,12 @@ def top_products_named(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 def category_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and distinct orders per product category and order month."""
-    rows = prepare.enrich_lines(tables.order_lines(spark, root), tables.order_headers(spark, root),
-                                tables.products(spark, root), tables.customer_accounts(spark, root), exact=True)
+    lines = prepare.line_revenue_inputs(tables.order_lines(spark, root)).select(
+        "order_id", "product_id", F.col("total_price").alias("net_revenue"))
+    category = F.coalesce("category", F.lit("unknown")).alias("category")
+    rows = (lines.join(tables.order_headers(spark, root).select("order_id", "order_date"), "order_id")
+            .join(tables.products(spark, root).select("product_id", category), "product_id", "left")
+            .fillna("unknown", ["category"]))
     return rows.groupBy(month_start("order_date").alias("order_month"), "category").agg(
         F.sum("net_revenue").cast("double").alias("net_revenue"),
         F.countDistinct("order_id").alias("orders"))
@@ -105,7 +108,7 @@ def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def country_shipping_performance(spark: SparkSession, root: str) -> DataFrame:
     """Orders, on-time and late shares and mean days to ship per normalized country."""
     headers = tables.order_headers(spark, root)
-    spell = broadcast_if_small(prepare.country_spellings(headers))
+    spell = prepare.country_spellings(headers)
     d = dim(spark, root)
     d = d.join(spell, F.lower(blank_to_null(d["ship_country"])) == spell["country_group"], "left")
     d = d.withColumn("country", F.col("canonical"))

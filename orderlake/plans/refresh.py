@@ -11,8 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import changes, history, marts, prepare, reports, staging
-from orderlake.plans.checks import quality_report_of
+from orderlake.operators import changes, history, marts, prepare, quality, reports, staging
 from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.plans.load import load_landing, parse_landing_orders, seed_warehouse
 from orderlake.schemas import ORDER_COLUMNS
@@ -82,19 +81,26 @@ def build_marts(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT
     return mart_counts(published)
 
 
-def nightly_refresh(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT) -> DataFrame:
+def nightly_refresh(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT,
+                    warehouse: Warehouse | None = None) -> DataFrame:
     """Load waiting files, rebuild staging and marts, run the declared checks; returns the report.
 
     Marts are built only after both raw tables are fully written, from the
-    loaded tables; the load report and the check report are published too.
+    loaded tables, and the checks read the marts as they were written. The
+    load report and the check report are published too. ``warehouse`` carries
+    the tables on from an earlier run; without one, a new warehouse starts
+    from the current raw rows.
     """
-    wh = Warehouse(spark, work_dir(spark, "nightly"))
-    seed_warehouse(spark, root, wh)
+    wh = warehouse or Warehouse(spark, work_dir(spark, "nightly"))
+    if warehouse is None:
+        seed_warehouse(spark, root, wh)
     load_landing(spark, tables.landing_files(spark, root), wh, at)
     raw_orders = wh.raw("raw_orders").withColumnRenamed("ingested_at", "landed_at")
     raw_lines = wh.raw("raw_order_details").withColumnRenamed("ingested_at", "landed_at")
-    publish_marts(spark, wh, raw_orders, raw_lines, at)
-    return wh.publish("quality_report", quality_report_of(raw_orders, raw_lines, at))
+    written = publish_marts(spark, wh, raw_orders, raw_lines, at)
+    report = quality.quality_report(raw_orders, raw_lines, staging.stg_orders(raw_orders), staging.stg_order_lines(raw_lines),
+                                    *(written[name] for name in MARTS))
+    return wh.publish("quality_report", report)
 
 
 def _ids_of_files(raw: DataFrame, keys: DataFrame) -> DataFrame:
@@ -128,8 +134,8 @@ def incremental_marts(spark: SparkSession, root: str, at: dt.datetime | None = D
     after = _ids_of_files(raw1, keys).unionByName(_ids_of_files(lines1, keys))
     touched = wh.current("touched_before").unionByName(after).distinct()
 
-    stg_t = staging.stg_orders(raw1.join(touched, "order_id", "left_semi"))
-    lines_t = lines1.join(touched, "order_id", "left_semi")
+    stg_t = staging.stg_orders(changes.match_keys(raw1, touched))
+    lines_t = changes.match_keys(lines1, touched)
     fresh = {
         "dim_orders": marts.dim_orders(stg_t, lines_t, refresh_at),
         "fact_order_status": marts.fact_order_status(stg_t),
@@ -140,7 +146,7 @@ def incremental_marts(spark: SparkSession, root: str, at: dt.datetime | None = D
         stored = wh.current(name, storage_columns=True)
         new = fresh[name].withColumn(MART_PART, mart_partition())
         # Months holding a touched order before or after the load; only these are rewritten.
-        months = [r[0] for r in stored.join(touched, "order_id", "left_semi").select(MART_PART)
+        months = [r[0] for r in changes.match_keys(stored, touched).select(MART_PART)
                   .unionByName(new.select(MART_PART)).distinct().collect()]
         in_months = stored.where(F.col(MART_PART).isin(months))
         content = changes.reprocess_keys(in_months, new, touched)
@@ -168,6 +174,7 @@ def dashboard_refresh(spark: SparkSession, root: str, at: dt.datetime | None = D
         "top_countries": reports.top_countries(dim),
         "top_products_share": reports.top_products_share(lines),
         "top_products_monthly": reports.top_products_monthly(lines),
+        "top_products_pivot": reports.top_products_pivot(lines),
         "total_net_revenue": reports.total_net_revenue(lines),
         "date_bounds": reports.date_bounds(fact),
         "product_list": reports.product_list(fact),

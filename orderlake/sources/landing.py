@@ -13,7 +13,6 @@ or the text ``NULL`` is null. Blank records are not data rows.
 
 from __future__ import annotations
 
-import csv
 import re
 import sys
 
@@ -31,7 +30,6 @@ from pyspark.sql.types import (
 )
 
 from orderlake.functions import file_stem
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.prepare import order_rule_checks
 from orderlake.schemas import FEEDS, ROUTES
 
@@ -47,35 +45,58 @@ RECORDS = ArrayType(RECORD)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BOM = "﻿"
-_SPLIT_AT = re.compile(r'["\n]')
+# A whole quoted field with what must follow it, and the text of an unquoted one.
+_QUOTED = re.compile(r'"([^"]*+(?:""[^"]*+)*+)"(?=,|\r?\n|\r?\Z)')
+_PLAIN = re.compile(r"(?:[^,\r\n]|\r(?!\n|\Z))*+")
+
+
+def _quoted_record(body: str, start: int) -> tuple[int, list[str]]:
+    """End of the record at ``start`` and its fields; no fields if a quote is left open.
+
+    A field is quoted if it starts with a quote; quotes inside other fields
+    are plain text. A field whose closing quote is missing, or followed by
+    more text, makes the record unreadable, and it ends with its first line.
+    """
+    at, fields = start, []
+    while True:
+        quoted = _QUOTED.match(body, at)
+        if quoted:
+            fields.append(quoted[1].replace('""', '"'))
+            at = quoted.end()
+        elif body.startswith('"', at):
+            end = body.find("\n", start)
+            return (len(body) if end < 0 else end), []
+        else:
+            plain = _PLAIN.match(body, at)
+            fields.append(plain[0])
+            at = plain.end()
+        if not body.startswith(",", at):
+            return body.find("\n", at) if "\n" in body[at:at + 2] else len(body), fields
+        at += 1
 
 
 def split_records(body: str | None) -> list[dict]:
-    """Data records of one CSV text: line number (1 after the header), exact text and fields."""
-    if not body:
-        return []
-    if body.startswith(_BOM):
-        body = body[1:]
-    texts = []
-    start, quoted = 0, False
-    for m in _SPLIT_AT.finditer(body):
-        if m.group() == '"':
-            quoted = not quoted
-        elif not quoted:
-            texts.append(body[start:m.start()])
-            start = m.end()
-    if start < len(body):
-        texts.append(body[start:])
+    """Data records of one CSV text: line number (1 after the header), exact text and fields.
+
+    Never raises: an unreadable record keeps its text and has no fields, so it
+    fails the field count like any other malformed line.
+    """
+    body = (body or "").removeprefix(_BOM)
     out = []
-    number = 0
-    for i, text in enumerate(texts):
-        if text.endswith("\r"):
-            text = text[:-1]
-        if i == 0 or text == "":
+    at, header, number = 0, True, 0
+    while at < len(body):
+        end = body.find("\n", at)
+        end = len(body) if end < 0 else end
+        fields = None
+        if body.find('"', at, end) >= 0:
+            end, fields = _quoted_record(body, at)
+        text = body[at:end].removesuffix("\r")
+        at = end + 1
+        if header or not text:
+            header = False
             continue
         number += 1
-        fields = next(csv.reader([text], strict=False), [])
-        out.append({"line_number": number, "raw_line": text, "fields": fields})
+        out.append({"line_number": number, "raw_line": text, "fields": text.split(",") if fields is None else fields})
     return out
 
 
@@ -181,7 +202,7 @@ def parse_routed(files: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     with_body = files.join(mine.select("file_key", "target_table"), "file_key", "inner")
     bound = bind_fields(records(with_body), schema)
     outcomes = file_outcomes(mine, bound)
-    good = broadcast_if_small(outcomes.where("parsed").select("file_key"), 1_000_000)
+    good = outcomes.where("parsed").select("file_key")
     rows = bound.join(good, "file_key", "left_semi").select(
         *[f.name for f in schema.fields], F.col("file_key").alias("source_file"))
     return rows, outcomes

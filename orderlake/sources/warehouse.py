@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -24,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.schemas import CLUSTER_KEYS, FEEDS
 
 PART = "file_part"
@@ -109,7 +107,6 @@ class Warehouse:
         emptied = self._emptied(table)
         if emptied is not None:
             hidden = hidden.unionByName(emptied).distinct()
-        hidden = broadcast_if_small(hidden, 1_000_000)
         out = overlay
         for path, time_column in bases:
             base = self.spark.read.parquet(path).select(
@@ -118,13 +115,13 @@ class Warehouse:
         return out
 
     def replace_files(self, table: str, rows: DataFrame, empty_files: list[str] = (),
-                      attempts: int = 3, n_files: int | None = None) -> None:
+                      n_files: int | None = None) -> None:
         """Replace the rows of every file present in ``rows``; files in ``empty_files`` become empty.
 
         Rows are clustered by file and sorted by the table's keys, so each
         file's partition holds sorted Parquet. The overlay write is the commit
         for a file; emptied files are recorded after their partition is
-        cleared. Every step is idempotent and retried whole on failure.
+        cleared. Every step can be run again.
         """
         self.create_raw_tables()
         cols = [f.name for f in raw_schema(table).fields]
@@ -133,13 +130,16 @@ class Warehouse:
             # Rebalancing by file lets adaptive execution size the write tasks by bytes:
             # many small files share a task, one large file is split across several.
             keyed = keyed.hint("rebalance", PART).sortWithinPartitions(PART, *CLUSTER_KEYS[table])
-            _retry(lambda: keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(PART).parquet(f"{self.raw_path(table)}/files"), attempts)
+            (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy(PART).parquet(f"{self.raw_path(table)}/files"))
         if empty_files:
-            for key in empty_files:
-                empty = self.spark.createDataFrame([], raw_schema(table))
+            # Only files loaded before have a partition to clear; they are found in one pass.
+            held = (self._overlay(table).where(F.col("source_file").isin(list(empty_files)))
+                    .select("source_file").distinct().collect())
+            empty = self.spark.createDataFrame([], raw_schema(table))
+            for key in (r.source_file for r in held):
                 target = f"{self.raw_path(table)}/files/{PART}={file_part(key)}"
-                _retry(lambda t=target, e=empty: e.write.mode("overwrite").parquet(t), attempts)
+                empty.write.mode("overwrite").parquet(target)
             marks = self.spark.createDataFrame([(k,) for k in empty_files], "source_file string")
             marks.coalesce(1).write.mode("append").parquet(f"{self.raw_path(table)}/_emptied")
 
@@ -214,14 +214,3 @@ class Warehouse:
         if storage_columns:
             return out
         return out.select(*pointers[-1].columns)
-
-
-def _retry(action, attempts: int) -> None:
-    for attempt in range(1, attempts + 1):
-        try:
-            action()
-            return
-        except Exception:
-            if attempt == attempts:
-                raise
-            time.sleep(2 ** (attempt - 1))

@@ -21,7 +21,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
                  source: str | None = None) -> DataFrame:
     """Read one table as a file stream; new files are picked up as they land.
 
-    By default the stream is the table's file under ``root``; ``source`` names
+    By default the stream is the table under ``root``, a file or a folder of files; ``source`` names
     a folder that receives the table's rows as a series of Parquet files.
     """
     schema = tables.read_table(spark, root, name).schema
@@ -30,7 +30,8 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
         reader = reader.option("maxFilesPerTrigger", max_files)
     if source is not None:
         return reader.parquet(source)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    # As a pattern, the path may be one file or a folder of part files.
+    return reader.parquet(tables.table_path(root, f"{name}*").replace("*.parquet", "[.]parquet"))
 
 
 def _events(stream: DataFrame) -> DataFrame:
