@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,44 +20,44 @@ END_ID = 1
 LONGEST_CODE = 18
 # Ids between two checkpoints, which hold the bit where decoding can start.
 CHECKPOINT_IDS = 256
-BATCH_IDS = 1_000_000
-CACHED_WORDS = 600_000
+BATCH_IDS = 500_000
+CACHED_WORDS = 400_000
 SEPARATORS = "|~^"
 ENDINGS = b".,;:!?*%$#&"
 
 
-class WordIds(dict):
-    """Ids of blank-separated words as bytes, kept for words that come again.
+class WordIds:
+    """Encodes texts word by word, and remembers the ids of words.
 
     Only for tokenizers that drop white space and case and part letters from
     punctuation, so that a text's ids are those of its words in turn. New
     words are encoded many at a time, with a separator between them that has
-    one id of its own.
+    one id of its own. Memory is bounded: once full, it keeps the words seen
+    first, which are the frequent ones, and new words last for one batch.
     """
 
-    def __init__(self, tokenizer: Tokenizer, separator: str) -> None:
-        super().__init__()
-        self.tokenizer, self.separator = tokenizer, separator
+    def __init__(self, tokenizer: str, separator: str) -> None:
+        self.tokenizer, self.separator = Tokenizer.from_str(tokenizer), separator
+        self.mark = self.tokenizer.encode(separator, add_special_tokens=False).ids[0]
+        self.words: dict[bytes, bytes] = {}
         self.cores: dict[bytes, bytes] = {b"": b""}
-        self.mark = tokenizer.encode(separator, add_special_tokens=False).ids[0]
 
-    def learn(self, words: set[bytes]) -> None:
-        new = {w for w in words if w not in self}
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = words
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        """The packed ids of each text."""
+        split = [x.split() for x in texts]
+        used = set().union(*split)
         # Case and closing punctuation make up many forms of a word, whose core needs encoding once.
-        parts = {w: split_end(w) for w in new}
-        self.encode({p for pair in parts.values() for p in pair})
-        for word, (core, end) in parts.items():
-            self[word] = self.cores[core] + self.cores[end]
-
-    def encode(self, needed: set[bytes]) -> None:
-        words = {w for w in needed if w not in self.cores}
-        if len(self.cores) + len(words) > CACHED_WORDS:
-            self.cores = {b"": b""}
-            words = needed - {b""}
-        apart = self.separator.encode()
+        parts = {w: split_end(w) for w in used if w not in self.words}
+        cores = self.encode({p for pair in parts.values() for p in pair if p not in self.cores})
+        cores |= {p: self.cores[p] for pair in parts.values() for p in pair if p in self.cores}
+        new = {word: cores[core] + cores[end] for word, (core, end) in parts.items()}
+        for memory, found in ((self.words, new), (self.cores, cores)):
+            memory.update(islice(found.items(), max(0, CACHED_WORDS - len(memory))))
+        table = new | {w: self.words[w] for w in used if w in self.words}
+        return [b"".join(map(table.__getitem__, words)) for words in split]
+
+    def encode(self, words: set[bytes]) -> dict[bytes, bytes]:
+        apart, out = self.separator.encode(), {}
         plain = [w for w in words if apart not in w]
         groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
         joined = [f" {self.separator} ".join(map(bytes.decode, g)) for g in groups]
@@ -64,10 +66,17 @@ class WordIds(dict):
             cuts = np.flatnonzero(ids == self.mark)
             data, start = ids.tobytes(), 0
             for word, cut in zip(group, [*cuts.tolist(), len(ids)], strict=True):
-                self.cores[word] = data[4 * start:4 * cut]
+                out[word] = data[4 * start:4 * cut]
                 start = cut + 1
         for word in words.difference(plain):
-            self.cores[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+            out[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+        return out
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str, separator: str) -> WordIds:
+    """Shared by the tasks that a Python worker runs one after another."""
+    return WordIds(tokenizer, separator)
 
 
 def split_end(word: bytes) -> tuple[bytes, bytes]:
@@ -96,20 +105,17 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
     separator = word_separator(Tokenizer.from_str(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tokenizer.from_str(tokenizer)
+        model = None if separator else Tokenizer.from_str(tokenizer)
         end = np.uint32(end_id).tobytes()
-        known = WordIds(model, separator) if separator else None
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
+            for at in range(0, len(batch), 400):
+                part = batch.slice(at, 400)
                 texts = [x or b"" for x in part["text"].to_pylist()]
-                if known is None:
+                if model is None:
+                    ids = [x + end for x in word_ids(tokenizer, separator).ids(texts)]
+                else:
                     found = model.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
                     ids = [np.array(x.ids, np.uint32).tobytes() + end for x in found]
-                else:
-                    words = [x.split() for x in texts]
-                    known.learn(set().union(*words))
-                    ids = [b"".join(map(known.__getitem__, w)) + end for w in words]
                 yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
         run, "doc_id long, ids binary")
