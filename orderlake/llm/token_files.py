@@ -21,7 +21,7 @@ LONGEST_CODE = 18
 # Ids between two checkpoints, which hold the bit where decoding can start.
 CHECKPOINT_IDS = 256
 BATCH_IDS = 500_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 SEPARATORS = "|~^"
 ENDINGS = b".,;:!?*%$#&"
 
