@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -21,45 +23,47 @@ LONGEST_CODE = 18
 # Ids between two checkpoints, which hold the bit where decoding can start.
 CHECKPOINT_IDS = 256
 BATCH_IDS = 500_000
-CACHED_WORDS = 150_000
+CACHED_WORDS = 250_000
+TEXTS_AT_A_TIME = 1000
 SEPARATORS = "|~^"
-ENDINGS = b".,;:!?*%$#&"
+# Punctuation that ends a word: no token spans the place before it.
+CLOSING = re.compile(rb"(?<=[a-z0-9])[.,;:!?]+(?=[ \n])")
 
 
 class WordIds:
     """Encodes texts word by word, and remembers the ids of words.
 
     Only for tokenizers that drop white space and case and part letters from
-    punctuation, so that a text's ids are those of its words in turn. New
-    words are encoded many at a time, with a separator between them that has
-    one id of its own. Memory is bounded: once full, it keeps the words seen
-    first, which are the frequent ones, and new words last for one batch.
+    punctuation, so that a text's ids are those of its words in turn. Plain
+    words go straight to the tokenizer's model. Others are encoded many at a
+    time, with a separator between them that has one id of its own. Memory is
+    bounded: once full, it keeps the words seen first, which are the frequent
+    ones, and new words last for one call.
     """
 
     def __init__(self, tokenizer: str, separator: str) -> None:
         self.tokenizer, self.separator = Tokenizer.from_str(tokenizer), separator
+        self.model = self.tokenizer.model
         self.mark = self.tokenizer.encode(separator, add_special_tokens=False).ids[0]
         self.words: dict[bytes, bytes] = {}
-        self.cores: dict[bytes, bytes] = {b"": b""}
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text."""
-        split = [x.split() for x in texts]
-        used = set().union(*split)
-        # Case and closing punctuation make up many forms of a word, whose core needs encoding once.
-        parts = {w: split_end(w) for w in used if w not in self.words}
-        cores = self.encode({p for pair in parts.values() for p in pair if p not in self.cores})
-        cores |= {p: self.cores[p] for pair in parts.values() for p in pair if p in self.cores}
-        new = {word: cores[core] + cores[end] for word, (core, end) in parts.items()}
-        for memory, found in ((self.words, new), (self.cores, cores)):
-            memory.update(islice(found.items(), max(0, CACHED_WORDS - len(memory))))
-        table = new | {w: self.words[w] for w in used if w in self.words}
-        return [b"".join(map(table.__getitem__, words)) for words in split]
+        # Case and closing punctuation would make many forms of one word.
+        split = [CLOSING.sub(rb" \g<0>", x.lower()).split() for x in texts]
+        new = set().union(*split).difference(self.words)
+        room = max(0, CACHED_WORDS - len(self.words))
+        self.words |= self.encode(new)
+        out = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for word in islice(new, room, None):
+            del self.words[word]
+        return out
 
     def encode(self, words: set[bytes]) -> dict[bytes, bytes]:
-        apart, out = self.separator.encode(), {}
-        plain = [w for w in words if apart not in w]
-        groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
+        tokenize, apart = self.model.tokenize, self.separator.encode()
+        out = {w: array("I", [t.id for t in tokenize(w.decode())]).tobytes() for w in words if w.isalpha()}
+        rest = [w for w in words if w not in out and apart not in w]
+        groups = [rest[i:i + 500] for i in range(0, len(rest), 500)]
         joined = [f" {self.separator} ".join(map(bytes.decode, g)) for g in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(found.ids, np.uint32)
@@ -68,7 +72,7 @@ class WordIds:
             for word, cut in zip(group, [*cuts.tolist(), len(ids)], strict=True):
                 out[word] = data[4 * start:4 * cut]
                 start = cut + 1
-        for word in words.difference(plain):
+        for word in words.difference(out):
             out[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
         return out
 
@@ -79,19 +83,11 @@ def word_ids(tokenizer: str, separator: str) -> WordIds:
     return WordIds(tokenizer, separator)
 
 
-def split_end(word: bytes) -> tuple[bytes, bytes]:
-    """A word's lower-case core and the punctuation after it.
-
-    Only letters and digits can end such a core, so that no token spans the
-    cut; other words are their own core.
-    """
-    core = word.lower().rstrip(ENDINGS)
-    return (core, word[len(core):]) if core and core.decode()[-1].isalnum() else (word, b"")
-
-
 def word_separator(tokenizer: Tokenizer) -> str | None:
-    """A separator for ``WordIds``, or None if the tokenizer does not treat words apart from white space."""
+    """A separator for ``WordIds``, or None if the tokenizer does not treat words as it needs."""
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    if any([t.id for t in tokenizer.model.tokenize(x)] != ids(x) for x in ("a", "one", "wordswithoutspaces")):
+        return None
     for mark in SEPARATORS:
         if len(ids(mark)) == 1 and all(ids(f"{a}{gap}{b}") == ids(a) + ids(b) for a in ("One", mark, "é,") for b in (
                 "two's", mark, ".") for gap in (" ", "\n", " \t ")) and not ids(" \n") and all(
@@ -108,8 +104,8 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
         model = None if separator else Tokenizer.from_str(tokenizer)
         end = np.uint32(end_id).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 400):
-                part = batch.slice(at, 400)
+            for at in range(0, len(batch), TEXTS_AT_A_TIME):
+                part = batch.slice(at, TEXTS_AT_A_TIME)
                 texts = [x or b"" for x in part["text"].to_pylist()]
                 if model is None:
                     ids = [x + end for x in word_ids(tokenizer, separator).ids(texts)]
