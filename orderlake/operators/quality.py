@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 REPORT_COLUMNS = ["model", "column_name", "check_name", "failures", "passed"]
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is null."""
-    return df.where(F.col(column).isNull())
-
-
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Each non-null value of ``column`` that occurs more than once, with its count."""
     return (df.where(F.col(column).isNotNull()).groupBy(column)
@@ -44,10 +39,12 @@ def _row(model: str, column: str, check: str, failures: DataFrame) -> DataFrame:
         F.lit(check).alias("check_name"), F.col("failures").cast("long").alias("failures"))
 
 
-def _not_null_rows(model: str, df: DataFrame, columns: list[str]) -> list[DataFrame]:
-    # One pass over the table counts the nulls of every checked column.
+def _not_null_rows(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    # One pass over the table counts the nulls of every checked column; its one row becomes a row per column.
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return [_row(model, c, "not_null", counts.select(F.col(c).alias("failures"))) for c in columns]
+    return counts.select(F.inline(F.array(*(F.struct(
+        F.lit(model).alias("model"), F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"),
+        F.col(c).alias("failures")) for c in columns))))
 
 
 def _unique_row(model: str, df: DataFrame, column: str) -> DataFrame:
@@ -59,20 +56,20 @@ def quality_report(raw_orders: DataFrame, raw_lines: DataFrame, stg_orders: Data
                    fact_revenue: DataFrame) -> DataFrame:
     """The sixteen declared checks as (model, column_name, check_name, failures, passed)."""
     parts: list[DataFrame] = []
-    parts += _not_null_rows("raw_orders", raw_orders, ["order_id", "customer_id"])
+    parts.append(_not_null_rows("raw_orders", raw_orders, ["order_id", "customer_id"]))
     parts.append(_unique_row("raw_orders", raw_orders, "order_id"))
-    parts += _not_null_rows("raw_order_details", raw_lines, ["order_id", "product_id"])
+    parts.append(_not_null_rows("raw_order_details", raw_lines, ["order_id", "product_id"]))
     parts.append(_row("raw_order_details", "order_id", "relationships",
                       check_relationship(raw_lines, "order_id", raw_orders, "order_id")
                       .agg(F.count(F.lit(1)).alias("failures"))))
-    parts += _not_null_rows("stg_orders", stg_orders, ["order_id"])
+    parts.append(_not_null_rows("stg_orders", stg_orders, ["order_id"]))
     parts.append(_unique_row("stg_orders", stg_orders, "order_id"))
-    parts += _not_null_rows("stg_order_details", stg_lines, ["order_id", "total_price"])
-    parts += _not_null_rows("dim_orders", dim, ["order_id", "total_revenue"])
+    parts.append(_not_null_rows("stg_order_details", stg_lines, ["order_id", "total_price"]))
+    parts.append(_not_null_rows("dim_orders", dim, ["order_id", "total_revenue"]))
     parts.append(_unique_row("dim_orders", dim, "order_id"))
     parts.append(_row("fact_order_status", "*", "equal_rowcount",
                       check_equal_rowcount(fact_status, stg_orders).select(F.col("diff").alias("failures"))))
-    parts += _not_null_rows("fact_product_revenue", fact_revenue, ["product_id", "net_revenue"])
+    parts.append(_not_null_rows("fact_product_revenue", fact_revenue, ["product_id", "net_revenue"]))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

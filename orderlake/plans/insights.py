@@ -39,6 +39,8 @@ def customer_retention_monthly(spark: SparkSession, root: str, months: int = 3)
     Customers are keyed by their trimmed, upper-cased code. Order rows are
     first reduced to distinct (customer, month) pairs, so the per-customer
     window sees at most one row per month even for the busiest account.
+    ``complete`` is false for the latest months, whose customers may still
+    order again in time; their rate can only rise.
     """
     orders = tables.order_headers(spark, root)
     active = (orders.select(customer_key("customer_id").alias("customer"),
@@ -48,7 +50,9 @@ def customer_retention_monthly(spark: SparkSession, root: str, months: int = 3)
     nxt = F.lead("order_month").over(Window.partitionBy("customer").orderBy("order_month"))
     flagged = active.withColumn("_next", nxt).withColumn(
         "retained", F.col("_next").isNotNull() & (F.col("_next") <= F.add_months("order_month", months)))
+    latest = orders.agg(month_start(F.max("order_date"))).scalar()
     return flagged.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if("retained").alias("retained"),
-    ).withColumn("retention_rate", F.col("retained") / F.col("customers"))
+    ).withColumns({"retention_rate": F.col("retained") / F.col("customers"),
+                   "complete": F.add_months("order_month", months) < latest})

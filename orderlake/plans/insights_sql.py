@@ -20,5 +20,6 @@ r AS (SELECT b.customer, b.order_month,
                      AND c.order_month <= b.order_month + INTERVAL 3 MONTH) AS retained
       FROM b)
 SELECT order_month, COUNT(*) AS customers, COUNT(*) FILTER (WHERE retained) AS retained,
-       (COUNT(*) FILTER (WHERE retained)) / COUNT(*) AS retention_rate
+       (COUNT(*) FILTER (WHERE retained)) / COUNT(*) AS retention_rate,
+       order_month + INTERVAL 3 MONTH < (SELECT date_trunc('month', max(order_date)) FROM order_headers) AS complete
 FROM r GROUP BY order_month"""

@@ -7,6 +7,8 @@ sees either the previous or the new mart, never a half-written one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +76,10 @@ def published_lines(warehouse: Warehouse, start: dt.date | None = None, end: dt.
     return reports.revenue_lines(fact.drop(MART_PART), start, end, product_ids)
 
 
-def build_marts(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT) -> DataFrame:
-    """Rebuild all three marts from the raw tables and report their row counts."""
-    wh = Warehouse(spark, work_dir(spark, "marts"))
+def build_marts(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT,
+                warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild all three marts from the raw tables, in ``warehouse`` or a new one, and report their row counts."""
+    wh = warehouse or Warehouse(spark, work_dir(spark, "marts"))
     published = publish_marts(spark, wh, tables.order_headers(spark, root), tables.order_lines(spark, root), at)
     return mart_counts(published)
 
@@ -156,14 +159,17 @@ def incremental_marts(spark: SparkSession, root: str, at: dt.datetime | None = D
 
 
 def dashboard_refresh(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT,
-                      start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+                      start: dt.date | None = None, end: dt.date | None = None,
+                      warehouse: Warehouse | None = None) -> DataFrame:
     """Recompute every dashboard report from one published version of the marts.
 
     Product reports and headline figures read the same mart version, so they
-    cannot disagree; product reports read only the months of the period.
-    Returns one row per report with its row count.
+    cannot disagree; product reports read only the months of the period. The
+    reports are written to a folder of their own, and readers (see
+    ``published_report``) turn to it once all of them are there. Returns one
+    row per report with its row count and that folder.
     """
-    wh = Warehouse(spark, work_dir(spark, "dashboard"))
+    wh = warehouse or Warehouse(spark, work_dir(spark, "dashboard"))
     m = publish_marts(spark, wh, tables.order_headers(spark, root), tables.order_lines(spark, root), at)
     dim, fact = m["dim_orders"], m["fact_product_revenue"]
     lines = published_lines(wh, start, end)
@@ -180,14 +186,16 @@ def dashboard_refresh(spark: SparkSession, root: str, at: dt.datetime | None = D
         "product_list": reports.product_list(fact),
     }
     built["kpi_cards"] = reports.kpi_cards(built["kpi_summary"])
-    parts = []
-    for name, df in built.items():
-        written = wh.publish(f"report_{name}", df)
-        parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    edition = Warehouse(spark, f"{wh.root}/dashboard/{uuid.uuid4().hex}")
+    counts = [edition.publish(name, df).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+              for name, df in built.items()]
+    return wh.publish("dashboard", reduce(DataFrame.unionByName, counts).withColumn("folder", F.lit(edition.root)))
+
+
+def published_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """A dashboard report as of the latest complete refresh of ``warehouse``."""
+    folder = warehouse.current("dashboard").select("folder").first()[0]
+    return Warehouse(warehouse.spark, folder).current(name)
 
 
 def order_status_history(spark: SparkSession, root: str) -> DataFrame:

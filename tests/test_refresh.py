@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import changes, marts, staging
-from orderlake.plans import load, refresh
-from orderlake.plans.context import DEFAULT_RUN_AT
+from orderlake.operators import changes, marts, reports, staging
+from orderlake.plans import dashboard, load, refresh
+from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.schemas import ORDER_COLUMNS
+from orderlake.sources import tables
+from orderlake.sources.warehouse import Warehouse
 from tests.oracle import rows_equal, spark_rows
 
 
@@ -30,9 +35,27 @@ def test_nightly_refresh_reports_all_checks(spark, data_root):
     assert rows_equal(spark_rows(rep), spark_rows(again)) is None
 
 
+def test_dashboard_reports_change_together(spark, data_root, monkeypatch):
+    root = f"{data_root}/sf0.001"
+    wh = Warehouse(spark, work_dir(spark, "test-dashboard"))
+    done = refresh.dashboard_refresh(spark, root, warehouse=wh)
+    assert {r.report for r in done.collect()} >= {"kpi_summary", "top_products_monthly", "top_products_pivot"}
+    before = {name: spark_rows(refresh.published_report(wh, name)) for name in ("kpi_summary", "total_net_revenue")}
+    assert rows_equal(before["kpi_summary"], spark_rows(dashboard.kpi_summary(spark, root))) is None
+    assert rows_equal(before["total_net_revenue"], spark_rows(dashboard.total_net_revenue(spark, root))) is None
+
+    # A refresh that breaks off after its first reports leaves readers with the earlier ones.
+    def broken(lines):
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(refresh.reports, "kpi_cards", broken)
+    with pytest.raises(RuntimeError):
+        refresh.dashboard_refresh(spark, root, start=dt.date(2023, 2, 1), end=dt.date(2023, 2, 28), warehouse=wh)
+    for name, rows in before.items():
+        assert rows_equal(rows, spark_rows(refresh.published_report(wh, name))) is None
+
+
 def test_upsert_is_idempotent_and_order_free(spark, data_root):
     root = f"{data_root}/odd"
-    from orderlake.sources import tables
     h = tables.order_headers(spark, root).select(*ORDER_COLUMNS, "source_file", F.col("landed_at").alias("version_at"))
     a = h.where("order_id % 2 = 0")
     b = h.where("order_id % 2 = 1").unionByName(h.where("order_id % 3 = 0"))
@@ -45,14 +68,6 @@ def test_upsert_is_idempotent_and_order_free(spark, data_root):
 
 
 def test_published_lines_prune_months(spark, data_root):
-    import datetime as dt
-
-    from orderlake.plans.context import work_dir
-    from orderlake.sources import tables
-    from orderlake.sources.warehouse import Warehouse
-    from orderlake.operators import reports
-    from orderlake.plans import dashboard
-
     root = f"{data_root}/sf0.01"
     wh = Warehouse(spark, work_dir(spark, "test-published"))
     refresh.publish_marts(spark, wh, tables.order_headers(spark, root), tables.order_lines(spark, root),
