@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.repeated_passages import window_hashes
 from orderlake.llm.store import materialize
 from orderlake.sources.tables import read_table
 
@@ -31,11 +32,9 @@ BLOCKS = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
 
-# Tokens that a repeated run has at least (a power of two), and pages of a host that must share it.
+# Tokens that a repeated run has at least, and pages of a host that must share it.
 RUN_TOKENS = 8
 RUN_PAGES = 3
-# Pages of one host whose token streams are joined at a time. A large host is dealt out over many such groups.
-GROUP_PAGES = 500
 
 
 def is_furniture(name: str, attributes: str) -> bool:
@@ -100,55 +99,55 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             depth = max(0, depth - 1) if closing else depth + 1
 
 
-def repeated_tokens(tokens: np.ndarray, page: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """Marks tokens in runs of RUN_TOKENS or more that stand in at least RUN_PAGES different pages.
+def block_runs(block: str) -> np.ndarray:
+    """Hashes of all runs of RUN_TOKENS tokens in a block, by their first token. A shorter block is one run."""
+    words = block.encode("utf-8", "surrogatepass").split(b" ")
+    return window_hashes(words, min(RUN_TOKENS, len(words)))[:, 0].view(np.int64)
 
-    Sorts all suffixes of the joined streams by doubling: ranks by the first
-    token give ranks by the first two, four and so on. Suffixes of equal rank
-    start with the same run; none may reach into the next block.
-    """
-    rank, length = np.unique(tokens, return_inverse=True)[1].astype(np.int64), 1
-    while length < RUN_TOKENS:
-        after = np.append(rank[length:], np.full(min(length, len(rank)), -1))
-        rank = np.unique(rank * (len(rank) + 2) + after + 1, return_inverse=True)[1]
-        length *= 2
-    whole = np.append(block[length - 1:], np.full(min(length - 1, len(block)), -1)) == block
-    pairs = np.unique(np.stack((rank[whole], page[whole])), axis=1)
-    common = np.bincount(pairs[0], minlength=len(rank) + 1) >= RUN_PAGES
-    starts = np.flatnonzero(whole & common[rank])
-    steps = np.zeros(len(tokens) + 1, np.int64)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, starts + length, -1)
-    return np.cumsum(steps[:-1]) > 0
-
-
-def unique_runs(pages: list[list[str]]) -> list[list[str]]:
-    """Blocks of the pages of a host, without the runs that several pages share.
-
-    A block too short for a run goes if it is whole on as many pages.
+
+def without_runs(text: str, shared: np.ndarray) -> str:
+    """Blocks of a text without the tokens that lie in one of the ``shared`` runs."""
+    kept = []
+    for block in text.split("\n\n"):
+        words = block.split(" ")
+        starts = np.flatnonzero(np.isin(block_runs(block), shared))
+        steps = np.zeros(len(words) + 1, np.int64)
+        steps[starts] += 1
+        steps[starts + min(RUN_TOKENS, len(words))] -= 1
+        left = " ".join(compress(words, (np.cumsum(steps[:-1]) == 0).tolist()))
+        if left:
+            kept.append(left)
+    return "\n\n".join(kept)
+
+
+def without_templates(pages: DataFrame) -> DataFrame:
+    """(page_id, url, text) of ``pages`` without the runs that RUN_PAGES or more pages of the same host share.
+
+    Pages are counted per host and run over the whole host, however large it
+    is; rows that repeat a page count once. Only counts and hashes meet by
+    key, so no task holds a host.
     """
-    words = [[b.split(" ") for b in blocks] for blocks in pages]
-    codes: dict[str, int] = {}
-    tokens = np.array([codes.setdefault(w, len(codes)) for p in words for b in p for w in b], np.int64)
-    if not len(tokens):
-        return pages
-    sizes = [len(b) for p in words for b in p]
-    drop = repeated_tokens(tokens, np.repeat(np.arange(len(words)), [sum(map(len, p)) for p in words]),
-                           np.repeat(np.arange(len(sizes)), sizes)).tolist()
-    shared = Counter(b for blocks in pages for b in set(blocks))
-    at, out = 0, []
-    for blocks in words:
-        kept = []
-        for block in blocks:
-            if len(block) < RUN_TOKENS and shared[" ".join(block)] >= RUN_PAGES:
-                at += len(block)
-                continue
-            text = " ".join(w for w, gone in zip(block, drop[at:at + len(block)]) if not gone)
-            at += len(block)
-            if text:
-                kept.append(text)
-        out.append(kept)
-    return out
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(np.concatenate([block_runs(b) for b in t.split("\n\n")])) for t in batch["text"].to_pylist()]
+            sizes = np.array([len(x) for x in found], np.int64)
+            at = pa.array(np.repeat(np.arange(len(found)), sizes))
+            yield pa.record_batch([batch["host"].take(at), batch["page"].take(at),
+                                   pa.array(np.concatenate([np.empty(0, np.int64), *found]))], names=["host", "page", "run"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [without_runs(t, np.array(shared, np.int64)) if shared else t
+                     for t, shared in zip(batch["text"].to_pylist(), batch["shared"].to_pylist())]
+            yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+
+    host = F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1), F.lit(""))
+    rows = pages.select("page_id", "url", "text", host.alias("host"), F.xxhash64("page_id", "url", "text").alias("page"))
+    found = rows.select("host", "page", "text").mapInArrow(runs, "host string, page long, run long").distinct()
+    common = found.groupBy("host", "run").agg(F.count("*").alias("pages")).where(F.col("pages") >= RUN_PAGES)
+    shared = found.join(common, ["host", "run"]).groupBy("host", "page").agg(F.collect_list("run").alias("shared"))
+    return rows.join(shared, ["host", "page"], "left").select("page_id", "url", "text", "shared").mapInArrow(
+        cut, "page_id long, url string, text string")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -158,7 +157,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     space, and blocks are joined by an empty line. Where a page marks its
     article, that is its text, whole, even if other pages carry the same
     article. Of pages that do not, whatever is no furniture by its markup is
-    compared with the other pages of its host: shared runs are template text
+    compared with all other pages of its host: shared runs are template text
     and go. Null and empty pages have an empty text; repeated rows return as
     often as they came.
     """
@@ -169,19 +168,11 @@ def main_text(pages: DataFrame) -> DataFrame:
                                    pa.array([settled or not b for b, settled in found], pa.bool_())],
                                   names=["page_id", "url", "text", "settled"])
 
-    def compare(group: pa.Table) -> pa.Table:
-        texts = unique_runs([t.split("\n\n") for t in group["text"].to_pylist()])
-        return group.select(["page_id", "url"]).append_column("text", pa.array(map("\n\n".join, texts), pa.string()))
-
     schema = "page_id long, url string, text string"
     rows = materialize(pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
         run, f"{schema}, settled boolean"), "page-text")
-    host = F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1), F.lit(""))
-    open_pages = rows.where("not settled").withColumn("host", host)
-    sizes = open_pages.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
-    dealt = open_pages.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("url", "page_id"), F.col("groups")))
-    compared = dealt.groupBy("host", "part").applyInArrow(compare, schema)
-    return rows.where("settled").select("page_id", "url", "text").unionByName(compared)
+    settled = rows.where("settled").select("page_id", "url", "text")
+    return settled.unionByName(without_templates(rows.where("not settled")))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
-
 from orderlake.llm import page_text as pt
 
 
@@ -30,28 +28,38 @@ def test_odd_markup():
     assert text("<p class='download'>kept</p><p class='cookie-bar'>gone</p>") == "kept"
 
 
-def test_repeated_runs_match_plain_search():
+def test_repeated_runs_match_plain_search(spark):
     rng = random.Random(3)
-    for _ in range(30):
-        pages = [[rng.randrange(3) for _ in range(rng.randint(1, 40))] for _ in range(6)]
-        template = [rng.randrange(3) for _ in range(10)]
+    rows, expected = [], {}
+    for host in range(30):
+        pages = [[str(rng.randrange(3)) for _ in range(rng.randint(1, 40))] for _ in range(6)]
+        template = [str(rng.randrange(3)) for _ in range(10)]
         for p in pages[:4]:
             p[2:2] = template
-        n = pt.RUN_TOKENS
         homes = {}
         for i, p in enumerate(pages):
+            n = min(pt.RUN_TOKENS, len(p))
             for a in range(len(p) - n + 1):
                 homes.setdefault(tuple(p[a:a + n]), set()).add(i)
-        expected = []
-        for p in pages:
+        for i, p in enumerate(pages):
+            n = min(pt.RUN_TOKENS, len(p))
             hit = [False] * len(p)
             for a in range(len(p) - n + 1):
                 if len(homes[tuple(p[a:a + n])]) >= pt.RUN_PAGES:
                     hit[a:a + n] = [True] * n
-            expected += hit
-        page = np.repeat(np.arange(6), [len(p) for p in pages])
-        got = pt.repeated_tokens(np.array(sum(pages, [])), page, page)
-        assert got.tolist() == expected
+            rows.append((len(rows), f"http://h{host}.example/{i}", f"<div>{' '.join(p)}</div>"))
+            expected[rows[-1][0]] = " ".join(w for w, gone in zip(p, hit) if not gone)
+    got = pt.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == expected and len(got) == len(rows)
+
+
+def test_template_counts_over_all_pages_of_a_large_host(spark):
+    notice = lambda i: " ".join(f"notice{i}x{k}" for k in range(9))
+    rows = [(i, f"http://h.example/{i}", f"<div>own{i} text{i}</div>" + (f"<div>{notice(i % 20)}</div>" if i < 60 else ""))
+            for i in range(2000)]
+    rows += [(5000, "http://h.example/again", f"<div>{notice(99)}</div>")] * 4
+    got = pt.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == [(i, f"own{i} text{i}") for i in range(2000)] + [(5000, notice(99))] * 4
 
 
 def test_host_template_goes_and_shared_articles_stay(spark):
