@@ -31,6 +31,19 @@ BLOCKS = frozenset(
     "head header hr html li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
+# Elements that hold a page's text whatever their classes say.
+WHOLE = frozenset(("html", "body", "main"))
+# Parts of a name that says what an element has, lacks or is about, as in no-sidebar or category-social.
+DESCRIBING = frozenset("no not without has with category tag topic".split())
+# Elements whose end tag may be left out: tags that end them, and elements inside which such tags belong to others.
+ROWS = frozenset("tr tbody thead tfoot".split())
+OPEN_ENDED = {
+    "p": (BLOCKS, frozenset()),
+    "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), frozenset(("dl",)))),
+    **dict.fromkeys(("td", "th"), (ROWS | {"td", "th"}, frozenset(("table",)))),
+    "tr": (ROWS, frozenset(("table",))),
+}
 
 # Tokens that a repeated run has at least, and pages of a host that must share it.
 RUN_TOKENS = 8
@@ -38,11 +51,20 @@ RUN_PAGES = 3
 
 
 def is_furniture(name: str, attributes: str) -> bool:
+    """Whether an element is page furniture by its name, or by a class, id or role.
+
+    Part of such a name is enough, as in cookie-bar, but not for an article:
+    its classes often list what it is about.
+    """
     if name in FURNITURE:
         return True
-    named = " ".join(m[2].strip("\"'") for m in ATTRIBUTE.finditer(attributes)) if attributes else ""
-    return bool(named) and any(
-        x in FURNITURE_NAMES or FURNITURE_NAMES.intersection(re.split(r"[-_]+", x)) for x in named.lower().split())
+    if name in WHOLE or not attributes:
+        return False
+    names = " ".join(m[2].strip("\"'") for m in ATTRIBUTE.finditer(attributes)).lower().split()
+    if not FURNITURE_NAMES.isdisjoint(names):
+        return True
+    parts = [] if name == "article" else [set(re.split(r"[-_]+", x)) for x in names]
+    return any(x & FURNITURE_NAMES and not x & DESCRIBING for x in parts)
 
 
 def page_blocks(page: str) -> tuple[list[str], bool]:
@@ -50,13 +72,14 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
 
     Such an element, if there is one, is all of the result. A ``header``
     counts as furniture outside of it. Elements that are never closed end
-    with the page, but furniture ends where an article begins.
+    with the page, but furniture ends where an article begins, and where HTML
+    ends an element whose end tag may be left out.
     """
     inside: list[str] = []
     outside: list[str] = []
     words: list[str] = []
     depth, at = 0, 0
-    skipping: list[str | int] = []  # name of the furniture element and how many of that name are open
+    skipping: list[str | int] = []  # name of the furniture element and how many elements around other ends are open in it
 
     def close() -> None:
         text = " ".join(html.unescape("".join(words)).split())
@@ -80,12 +103,16 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             at = end.end() if end else len(page)
             continue
         if skipping:
-            if name == skipping[0]:
+            ends, around = OPEN_ENDED.get(skipping[0], ((), (skipping[0],)))
+            if not skipping[1] and (name in ends or closing and name in around):
+                own = closing and name == skipping[0]
+                skipping.clear()
+                if own:
+                    continue
+            elif name in around:
                 skipping[1] += -1 if closing else 1
-                if not skipping[1]:
-                    skipping.clear()
                 continue
-            if closing or name not in MAIN or depth or is_furniture(name, tag[3]):
+            elif closing or name not in MAIN or depth or is_furniture(name, tag[3]):
                 continue
             skipping.clear()
         if name in BLOCKS:
@@ -94,7 +121,7 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             words.append(" ")
         if not closing and name not in EMPTY and (is_furniture(name, tag[3]) or name == "header" and not depth):
             close()
-            skipping[:] = [name, 1]
+            skipping[:] = [name, 0]
         elif name in MAIN:
             depth = max(0, depth - 1) if closing else depth + 1
 

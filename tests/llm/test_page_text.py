@@ -28,6 +28,21 @@ def test_odd_markup():
     assert text("<p class='download'>kept</p><p class='cookie-bar'>gone</p>") == "kept"
 
 
+def test_classes_that_describe_a_text_do_not_drop_it():
+    for tag in ("article class='post category-social'", "article class='tag-search'", "main class='search'",
+                "body class='no-sidebar'", "html class='has-banner'", "div class='with-sidebar'"):
+        assert text(f"<{tag}><p>kept</p></{tag.split()[0]}>") == "kept"
+    assert text("<article>post<article class='comment'>reply</article> more</article>") == "post\n\nmore"
+
+
+def test_furniture_without_end_tag_ends_where_html_ends_it():
+    assert text("<article><p class='ad'>buy <b>now<p>one</p><p>two</article><p>out") == "one\n\ntwo"
+    assert text("<div><p class='ad'>buy</div>one<p class='ad'>buy</p>two") == "one\n\ntwo"
+    assert text("<ul><li class='share'>a<ul><li>b<li>c</ul>d<li>one<li class='share'>e</ul>two") == "one\n\ntwo"
+    assert text("<table><tr><td class='ad'>a<table><tr><td>b</table>c<td>one<tr class='ad'><td>d<tr><td>two</table>") == "one\n\ntwo"
+    assert text("<div class='ad'>a<div>b</div>c</div>one") == "one"
+
+
 def test_repeated_runs_match_plain_search(spark):
     rng = random.Random(3)
     rows, expected = [], {}
