@@ -16,16 +16,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest doc_id.
+    """Of each group of near duplicates keep the document with the smallest doc_id, nulls last.
 
-    Rows that repeat that doc_id go too, but for one. A document without
-    doc_id stays if no other one of its group has a doc_id.
+    Rows that repeat its doc_id and text go too, but for one.
     """
-    named = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("own_id"))
-    first = near_duplicates.near_duplicate_groups(docs).where(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    kept = named.join(first, F.col("own_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.groupBy("own_id").agg(F.first("row").alias("row")).select("row.*")
+    first = near_duplicates.first_copies(docs).select(F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash"))
+    named = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("own_id"),
+                        F.xxhash64("text").alias("own_hash"))
+    kept = named.join(first, F.col("own_id").eqNullSafe(F.col("first_id")) & (F.col("own_hash") == F.col("first_hash")), "left_semi")
+    return kept.groupBy("own_id", "own_hash").agg(F.first("row").alias("row")).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

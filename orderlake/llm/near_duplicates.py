@@ -42,14 +42,15 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint: long holding the 64 bits) of every document."""
+    """(doc_id, text_hash, fingerprint: long holding the 64 bits) of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(x.as_py(), shingle_words) for x in batch["text"]]
-            yield pa.record_batch([batch["doc_id"], pa.array(np.array(prints, np.uint64).view(np.int64))],
-                                  names=["doc_id", "fingerprint"])
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(np.array(prints, np.uint64).view(np.int64))],
+                                  names=["doc_id", "text_hash", "fingerprint"])
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+                       F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def ring_keys(value: Column, max_distance: int) -> Column:
@@ -127,7 +128,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     form one group. A null doc_id is kept and never names a group that has
     other ids. Repeated rows return as often as they came.
     """
-    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    prints = materialize(fingerprints(docs, shingle_words).drop("text_hash"), "fingerprints")
     parts = connected_components(link_fingerprints(prints, max_distance))
     lowest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     classes = lowest.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
@@ -138,6 +139,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def first_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One document of each group of near duplicates: (doc_id, text_hash).
+
+    It is the one with the smallest doc_id, nulls last. Groups are told apart
+    by their fingerprints, so documents that share a doc_id or have none stay
+    in groups of their own. ``text_hash`` is Spark's xxhash64 of the text.
+    """
+    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    parts = connected_components(link_fingerprints(prints, max_distance))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    lowest = prints.groupBy("fingerprint").agg(first.alias("first"))
+    groups = lowest.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return groups.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select(
+        "first.doc_id", "first.text_hash")
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents of the corpus under ``root``."""
     return near_duplicate_groups(documents(spark, root))

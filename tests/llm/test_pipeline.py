@@ -28,3 +28,13 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     out = corpus_pipeline.run(spark, root).collect()
     assert {r.doc_id for r in out} <= {*range(60)} and len(out) >= 50
     assert [r.start for r in sorted(out, key=lambda r: r.start)][0] == 0
+
+
+def test_first_copies_with_missing_and_shared_ids(spark):
+    rng = random.Random(12)
+    words = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60))
+    a, b, c, d, e = (words() for _ in range(5))
+    rows = [(None, a), (None, a), (None, b), (None, c), (3, c), (9, c), (7, d), (7, e), (7, e), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text or "") for r in corpus_pipeline.keep_first_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(None, a), (None, b), (3, c), (7, d), (7, e), (None, "")], key=str)
