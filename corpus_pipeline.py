@@ -28,10 +28,12 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, read_table(spark, root, "benchmark"))
-    found = materialize(leaks.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked-documents")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    """Drop documents that contain a benchmark item, but not others with the same doc_id."""
+    leaks = decontamination.leaked_texts(docs, read_table(spark, root, "benchmark"))
+    found = materialize(leaks.select(F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash")).distinct(),
+                        "leaked-documents")
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaked_id")) & (F.xxhash64("text") == F.col("leaked_hash")),
+                     "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

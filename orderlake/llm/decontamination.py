@@ -136,16 +136,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = ED
     8 letters and digits are too short to tell a leak and are passed over, as
     are rows without item_id. Null and empty documents contain nothing.
     """
+    return leaked_texts(docs, benchmark, edit_rate).drop("text_hash")
+
+
+def leaked_texts(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
+    """``benchmark_leaks`` with ``text_hash``, Spark's xxhash64 of the text, to tell documents of one doc_id apart."""
     if not 0 <= edit_rate <= 0.08:
         raise ValueError("edit_rate must be from 0 to 0.08, so that a match keeps some grams")
     context = docs.sparkSession.sparkContext
+    schema = "doc_id long, text_hash long, item_id long, edits int, end_at long"
 
     def search(index) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, held, size = [], [], 0
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                    ids.append(doc_id)
+                for doc_id, text_hash, text in zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"]):
+                    ids.append((doc_id, text_hash))
                     held.append(plain(text.as_py()))
                     size += len(held[-1])
                     if size >= BATCH_CHARACTERS:
@@ -154,7 +160,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = ED
                 if ids:
                     yield leaks(ids, held)
 
-        def leaks(ids: list[int | None], held: list[str]) -> pa.RecordBatch:
+        def leaks(ids: list[tuple[int | None, int]], held: list[str]) -> pa.RecordBatch:
             items: ItemIndex = index.value
             text = characters(GAP.join(held))
             sizes = np.array([len(x) for x in held])
@@ -172,16 +178,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = ED
                 if edits <= k:
                     best[doc, item] = min(best.get((doc, item), (edits, end)), (edits, end))
             return pa.record_batch({
-                "doc_id": pa.array([ids[d] for d, _ in best], pa.int64()),
+                "doc_id": pa.array([ids[d][0] for d, _ in best], pa.int64()),
+                "text_hash": pa.array([ids[d][1] for d, _ in best], pa.int64()),
                 "item_id": pa.array([int(items.ids[i]) for _, i in best], pa.int64()),
                 "edits": pa.array([e for e, _ in best.values()], pa.int32()),
                 "end_at": pa.array([e for _, e in best.values()], pa.int64())})
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            run, "doc_id long, item_id long, edits int, end_at long")
+        return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
     found = [search(context.broadcast(ItemIndex(block, edit_rate))) for block in item_blocks(benchmark)]
     if not found:
-        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int, end_at long")
+        return docs.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, found)
 
 

@@ -38,3 +38,12 @@ def test_first_copies_with_missing_and_shared_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [(r.doc_id, r.text or "") for r in corpus_pipeline.keep_first_copies(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(None, a), (None, b), (3, c), (7, d), (7, e), (None, "")], key=str)
+
+
+def test_only_documents_with_the_item_are_leaks(spark, tmp_path):
+    item = "the quick answer to this question is forty two"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"see: {item}"), (None, "clean"), (None, None), (4, f"{item}!"), (4, "clean too"), (5, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([rows[i] for i in (1, 2, 4, 5)], key=str)
