@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import compress
 
@@ -25,6 +26,8 @@ SLICE_BITS = 22
 # Windows that one task holds at a time.
 SKETCH_BATCH = 6_000_000
 EXACT_BATCH = 1_500_000
+# Windows that the exact step compares at a time, on average. A corpus is dealt out over as many parts as that takes.
+PART_WINDOWS = 4_000_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -53,8 +56,8 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
 
 
-def estimate_repeats(texts: DataFrame, window: int) -> list[np.ndarray]:
-    """Merge the sketches of all partitions: per row, one bit for each counter that reached two.
+def estimate_repeats(texts: DataFrame, window: int) -> tuple[list[np.ndarray], int]:
+    """Merge the sketches of all partitions: per row, one bit for each counter that reached two. Also counts all windows.
 
     Every task counts its own windows and sends its counters slice by slice;
     equal slices meet in one task, which adds them up in place. No count is
@@ -85,13 +88,16 @@ def estimate_repeats(texts: DataFrame, window: int) -> list[np.ndarray]:
                 two[part[1:][part[1:] == part[:-1]]] = 1
                 yield pa.record_batch({
                     "slice": pa.array([row << COLUMN_BITS - SLICE_BITS | i], pa.int32()),
+                    "windows": pa.array([0 if row else b - a], pa.int64()),
                     "one": pa.array([pack(np.packbits(one))], pa.binary()),
                     "two": pa.array([pack(np.packbits(two))], pa.binary())})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        counts: Counter[int] = Counter()
         for batch in batches:
-            for name, one, two in zip(*(batch[c].to_pylist() for c in ("slice", "one", "two"))):
+            for name, windows, one, two in zip(*(batch[c].to_pylist() for c in ("slice", "windows", "one", "two"))):
+                counts[name] += windows
                 one, two = unpack(one, np.uint8), unpack(two, np.uint8)
                 if name in sums:
                     seen, again = sums[name]
@@ -100,16 +106,19 @@ def estimate_repeats(texts: DataFrame, window: int) -> list[np.ndarray]:
                 else:
                     sums[name] = one.copy(), two.copy()
         for name, (_, again) in sums.items():
-            yield pa.record_batch({"slice": pa.array([name], pa.int32()), "two": pa.array([again.tobytes()], pa.binary())})
+            yield pa.record_batch({"slice": pa.array([name], pa.int32()), "windows": pa.array([counts[name]], pa.int64()),
+                                   "two": pa.array([again.tobytes()], pa.binary())})
 
-    merged = (texts.select("text").mapInArrow(sketch, "slice int, one binary, two binary")
-              .repartition("slice").mapInArrow(merge, "slice int, two binary"))
+    merged = (texts.select("text").mapInArrow(sketch, "slice int, windows long, one binary, two binary")
+              .repartition("slice").mapInArrow(merge, "slice int, windows long, two binary"))
+    total = 0
     rows = [np.zeros(1 << COLUMN_BITS - 3, np.uint8) for _ in range(SKETCH_ROWS)]
     per_row, width = 1 << COLUMN_BITS - SLICE_BITS, 1 << SLICE_BITS - 3
     for r in merged.toLocalIterator():
+        total += r["windows"]
         row, place = divmod(r["slice"], per_row)
         rows[row][place * width:(place + 1) * width] = np.frombuffer(r["two"], np.uint8)
-    return rows
+    return rows, total
 
 
 def first_in_group(hashes: np.ndarray, tails: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -134,8 +143,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("doc_id"),
                         F.hash("text").alias("mark"), F.col("text").cast("binary").alias("text"))
     spark = docs.sparkSession
-    sketch = spark.sparkContext.broadcast(estimate_repeats(texts, window))
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bits, total = estimate_repeats(texts, window)
+    sketch = spark.sparkContext.broadcast(bits)
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_WINDOWS))
 
     def repeats(hashes: np.ndarray) -> np.ndarray:
         """Positions of windows whose counters all reached two."""
@@ -165,7 +175,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         head, tail = hashes[:, 0].copy(), hashes[:, 1].astype(np.uint32)
         later = ids[doc] > first_in_group(head, tail, ids[doc])
         if later.any():
-            yield record(int(head[0] % parts), ids, marks, doc[later], starts[later], head[:0], tail[:0])
+            # Any part will do; the sum differs between batches even if they start with the same passage.
+            yield record(int(head[later].sum() % np.uint64(parts)), ids, marks, doc[later], starts[later], head[:0], tail[:0])
         open_, place = np.flatnonzero(~later), head[~later] % np.uint64(parts)
         order = np.argsort(place, kind="stable")
         bounds = np.searchsorted(place[order], np.arange(parts + 1))
