@@ -127,17 +127,20 @@ def mixing_plan(docs: DataFrame, schedules: Sequence[Sequence[tuple[float, float
         (F.first("part") - F.sum(F.when(F.col("chosen"), F.col("words")).otherwise(0))).alias("gap"))
     placed = placed.join(gaps, "source_key")
     short = placed.where(~F.col("chosen") & (F.col("words") > 0) & (F.col("words") <= F.col("gap") / 4))
-    fill = with_offsets(short.select("source_key", "slice", "order", "doc_id", "size", "words", "gap"), "offset")
+    fill = with_offsets(short.select("source_key", "slice", "order", "doc_id", "size", "words", "part", "gap"), "offset")
     fill = fill.where(F.col("offset") + F.col("words") / 2 <= F.col("gap")).select(
         F.col("source_key").alias("fill_key"), F.col("order").alias("fill_order"),
-        F.col("doc_id").alias("fill_id"), F.col("size").alias("fill_size"))
+        F.col("doc_id").alias("fill_id"), F.col("size").alias("fill_size"),
+        # Fillers follow the chosen documents in the partial pass.
+        (F.col("part") - F.col("gap") + F.col("offset")).alias("fill_offset"))
     match = ((F.col("source_key") == F.col("fill_key")) & (F.col("order") == F.col("fill_order"))
              & F.col("doc_id").eqNullSafe(F.col("fill_id")) & (F.col("size") == F.col("fill_size")))
     placed = placed.join(fill, match, "left").withColumn("extra", F.col("chosen") | F.col("fill_key").isNotNull())
 
     copies = F.least(F.col("passes") + F.col("extra").cast("int"), F.lit(max_repeats)).cast("int")
     # Middle of each copy in the words that its source gives.
-    share = lambda i: F.least((i * F.col("source_size") + F.col("offset") + F.col("words") / 2)
+    offset = lambda i: F.when(i == F.col("passes"), F.coalesce("fill_offset", "offset")).otherwise(F.col("offset"))
+    share = lambda i: F.least((i * F.col("source_size") + offset(i) + F.col("words") / 2)
                               / F.greatest("target", F.lit(1.0)), F.lit(1.0))
     position = lambda i: F.coalesce(*(F.when(F.col("turn") == t, progress_at(share(i), s))
                                       for t, s in enumerate(schedules)))

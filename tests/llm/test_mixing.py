@@ -74,3 +74,13 @@ def test_mixed_documents_are_in_training_order(spark):
     assert order[:half].count("s0") > order[half:].count("s0")  # its weight falls
     assert order[:half].count("s2") < order[half:].count("s2")  # its weight rises
     assert mixing.mix_documents(docs.where("false")).count() == 0
+
+
+def test_documents_after_an_overlong_one_follow_the_schedule(spark):
+    rows = [(i, "w " * 10, "a") for i in range(200)] + [(1000 + i, "w " * 10, "b") for i in range(300)]
+    for long_id in range(2000, 2005):  # wherever the long document falls in the source's order
+        docs = spark.createDataFrame([*rows, (long_id, "w " * 5000, "b")], "doc_id long, text string, source string")
+        plan = mixing.mixing_plan(docs).where("source = 'b' and copies > 0").collect()
+        ends = sorted(r.positions[-1] for r in plan)
+        assert len(ends) == 300 and len(set(ends)) == 300 and ends[-1] < 0.8
+        assert max(b - a for a, b in zip(ends, ends[1:])) < 0.01
