@@ -46,8 +46,8 @@ def slot(values: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """The grams of a block of benchmark items, with their places."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_rate: float) -> None:
-        self.ids = np.array([i for i, _ in items], np.int64)
+    def __init__(self, items: list[tuple[int | None, str]], edit_rate: float) -> None:
+        self.ids = [i for i, _ in items]
         self.texts = [characters(t) for _, t in items]
         sizes = np.array([len(t) for t in self.texts])
         self.budget = np.floor(sizes * edit_rate).astype(np.int64)
@@ -110,12 +110,12 @@ def banded_distance(item: np.ndarray, text: np.ndarray, low: int, width: int) ->
     return int(row[best]), len(item) + low + best
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """Benchmark items as plain text, in blocks of bounded size."""
     block, size = [], 0
     for r in benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").toLocalIterator():
         text = plain(r.text)
-        if r.item_id is not None and len(text) >= GRAM:
+        if len(text) >= GRAM:
             block.append((r.item_id, text))
             size += len(text)
         if size >= BLOCK_CHARACTERS:
@@ -133,8 +133,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = ED
     length in edits (inserted, deleted or changed characters); ``end_at`` is
     where that part ends, in characters of the document's plain text. Each
     document and item appears once, with the fewest edits. Items of fewer than
-    8 letters and digits are too short to tell a leak and are passed over, as
-    are rows without item_id. Null and empty documents contain nothing.
+    8 letters and digits are too short to tell a leak and are passed over. Items
+    without item_id are found like others. Null and empty documents contain
+    nothing.
     """
     return leaked_texts(docs, benchmark, edit_rate).drop("text_hash")
 
@@ -180,7 +181,7 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_
             return pa.record_batch({
                 "doc_id": pa.array([ids[d][0] for d, _ in best], pa.int64()),
                 "text_hash": pa.array([ids[d][1] for d, _ in best], pa.int64()),
-                "item_id": pa.array([int(items.ids[i]) for _, i in best], pa.int64()),
+                "item_id": pa.array([items.ids[i] for _, i in best], pa.int64()),
                 "edits": pa.array([e for e, _ in best.values()], pa.int32()),
                 "end_at": pa.array([e for _, e in best.values()], pa.int64())})
         return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)

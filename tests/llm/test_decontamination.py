@@ -42,7 +42,7 @@ def test_matches_full_search(spark):
     for d, t in rows:
         for i, item in items:
             item = plain(item)
-            if i is not None and len(item) >= 8:
+            if len(item) >= 8:
                 edits = fewest_edits(item, plain(t))
                 if edits <= int(len(item) * 0.05):
                     expected[d, i] = edits
