@@ -33,10 +33,11 @@ def characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
-def grams(text: np.ndarray) -> np.ndarray:
-    """All runs of GRAM characters. Each is folded into a byte, which can add matches but loses none."""
-    data = (text ^ (text >> 8)).astype(np.uint8).tobytes()
-    return np.ndarray((max(0, len(data) - GRAM + 1),), "<u8", data, 0, (1,))
+def grams(text: np.ndarray, gram: int = GRAM) -> np.ndarray:
+    """All runs of ``gram`` characters. Each is folded into a byte, which can add matches but loses none."""
+    data = (text ^ (text >> 8)).astype(np.uint8).tobytes() + bytes(GRAM - gram)
+    runs = np.ndarray((max(0, len(data) - GRAM + 1),), "<u8", data, 0, (1,))
+    return runs if gram == GRAM else runs & np.uint64((1 << 8 * gram) - 1)
 
 
 def slot(values: np.ndarray) -> np.ndarray:
@@ -46,14 +47,15 @@ def slot(values: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """The grams of a block of benchmark items, with their places."""
 
-    def __init__(self, items: list[tuple[int | None, str]], edit_rate: float) -> None:
+    def __init__(self, items: list[tuple[int | None, str]], edit_rate: float, gram: int = GRAM) -> None:
+        self.gram = gram
         self.ids = [i for i, _ in items]
         self.texts = [characters(t) for _, t in items]
         sizes = np.array([len(t) for t in self.texts])
         self.budget = np.floor(sizes * edit_rate).astype(np.int64)
-        # An edit destroys at most GRAM grams, so a text within the budget keeps at least this many.
-        self.needed = sizes - GRAM + 1 - GRAM * self.budget
-        found = [grams(t) for t in self.texts]
+        # An edit destroys at most ``gram`` grams, so a text within the budget keeps at least this many.
+        self.needed = sizes - gram + 1 - gram * self.budget
+        found = [grams(t, gram) for t in self.texts]
         values = np.concatenate(found)
         item = np.repeat(np.arange(len(items)), [len(x) for x in found])
         place = np.concatenate([np.arange(len(x)) for x in found])
@@ -70,7 +72,7 @@ class ItemIndex:
         minus item place). Bands are 2(k + 1) wide and start every k + 1, so
         one of them holds the whole match.
         """
-        all_grams = grams(text)
+        all_grams = grams(text, self.gram)
         at = np.flatnonzero(self.filter[slot(all_grams)])
         found = np.searchsorted(self.values, all_grams[at])
         found[found == len(self.values)] = 0
@@ -93,6 +95,15 @@ class ItemIndex:
         return item, ((keys[good] & ((1 << 40) - 1)) - (1 << 30) - 1) * (self.budget[item] + 1)
 
 
+def item_indexes(items: list[tuple[int | None, str]], edit_rate: float) -> list[ItemIndex]:
+    """Indexes of the items by gram length: GRAM, or less for short items of which the allowed edits could leave no such gram."""
+    by_gram: dict[int, list[tuple[int | None, str]]] = {}
+    for item in items:
+        size = len(item[1])
+        by_gram.setdefault(min(GRAM, size // (int(size * edit_rate) + 1)), []).append(item)
+    return [ItemIndex(group, edit_rate, gram) for gram, group in by_gram.items()]
+
+
 def banded_distance(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
     """Fewest edits between ``item`` and any part of ``text`` on diagonals low to low + width, and where that part ends."""
     far = len(item) + 1
@@ -147,7 +158,7 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_
     context = docs.sparkSession.sparkContext
     schema = "doc_id long, text_hash long, item_id long, edits int, end_at long"
 
-    def search(index) -> DataFrame:
+    def search(indexes) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, held, size = [], [], 0
@@ -156,13 +167,12 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_
                     held.append(plain(text.as_py()))
                     size += len(held[-1])
                     if size >= BATCH_CHARACTERS:
-                        yield leaks(ids, held)
+                        yield from (leaks(items, ids, held) for items in indexes.value)
                         ids, held, size = [], [], 0
                 if ids:
-                    yield leaks(ids, held)
+                    yield from (leaks(items, ids, held) for items in indexes.value)
 
-        def leaks(ids: list[tuple[int | None, int]], held: list[str]) -> pa.RecordBatch:
-            items: ItemIndex = index.value
+        def leaks(items: ItemIndex, ids: list[tuple[int | None, int]], held: list[str]) -> pa.RecordBatch:
             text = characters(GAP.join(held))
             sizes = np.array([len(x) for x in held])
             starts = np.cumsum(sizes + GRAM) - sizes - GRAM
@@ -186,7 +196,7 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_
                 "end_at": pa.array([e for _, e in best.values()], pa.int64())})
         return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
-    found = [search(context.broadcast(ItemIndex(block, edit_rate))) for block in item_blocks(benchmark)]
+    found = [search(context.broadcast(item_indexes(block, edit_rate))) for block in item_blocks(benchmark)]
     if not found:
         return docs.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, found)

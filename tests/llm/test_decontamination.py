@@ -57,3 +57,13 @@ def test_blocks_and_empty_tables(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in dc.benchmark_leaks(docs, benchmark).collect()) == [(1, 1), (2, 2)]
     assert dc.benchmark_leaks(docs, benchmark.where("false")).count() == 0
     assert dc.benchmark_leaks(docs.where("false"), benchmark).count() == 0
+
+
+def test_short_items_with_an_edit_in_the_middle(spark):
+    items = ["abcdefghijklm", "nopqrstuvwxyza", "bdfhjlnprtvxzac", "cfilorux0369behk"]
+    texts = [t[:i] + change + t[i + 1:] for t in items for i in range(len(t)) for change in ("y", "", t[i] + "y")]
+    docs = spark.createDataFrame([(i, f"so {t} on") for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = dc.benchmark_leaks(docs, benchmark, 0.08).collect()
+    owner = [i for i, t in enumerate(items) for _ in range(3 * len(t))]
+    assert sorted((r.doc_id, r.item_id) for r in found) == list(enumerate(owner))
