@@ -154,3 +154,18 @@ SELECT CAST(total_orders AS VARCHAR) AS orders_text,
        COALESCE(format('{{:.1f}}', on_time_pct), 'None') || '%' AS on_time_text,
        COALESCE(format('{{:.1f}}', avg_days_to_ship), 'None') || ' days' AS days_text
 FROM k"""
+
+DASHBOARD_PAGE_SQL = f"""WITH k AS ({KPI_SUMMARY_SQL}), s AS ({SHIPPING_DISTRIBUTION_SQL}), m AS ({MONTHLY_TIMELINE_SQL}),
+c AS ({TOP_COUNTRIES_SQL}), p AS ({TOP_PRODUCTS_SHARE_SQL}), g AS ({TOP_PRODUCTS_PIVOT_SQL}), figures AS (
+  SELECT 'kpi_summary' AS report, '' AS item,
+         UNNEST([{{'m': 'total_orders', 'v': CAST(total_orders AS DOUBLE)}}, {{'m': 'total_revenue', 'v': total_revenue}},
+                 {{'m': 'on_time_pct', 'v': on_time_pct}}, {{'m': 'avg_days_to_ship', 'v': avg_days_to_ship}}]) AS f FROM k
+  UNION ALL SELECT 'shipping_distribution', shipping_performance, {{'m': 'order_count', 'v': order_count}} FROM s
+  UNION ALL SELECT 'monthly_timeline', CAST(order_month AS VARCHAR),
+                   UNNEST([{{'m': 'order_count', 'v': CAST(order_count AS DOUBLE)}}, {{'m': 'revenue', 'v': revenue}}]) FROM m
+  UNION ALL SELECT 'top_countries', ship_country,
+                   UNNEST([{{'m': 'order_count', 'v': CAST(order_count AS DOUBLE)}}, {{'m': 'revenue', 'v': revenue}}]) FROM c
+  UNION ALL SELECT 'top_products_share', CAST(product_id AS VARCHAR),
+                   UNNEST([{{'m': 'net_revenue', 'v': net_revenue}}, {{'m': 'share_pct', 'v': share_pct}}]) FROM p
+  UNION ALL SELECT 'top_products_pivot', order_month, {{'m': CAST(product_id AS VARCHAR), 'v': net_revenue}} FROM g)
+SELECT report, item, f.m AS measure, f.v AS value FROM figures"""

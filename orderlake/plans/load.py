@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,32 +24,24 @@ REPORT_COLUMNS = ["file_key", "target_table", "status", "rows_loaded"]
 
 
 def stage_files(spark: SparkSession, files: DataFrame, stage_dir: str) -> dict[str, DataFrame]:
-    """Split and type every routed file once; returns the staged records per raw table.
+    """Split every routed file once; returns the typed records per raw table.
 
-    The staged table is written to ``stage_dir`` so the Python splitting runs
-    once and later steps re-read typed columns instead of re-parsing text.
+    The split records are written to ``stage_dir``, so file contents are read
+    and split once and later steps type the stored fields.
     """
     routed = landing.route_files(files).where(F.col("target_table").isNotNull())
-    staged = {}
-    for table, schema in FEEDS.items():
-        mine = routed.where(F.col("target_table") == table)
-        bound = landing.bind_fields(landing.records(mine), schema)
-        path = f"{stage_dir}/{table}"
-        bound.drop("fields").write.mode("error").parquet(path)
-        staged[table] = spark.read.parquet(path)
-    return staged
+    recs = landing.records(routed).drop("raw_line")
+    recs.write.mode("error").partitionBy("target_table").parquet(f"{stage_dir}/records")
+    stored = spark.read.schema(recs.schema).parquet(f"{stage_dir}/records")
+    return {table: landing.bind_fields(stored.where(F.col("target_table") == table), schema).drop("fields")
+            for table, schema in FEEDS.items()}
 
 
 def outcomes_of(files: DataFrame, staged: dict[str, DataFrame]) -> DataFrame:
     """Per landing file: target table, whether it parsed and its data rows."""
     routed = landing.routed_files(files.select("file_key"))
-    parts = []
-    for table, bound in staged.items():
-        parts.append(landing.file_outcomes(routed.where(F.col("target_table") == table), bound))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, (
+        landing.file_outcomes(routed.where(F.col("target_table") == table), bound) for table, bound in staged.items()))
 
 
 def load_report(files: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -65,26 +58,22 @@ def load_landing(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
     """Load every routable landing file into the raw tables and return the per-file report.
 
     Creates the raw tables if absent. A file replaces its earlier rows only if
-    all its data rows parse; a failed file keeps its earlier rows. Header-only
-    and empty files leave their file with no rows. Running it again with the
-    same files gives the same tables.
+    all its data rows parse; a failed file, or one whose text cannot be read
+    (null), keeps its earlier rows. Header-only and empty files leave their
+    file with no rows. Running it again with the same files gives the same
+    tables.
     """
     warehouse.create_raw_tables()
     stage_dir = f"{warehouse.root}/staging/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     staged = stage_files(spark, files, stage_dir)
-    report = load_report(files, outcomes_of(files, staged))
-    # One row per parsed file (file keys only), so the driver sees file metadata, never rows.
-    parsed = report.where(F.col("status") == "loaded").select("file_key", "target_table", "rows_loaded").collect()
+    load_report(files, outcomes_of(files, staged)).write.parquet(f"{stage_dir}/report")
+    report = spark.read.parquet(f"{stage_dir}/report")
     for table, bound in staged.items():
-        schema = FEEDS[table]
-        mine = [r for r in parsed if r.target_table == table]
-        with_rows = [r.file_key for r in mine if r.rows_loaded]
-        empty = [r.file_key for r in mine if not r.rows_loaded]
-        keys = spark.createDataFrame([(k,) for k in with_rows], "file_key string")
-        rows = bound.join(keys, "file_key", "left_semi").select(
-            *[f.name for f in schema.fields], run_time(at).alias("ingested_at"),
-            F.col("file_key").alias("source_file"))
-        warehouse.replace_files(table, rows, empty, n_files=len(with_rows))
+        loaded = report.where((F.col("status") == "loaded") & (F.col("target_table") == table))
+        rows = bound.join(loaded, "file_key", "left_semi").select(
+            *[f.name for f in FEEDS[table].fields], run_time(at).alias("ingested_at"), F.col("file_key").alias("source_file"))
+        emptied = loaded.where(F.col("rows_loaded") == 0).select(F.col("file_key").alias("source_file"))
+        warehouse.replace_files(table, rows, emptied)
     # The report is published last, so it never claims a load that did not complete.
     return warehouse.publish("load_report", report)
 
@@ -104,8 +93,33 @@ def loaded_warehouse(spark: SparkSession, root: str, at: dt.datetime | None = DE
     return wh, report
 
 
+def restore_raw_orders(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,
+                       at: dt.datetime | None = DEFAULT_RUN_AT) -> DataFrame:
+    """Rebuild the raw orders from archived feed text ``(file_key, body)`` alone; returns the rebuilt rows.
+
+    ``warehouse`` must not hold raw orders yet. The archive is only read. The
+    load report names files that cannot be restored; the others are complete.
+    """
+    load_landing(spark, archive.select("file_key", "body"), warehouse, at)
+    return warehouse.raw("raw_orders").select(*ORDER_COLUMNS, "source_file")
+
+
 # ---- jobs over a data root --------------------------------------------------------------------
 
+def sync_storage_folder(spark: SparkSession, folder: str, warehouse: Warehouse, prefix: str = "",
+                        at: dt.datetime | None = None) -> DataFrame:
+    """Load every file under ``folder`` whose path starts with ``prefix``; returns one row per file found.
+
+    Files are stored objects at any depth, empty ones included; ``file_key``
+    is the path inside the folder. A file that cannot be loaded is reported
+    and stops no other. Syncing an unchanged folder again changes no table.
+    """
+    files = landing.read_landing_folder(spark, folder, prefix)
+    report = load_landing(spark, files, warehouse, at)
+    return report.join(files.select("file_key", "size_bytes"), "file_key").select(
+        "file_key", "size_bytes", "target_table", "status", "rows_loaded")
+
+
 def route_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Routable CSV keys of the landing area with their raw table."""
     return landing.routed_files(tables.landing_files(spark, root).select("file_key"), ROUTES)

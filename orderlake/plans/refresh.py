@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ def _publish_mart(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
 
 def publish_marts(spark: SparkSession, warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFrame,
                   at: dt.datetime | None) -> dict[str, DataFrame]:
-    """Publish the staging views and write new versions of the three marts."""
+    """Publish the staging views, write new versions of the three marts and turn readers to them together."""
     stg = staging.stg_orders(raw_orders)
     stg.createOrReplaceTempView("stg_orders")
     staging.stg_order_lines(raw_lines).createOrReplaceTempView("stg_order_details")
@@ -48,7 +49,9 @@ def publish_marts(spark: SparkSession, warehouse: Warehouse, raw_orders: DataFra
         "fact_order_status": marts.fact_order_status(stg),
         "fact_product_revenue": marts.fact_product_revenue(stg, raw_lines),
     }
-    return {name: _publish_mart(warehouse, name, df) for name, df in built.items()}
+    published = {name: _publish_mart(warehouse, name, df) for name, df in built.items()}
+    warehouse.release("marts", MARTS)
+    return published
 
 
 def mart_counts(published: dict[str, DataFrame]) -> DataFrame:
@@ -62,13 +65,18 @@ def mart_counts(published: dict[str, DataFrame]) -> DataFrame:
 
 
 def published_lines(warehouse: Warehouse, start: dt.date | None = None, end: dt.date | None = None,
-                    product_ids: list[int] | tuple = ()) -> DataFrame:
-    """Report base read from the published product mart, pruned to the months of the period.
+                    product_ids: Sequence[int] = ()) -> DataFrame:
+    """Report base read from the published product mart, pruned to the months of the period (see ``lines_of_months``)."""
+    return lines_of_months(warehouse.current("fact_product_revenue", storage_columns=True), start, end, product_ids)
+
+
+def lines_of_months(fact: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
+                    product_ids: Sequence[int] = ()) -> DataFrame:
+    """Report base over a stored product mart with its month partitions.
 
     The period bounds become a predicate on the month partitions as well as on
     ``order_date``, so a bounded report reads only the partitions it needs.
     """
-    fact = warehouse.current("fact_product_revenue", storage_columns=True)
     if start is not None:
         fact = fact.where(F.col(MART_PART) >= F.lit(start.strftime("%Y-%m")))
     if end is not None:
@@ -98,16 +106,50 @@ def nightly_refresh(spark: SparkSession, root: str, at: dt.datetime | None = DEF
     if warehouse is None:
         seed_warehouse(spark, root, wh)
     load_landing(spark, tables.landing_files(spark, root), wh, at)
-    raw_orders = wh.raw("raw_orders").withColumnRenamed("ingested_at", "landed_at")
-    raw_lines = wh.raw("raw_order_details").withColumnRenamed("ingested_at", "landed_at")
+    raw_orders, raw_lines = current_raw(wh)
     written = publish_marts(spark, wh, raw_orders, raw_lines, at)
     report = quality.quality_report(raw_orders, raw_lines, staging.stg_orders(raw_orders), staging.stg_order_lines(raw_lines),
                                     *(written[name] for name in MARTS))
     return wh.publish("quality_report", report)
 
 
-def _ids_of_files(raw: DataFrame, keys: DataFrame) -> DataFrame:
-    return raw.join(keys, raw["source_file"] == keys["file_key"], "left_semi").select("order_id")
+def current_raw(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The raw orders and raw lines as they stand, with their load time as ``landed_at``."""
+    return tuple(warehouse.raw(t).withColumnRenamed("ingested_at", "landed_at") for t in ("raw_orders", "raw_order_details"))
+
+
+def orders_in_files(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+    """Ids of the orders that have a raw row from one of the files in ``keys`` (``file_key``)."""
+    return reduce(DataFrame.unionByName, (
+        raw.join(keys, raw["source_file"] == keys["file_key"], "left_semi").select("order_id")
+        for raw in current_raw(warehouse))).distinct()
+
+
+def refresh_orders(warehouse: Warehouse, touched: DataFrame, at: dt.datetime | None) -> dict[str, DataFrame]:
+    """Recompute the mart rows of the ``touched`` orders from the raw tables and keep all others.
+
+    Only the months that hold such an order before or after are written
+    again. Readers turn to the three refreshed marts together.
+    """
+    raw_orders, raw_lines = current_raw(warehouse)
+    stg = staging.stg_orders(changes.match_keys(raw_orders, touched))
+    lines = changes.match_keys(raw_lines, touched)
+    fresh = {
+        "dim_orders": marts.dim_orders(stg, lines, at),
+        "fact_order_status": marts.fact_order_status(stg),
+        "fact_product_revenue": marts.fact_product_revenue(stg, lines),
+    }
+    stored = {name: warehouse.current(name, storage_columns=True) for name in MARTS}
+    # Months holding a touched order before or after the load; every mart row has its order's date.
+    months = [r[0] for r in changes.match_keys(stored["dim_orders"], touched).select(MART_PART)
+              .unionByName(stg.select(mart_partition().alias(MART_PART))).distinct().collect()]
+    refreshed = {}
+    for name, rows in fresh.items():
+        in_months = stored[name].where(F.col(MART_PART).isin(months))
+        content = changes.reprocess_keys(in_months, rows.withColumn(MART_PART, mart_partition()), touched)
+        refreshed[name] = warehouse.publish_parts(name, content.hint("rebalance", MART_PART), MART_PART, months, list(rows.columns))
+    warehouse.release("marts", MARTS)
+    return refreshed
 
 
 def incremental_marts(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT,
@@ -122,40 +164,13 @@ def incremental_marts(spark: SparkSession, root: str, at: dt.datetime | None = D
     refresh_at = refresh_at or at
     wh = Warehouse(spark, work_dir(spark, "incremental"))
     seed_warehouse(spark, root, wh)
-    raw0 = wh.raw("raw_orders").withColumnRenamed("ingested_at", "landed_at")
-    lines0 = wh.raw("raw_order_details").withColumnRenamed("ingested_at", "landed_at")
-    old = publish_marts(spark, wh, raw0, lines0, at)
-
+    publish_marts(spark, wh, *current_raw(wh), at)
     files = tables.landing_files(spark, root)
     keys = landing.routed_files(files.select("file_key")).select("file_key")
-    before = _ids_of_files(raw0, keys).unionByName(_ids_of_files(lines0, keys))
-    wh.publish("touched_before", before.distinct())
+    before = wh.publish("touched_before", orders_in_files(wh, keys))
     load_landing(spark, files, wh, refresh_at)
-
-    raw1 = wh.raw("raw_orders").withColumnRenamed("ingested_at", "landed_at")
-    lines1 = wh.raw("raw_order_details").withColumnRenamed("ingested_at", "landed_at")
-    after = _ids_of_files(raw1, keys).unionByName(_ids_of_files(lines1, keys))
-    touched = wh.current("touched_before").unionByName(after).distinct()
-
-    stg_t = staging.stg_orders(changes.match_keys(raw1, touched))
-    lines_t = changes.match_keys(lines1, touched)
-    fresh = {
-        "dim_orders": marts.dim_orders(stg_t, lines_t, refresh_at),
-        "fact_order_status": marts.fact_order_status(stg_t),
-        "fact_product_revenue": marts.fact_product_revenue(stg_t, lines_t),
-    }
-    refreshed = {}
-    for name in MARTS:
-        stored = wh.current(name, storage_columns=True)
-        new = fresh[name].withColumn(MART_PART, mart_partition())
-        # Months holding a touched order before or after the load; only these are rewritten.
-        months = [r[0] for r in changes.match_keys(stored, touched).select(MART_PART)
-                  .unionByName(new.select(MART_PART)).distinct().collect()]
-        in_months = stored.where(F.col(MART_PART).isin(months))
-        content = changes.reprocess_keys(in_months, new, touched)
-        content = content.hint("rebalance", MART_PART)
-        refreshed[name] = wh.publish_parts(name, content, MART_PART, months, list(old[name].columns))
-    return refreshed["dim_orders"]
+    touched = wh.publish("touched", before.unionByName(orders_in_files(wh, keys)))
+    return refresh_orders(wh, touched, refresh_at)["dim_orders"]
 
 
 def dashboard_refresh(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT,

@@ -18,7 +18,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 
 from orderlake.functions import file_stem
 from orderlake.operators.prepare import order_rule_checks
+from orderlake.plans.context import work_dir
 from orderlake.schemas import FEEDS, ROUTES
 
 RECORD = StructType([
@@ -40,6 +41,9 @@ RECORD = StructType([
 ])
 RECORDS = ArrayType(RECORD)
 
+# Names of stored files that the driver holds at a time while it lists a folder.
+LISTING_BLOCK = 50_000
+
 # Ship the record splitter to Python workers by value, so executors need no
 # installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -137,8 +141,15 @@ def routed_files(files: DataFrame, routes: dict[str, str] = ROUTES) -> DataFrame
 # ---- records and typing --------------------------------------------------------------------
 
 def records(files: DataFrame) -> DataFrame:
-    """One row per data record: file_key, target_table, line_number, raw_line, fields."""
-    return (files.select("file_key", "target_table", F.explode(csv_records("body")).alias("r"))
+    """One row per data record: file_key, target_table, line_number, raw_line, fields.
+
+    A file without readable text (a null body) gives one record without text
+    and fields, so that it counts as malformed and not as empty.
+    """
+    unreadable = F.array(F.struct(F.lit(1).cast("long").alias("line_number"), F.lit(None).cast("string").alias("raw_line"),
+                                  F.array().cast("array<string>").alias("fields")))
+    split = F.when(F.col("body").isNull(), unreadable).otherwise(csv_records("body"))
+    return (files.select("file_key", "target_table", F.explode(split).alias("r"))
             .select("file_key", "target_table", "r.line_number", "r.raw_line", "r.fields"))
 
 
@@ -211,7 +222,7 @@ def parse_routed(files: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 def archive_records(files: DataFrame, load_date) -> DataFrame:
     """Every data line of each routed file as unmodified text with its load date."""
     mine = files.join(routed_files(files.select("file_key")).select("file_key", "target_table"), "file_key")
-    return records(mine).select("file_key", "line_number", "raw_line",
+    return records(mine).where(F.col("raw_line").isNotNull()).select("file_key", "line_number", "raw_line",
                                 F.lit(load_date).cast("date").alias("load_date"))
 
 
@@ -256,44 +267,75 @@ def dead_letter_split(files: DataFrame) -> DataFrame:
         *[f.name for f in schema.fields if f.name != "order_id"])
 
 
-def read_landing_folder(spark, root: str) -> DataFrame:
-    """Landing files found at any depth under ``root``, as ``(file_key, modified_at, size_bytes, body)``.
+def list_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Every file under ``folder`` whose path inside it starts with ``prefix``: path, file_key, size_bytes, modified_at.
 
-    ``file_key`` is the path relative to ``root``, the way object keys are
-    written. Every file becomes one row, so the rest of the load runs exactly
-    as for the landing table; zero-byte files are kept with an empty body.
+    Zero-byte files and names that Spark's readers pass over (those starting
+    with ``_`` or a dot) are listed too. Only names, sizes and times are
+    read, in one walk, and written to a table block by block. A folder that
+    does not exist has no files.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    top = hadoop.Path(folder)
+    fs = top.getFileSystem(spark._jsc.hadoopConfiguration())
+    top = fs.makeQualified(top)
+    start = hadoop.Path(top, prefix.rpartition("/")[0]) if "/" in prefix.strip("/") else top
+    listing = f"{work_dir(spark, 'listing')}/files"
+    schema = "path string, file_key string, size_bytes long, modified_ms long"
+    spark.createDataFrame([], schema).write.parquet(listing)
+    skip = len(top.toString().rstrip("/")) + 1
+    found = fs.listFiles(start, True) if fs.exists(start) else None
+    while found is not None and found.hasNext():
+        block = []
+        while len(block) < LISTING_BLOCK and found.hasNext():
+            file = found.next()
+            path = file.getPath().toString()
+            block.append((path, path[skip:], file.getLen(), file.getModificationTime()))
+        spark.createDataFrame(block, schema).write.mode("append").parquet(listing)
+    return spark.read.schema(schema).parquet(listing).where(F.startswith("file_key", F.lit(prefix))).select(
+        "path", "file_key", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"))
+
+
+def read_landing_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Landing files found at any depth under ``folder``, as ``(file_key, modified_at, size_bytes, body)``.
+
+    ``file_key`` is the path relative to ``folder``, exactly as the file is
+    named, so the rest of the load runs as for the landing table. Zero-byte
+    files have an empty body. The body is null where the content is not UTF-8
+    or was not found when read; a load reports such a file as failed.
     """
-    base = root.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-    # The binary source yields no row for a zero-byte file, but its listing names it:
-    # join the listing back so an emptied file is still seen (its time is then unknown).
-    def norm(c):
-        # The listing and the rows may spell the scheme differently (file:/ vs file:///).
-        return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
-
-    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "listed string")
-    files = listed.join(files, norm(F.col("listed")) == norm(F.col("path")), "left").withColumn(
-        "path", F.col("listed"))
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(base.split("://")[-1]) + "/", "")
-    return files.select(
-        rel.alias("file_key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.coalesce(F.col("length"), F.lit(0).cast("long")).alias("size_bytes"),
-        F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("body"),
-    )
-
-
-def scan_csv(spark, paths: list[str], schema: StructType) -> DataFrame:
+    listed = list_folder(spark, folder, prefix)
+    # Readers only enter a folder named _x or .x that is given by name: each file is read from its innermost
+    # such folder, or else from the prefix's folder. Few folder names reach the driver.
+    inner = F.regexp_extract(F.concat(F.lit("/"), "file_key"), r"^(.*/[_.][^/]*)/", 1)
+    above = F.expr("left(path, length(path) - length(file_key))")
+    source = F.concat(above, F.when(inner != "", F.substring(inner, 2, 1 << 30)).otherwise(prefix.rpartition("/")[0]))
+    folders = listed.where("size_bytes > 0").select(source.alias("folder"), above.alias("above")).distinct().collect()
+    columns = ["file_key", "modified_at", "size_bytes"]
+    if not folders:
+        return listed.select(*columns, F.when(F.col("size_bytes") == 0, "").alias("body"))
+    stored = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+              .load([re.sub(r"([{}\[\]*?\\])", r"\\\1", r.folder) for r in folders])
+              .withColumn("file_key", F.substring("path", len(folders[0].above) + 1, 1 << 30))
+              .where(F.startswith("file_key", F.lit(prefix))))
+    read = stored.select("file_key", F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"),
+                         F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
+    rest = listed.join(stored.select("file_key"), "file_key", "left_anti")
+    return read.unionByName(rest.select(*columns, F.when(F.col("size_bytes") == 0, "").alias("body")))
+
+
+def scan_csv(spark: SparkSession, paths: list[str], schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read CSV feed files in place with Spark's CSV reader, columns bound by position.
 
-    For large files this splits the read across tasks instead of holding a
-    file's text in one row. Malformed rows keep their text in ``_corrupt_record``;
+    Nothing holds a file's whole text. Quoted fields may span lines; where the
+    feed has none, ``multi_line=False`` also splits a large file between
+    tasks. Malformed rows keep their text in ``_corrupt_record``;
     ``NULL`` and empty fields are null; ``source_file`` is the file path.
     """
     with_corrupt = StructType(schema.fields + [StructField("_corrupt_record", StringType())])
     df = (spark.read.schema(with_corrupt)
           .option("header", True).option("escape", '"').option("nullValue", "NULL")
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-          .option("dateFormat", "yyyy-MM-dd").option("multiLine", False)
+          .option("dateFormat", "yyyy-MM-dd").option("multiLine", multi_line)
           .csv(paths))
     return df.withColumn("source_file", F.col("_metadata.file_path"))

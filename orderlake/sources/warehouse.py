@@ -9,28 +9,25 @@ are adopted in place as the table's base instead of being copied.
 
 Marts and reports are published as immutable versions: each build writes a
 new folder, then appends one pointer row naming it. Readers follow the
-newest pointer, so they never see a half-written version.
+newest pointer, so they never see a half-written version. Tables that belong
+together are released together: one more pointer names the version of each.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from orderlake.schemas import CLUSTER_KEYS, FEEDS
 
 PART = "file_part"
-
-
-def file_part(source_file: str) -> str:
-    """Partition value of a file key (matches the ``file_part`` column written by Spark)."""
-    return hashlib.sha256(source_file.encode("utf-8")).hexdigest()
+EMPTIED = "emptied"
 
 
 def raw_schema(table: str) -> StructType:
@@ -44,9 +41,8 @@ class Warehouse:
 
     A raw table is an adopted base dataset (existing raw rows, left where they
     are) plus an overlay written by loads and partitioned by source file. A
-    file present in the overlay, or recorded as emptied, hides all of its base
-    rows, so reloading a file replaces exactly that file's rows without
-    rewriting anything else.
+    file present in the overlay hides all of its base rows, so reloading a
+    file replaces exactly that file's rows without rewriting anything else.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -64,7 +60,8 @@ class Warehouse:
         if self._created:
             return
         for table in FEEDS:
-            empty = self.spark.createDataFrame([], raw_schema(table)).withColumn(PART, F.lit("none"))
+            empty = self.spark.createDataFrame([], raw_schema(table)).withColumns(
+                {EMPTIED: F.lit(False), PART: F.lit("none")})
             empty.write.mode("ignore").partitionBy(PART).parquet(f"{self.raw_path(table)}/files")
         self._created = True
 
@@ -87,65 +84,47 @@ class Warehouse:
         return [(r.path, r.time_column) for r in rows]
 
     def _overlay(self, table: str) -> DataFrame:
-        schema = StructType(raw_schema(table).fields + [StructField(PART, StringType())])
+        schema = StructType(raw_schema(table).fields + [
+            StructField(EMPTIED, BooleanType()), StructField(PART, StringType())])
         return self.spark.read.schema(schema).parquet(f"{self.raw_path(table)}/files").drop(PART)
 
-    def _emptied(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.raw_path(table)}/_emptied").select("source_file")
-        except AnalysisException:
-            return None
-
     def raw(self, table: str) -> DataFrame:
         """Current rows of a raw table: base rows of files never reloaded, plus the overlay."""
         cols = [f.name for f in raw_schema(table).fields]
-        overlay = self._overlay(table).select(*cols)
-        bases = self._bases(table)
-        if not bases:
-            return overlay
+        overlay = self._overlay(table)
+        out = overlay.where(~F.col(EMPTIED)).select(*cols)
         hidden = overlay.select("source_file").distinct()
-        emptied = self._emptied(table)
-        if emptied is not None:
-            hidden = hidden.unionByName(emptied).distinct()
-        out = overlay
-        for path, time_column in bases:
+        for path, time_column in self._bases(table):
             base = self.spark.read.parquet(path).select(
                 *[F.col(time_column).alias(c) if c == "ingested_at" else F.col(c) for c in cols])
             out = base.join(hidden, "source_file", "left_anti").select(*cols).unionByName(out)
         return out
 
-    def replace_files(self, table: str, rows: DataFrame, empty_files: list[str] = (),
-                      n_files: int | None = None) -> None:
-        """Replace the rows of every file present in ``rows``; files in ``empty_files`` become empty.
+    def replace_files(self, table: str, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Replace the rows of every file present in ``rows``; files listed in ``emptied`` lose all theirs.
 
+        One write covers all files, whose names never pass through the driver.
         Rows are clustered by file and sorted by the table's keys, so each
-        file's partition holds sorted Parquet. The overlay write is the commit
-        for a file; emptied files are recorded after their partition is
-        cleared. Every step can be run again.
+        file's partition holds sorted Parquet; an emptied file's partition
+        holds one marker row, which hides its earlier rows and is never read
+        as data. The write can be run again.
         """
         self.create_raw_tables()
-        cols = [f.name for f in raw_schema(table).fields]
-        keyed = rows.select(*cols).withColumn(PART, F.sha2(F.col("source_file"), 256))
-        if n_files is None or n_files > 0:
-            # Rebalancing by file lets adaptive execution size the write tasks by bytes:
-            # many small files share a task, one large file is split across several.
-            keyed = keyed.hint("rebalance", PART).sortWithinPartitions(PART, *CLUSTER_KEYS[table])
-            (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(PART).parquet(f"{self.raw_path(table)}/files"))
-        if empty_files:
-            # Only files loaded before have a partition to clear; they are found in one pass.
-            held = (self._overlay(table).where(F.col("source_file").isin(list(empty_files)))
-                    .select("source_file").distinct().collect())
-            empty = self.spark.createDataFrame([], raw_schema(table))
-            for key in (r.source_file for r in held):
-                target = f"{self.raw_path(table)}/files/{PART}={file_part(key)}"
-                empty.write.mode("overwrite").parquet(target)
-            marks = self.spark.createDataFrame([(k,) for k in empty_files], "source_file string")
-            marks.coalesce(1).write.mode("append").parquet(f"{self.raw_path(table)}/_emptied")
+        keyed = rows.select(*[f.name for f in raw_schema(table).fields], F.lit(False).alias(EMPTIED))
+        if emptied is not None:
+            marks = emptied.select("source_file", F.lit(True).alias(EMPTIED)).distinct()
+            keyed = keyed.unionByName(marks, allowMissingColumns=True)
+        # Rebalancing by file lets adaptive execution size the write tasks by bytes:
+        # many small files share a task, one large file is split across several.
+        keyed = (keyed.withColumn(PART, F.sha2(F.col("source_file"), 256)).hint("rebalance", PART)
+                 .sortWithinPartitions(PART, *CLUSTER_KEYS[table]))
+        (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(PART).parquet(f"{self.raw_path(table)}/files"))
 
     def delete_file(self, table: str, key: str) -> None:
         """Remove every row of one source file from a raw table."""
-        self.replace_files(table, self.spark.createDataFrame([], raw_schema(table)), [key])
+        self.replace_files(table, self.spark.createDataFrame([], raw_schema(table)),
+                           self.spark.createDataFrame([(key,)], "source_file string"))
 
     # ---- published versions -----------------------------------------------------------------
 
@@ -187,10 +166,22 @@ class Warehouse:
         self._write_version(name, df.where(F.col(column).isin(parts)), [column], column, list(parts), visible)
         return self.current(name)
 
-    def current(self, name: str, storage_columns: bool = False) -> DataFrame:
-        """The newest content of ``name``: the last full version overlaid with later partial ones."""
-        pointers = sorted(self.spark.read.parquet(f"{self._versions(name)}/pointer").collect(),
-                          key=lambda r: r.version)
+    def _pointers(self, name: str) -> list[Row]:
+        return sorted(self.spark.read.parquet(f"{self._versions(name)}/pointer").collect(), key=lambda r: r.version)
+
+    def release(self, name: str, tables: Sequence[str]) -> None:
+        """Turn readers of ``released(name)`` to the newest versions of ``tables``, all at once."""
+        versions = {table: self._pointers(table)[-1].version for table in tables}
+        self.publish(name, self.spark.createDataFrame([(versions,)], "versions map<string, string>"))
+
+    def released(self, name: str, storage_columns: bool = False) -> dict[str, DataFrame]:
+        """The tables of the latest release, each as it was then."""
+        versions = self.current(name).first().versions
+        return {table: self.current(table, storage_columns, version) for table, version in versions.items()}
+
+    def current(self, name: str, storage_columns: bool = False, version: str | None = None) -> DataFrame:
+        """The newest content of ``name``, or that of ``version``: its last full version overlaid with later partial ones."""
+        pointers = [p for p in self._pointers(name) if version is None or p.version <= version]
         fulls = [i for i, r in enumerate(pointers) if r.parts is None]
         if not fulls:
             raise ValueError(f"{name} has no full version; publish one before partial versions")
