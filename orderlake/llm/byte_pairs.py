@@ -33,6 +33,8 @@ from orderlake.llm.tokenizer_files import tokenizer_json
 KNOWN_CHUNKS = 200_000
 KNOWN_PAIRS = 500_000
 BATCH_BYTES = 4_000_000
+# Punctuation that ends a chunk of text.
+CLOSING = re.compile(rb"(?<=[a-z0-9])[.,;:!?]+(?=\s|\Z)")
 END = "\ue000"  # stands for the end-of-word suffix, as a single character
 
 
@@ -50,20 +52,20 @@ class PairEncoder:
             if max(map(self.rank.__getitem__, pair)) >= when or whole in self.halves:
                 raise ValueError(f"merge {when} does not follow the merges that make its halves, or repeats a token")
             self.merged[pair], self.rank[whole], self.halves[whole] = when, when, pair
-        self.known: dict[tuple[int, int], bool] = {}
+        self.known: dict[int, int] = {}   # by two ids in one number, see after()
         self.tokens = ahocorasick.Automaton()
-        self.text: dict[int, str] = {}
+        text: dict[int, str] = {}
         for token, i in vocab.items():
             # A token whose halves would merge otherwise first never comes out of merging.
             if i not in self.halves or self.apart(*self.halves[i], self.rank[i]):
                 ends = self.suffix and token.endswith(self.suffix) and token != self.suffix
-                self.text[i] = token.removesuffix(self.suffix) + END if ends else token
-                self.tokens.add_word(self.text[i][::-1], i)
+                text[i] = token.removesuffix(self.suffix) + END if ends else token
+                self.tokens.add_word(text[i][::-1], i)
         self.tokens.make_automaton()
         # The next shorter token that starts a token, or None.
-        ids = {text: i for i, text in self.text.items()}
-        self.shorter = {i: next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), None)
-                        for i, t in self.text.items()}
+        ids = {t: i for i, t in text.items()}
+        self.shorter = {i: next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), None) for i, t in text.items()}
+        self.length = {i: len(t) for i, t in text.items()}
 
     def apart(self, a: int, b: int, until: int | None = None) -> bool:
         """Whether merging leaves ``a`` and ``b`` next to each other, up to merge ``until`` or to the end.
@@ -87,46 +89,49 @@ class PairEncoder:
             else:
                 return True
 
+    def after(self, last: int, token: int | None) -> int:
+        """The longest token that starts ``token`` and stays apart from ``last`` (-1: none before it), or -1."""
+        key = last << 32 | (-1 if token is None else token)
+        found = self.known.get(key)
+        if found is None:
+            while token is not None and last >= 0 and not self.apart(last, token):
+                token = self.shorter[token]
+            if len(self.known) >= KNOWN_PAIRS:
+                self.known.clear()
+            found = self.known[key] = -1 if token is None else token
+        return found
+
     def encode(self, word: str) -> list[int]:
         """Token ids of one word."""
+        places = len(word)
         if self.suffix:
             word += END
         size = len(word)
-        longest: list[int | None] = [None] * (size + 1)
-        for end, token in self.tokens.iter(word[::-1]):
-            start = size - 1 - end
-            if longest[start] is None:   # the first match that ends at a place is its longest
-                longest[start] = token
-        known, text = self.known, self.text
+        # Read backwards, tokens end where they start in the word. Of the matches that end at a place the longest comes first.
+        longest = dict(reversed(list(self.tokens.iter(word[::-1]))))
+        if len(longest) < places:
+            raise ValueError(f"the vocabulary has no token for a character of {word!r}")
+        known, length, after = self.known, self.length, self.after
         out: list[int] = []
-        closed = bytearray(size + 1)     # places from which the word cannot be finished
-        at, token = 0, longest[0]
-        while at < size:
-            while token is not None:
-                end = at + len(text[token])
-                if not closed[end]:
-                    if not out:
-                        break
-                    pair = (out[-1], token)
-                    fits = known.get(pair)
-                    if fits is None:
-                        if len(known) >= KNOWN_PAIRS:
-                            known.clear()
-                        fits = known[pair] = self.apart(*pair)
-                    if fits:
-                        break
-                token = self.shorter[token]
-            if token is not None:
-                out.append(token)
-                at = end
-                token = longest[at]
-            elif out:
-                closed[at] = 1
-                token = out.pop()
-                at -= len(text[token])
-                token = self.shorter[token]
-            else:
-                raise ValueError(f"the vocabulary has no token for a character of {word!r}")
+        closed: set[int] = set()   # places from which the word cannot be finished
+        last, left = -1, size      # the token before, and the characters after it
+        while left:
+            token = longest.get(left - 1)
+            next_token = None if token is None else known.get(last << 32 | token)
+            token = after(last, token) if next_token is None else next_token
+            while token >= 0 and closed and left - length[token] in closed:
+                token = after(last, self.shorter[token])
+            while token < 0:       # take the last token back and try a shorter one
+                closed.add(left)
+                left += length[last]
+                token = self.shorter[out.pop()]
+                last = out[-1] if out else -1
+                token = after(last, token)
+                while token >= 0 and left - length[token] in closed:
+                    token = after(last, self.shorter[token])
+            out.append(token)
+            left -= length[token]
+            last = token
         return out
 
 
@@ -146,9 +151,13 @@ class TextEncoder:
         if any(t[flag] for t in added for flag in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("added tokens that depend on the text around them are not supported")
         self.added = {t["content"]: array("i", [t["id"]]).tobytes() for t in added}
+        self.marks = [content.lower().encode() for content in self.added]
         self.apart = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         probe = " One two's\t3\n\n\u00e9 , x "
         self.spaced = self.split(probe) == [word for chunk in probe.split() for word in self.split(chunk)]
+        # Where case is dropped and punctuation stands apart, most chunks are plain words that need no rules.
+        self.plain = self.spaced and self.split("One9?!") == self.split("one") + self.split("9") + self.split("?!") and (
+            self.split("Plain") == ["plain"])
         self.chunks: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -158,7 +167,15 @@ class TextEncoder:
             text = self.rules.normalizer.normalize_str(text)
         return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(text)]
 
+    def simplify(self, text: bytes) -> bytes:
+        """The text with fewer different chunks but the same ids: small letters, closing punctuation apart."""
+        small = text.lower()
+        # Added tokens are found before case is dropped, so no other text may become one.
+        return text if any(t in small for t in self.marks) else CLOSING.sub(rb" \g<0>", small)
+
     def encode_chunk(self, chunk: bytes) -> bytes:
+        if self.plain and chunk.isalpha() and chunk.islower():
+            return array("i", self.pairs.encode(chunk.decode())).tobytes()
         text, out, at = chunk.decode(), [], 0
         for found in [*self.apart.finditer(text), None]:
             for word in self.split(text[at:found.start() if found else None]):
@@ -173,6 +190,8 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed 32-bit ids of each text."""
+        if self.plain:
+            texts = list(map(self.simplify, texts))
         split = [text.split() if self.spaced else [text] for text in texts]
         for chunk in set().union(*split).difference(self.chunks):
             self.chunks[chunk] = self.encode_chunk(chunk)
@@ -223,6 +242,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         run, "doc_id long, ids array<int>")
 
 
+@lru_cache(maxsize=1)
 def token_table(tokenizer: str) -> tuple[pa.Array, bytes]:
     """The bytes of every token by id, as one buffer with offsets, and what decoding puts between two tokens."""
     config = json.loads(tokenizer)

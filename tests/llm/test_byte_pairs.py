@@ -15,7 +15,7 @@ from orderlake.llm.tokenizer_files import tokenizer_json
 TEXTS = [
     "Hello, World!  It's 2024 - we'll see\n\n\tTHE end.", "", None, " \n ", "x", "a" * 500 + " " + "an" * 300,
     "été ÅÅ İstanbul ΣΣ straße", "你好　世界 \U0001f600\U0001f469‍\U0001f4bb",
-    "no break space\x85next\x1cline\x00null", "<|endoftext|> and<|startoftext|>joined <|endof text|>",
+    "no break space\x85next\x1cline\x00null", "<|ENDOFTEXT|>, Yes. <|endoftext|> and<|startoftext|>joined <|endof text|>",
     "'s 's't 'RE y'all're ''ll", " private ", " ̈combining ̈", "1234567890 a1b2 #$%&*|",
     "same words " * 30_000,
 ]
