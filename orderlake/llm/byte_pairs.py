@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from orderlake.llm.store import documents
+from orderlake.llm.store import documents, parts
 from orderlake.llm.tokenizer_files import tokenizer_json
 
 # Bounds on what a Python worker remembers and on the text and ids it works on at a time.
@@ -208,18 +208,6 @@ def text_encoder(tokenizer: str) -> TextEncoder:
     return TextEncoder(tokenizer)
 
 
-def parts(sizes: np.ndarray, most: int) -> Iterator[slice]:
-    """Cut rows of the given sizes into slices of about ``most`` in total; a larger row stands alone."""
-    start = total = 0
-    for i, size in enumerate(sizes.tolist()):
-        if i > start and total + size > most:
-            yield slice(start, i)
-            start, total = i, 0
-        total += size
-    if start < len(sizes):
-        yield slice(start, len(sizes))
-
-
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids) of every whole text; null and empty texts have no ids.
 
@@ -231,7 +219,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder = text_encoder(tokenizer)
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
-            for part in parts(sizes, BATCH_BYTES):
+            for part in parts(sizes.tolist(), BATCH_BYTES):
                 rows = batch.slice(part.start, part.stop - part.start)
                 ids = encoder.encode([text or b"" for text in rows["text"].to_pylist()])
                 ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
@@ -266,7 +254,7 @@ def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
         table, between = token_table(tokenizer)
         for batch in batches:
             sizes = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy()
-            for part in parts(sizes, BATCH_BYTES // 4):
+            for part in parts(sizes.tolist(), BATCH_BYTES // 4):
                 some = batch.slice(part.start, part.stop - part.start)
                 ids = some["ids"]
                 ends = pa.array(np.cumsum([0, *sizes[part]]).astype(np.int32))

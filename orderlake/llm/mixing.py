@@ -93,6 +93,42 @@ def with_offsets(rows: DataFrame, name: str) -> DataFrame:
         name, F.col("slice_start") + F.coalesce(F.sum("words").over(inside), F.lit(0))).drop("slice_start")
 
 
+def with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    """Join one row per source to all its documents, slice by slice, so that no task gathers a whole source."""
+    keys = ["source_key", "slice"]
+    return rows.join(rows.select(*keys).distinct().join(per_source, "source_key"), keys)
+
+
+def gap_fillers(rows: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Documents among ``rows`` that fill each source's ``gap``: the longest that still fits, again and again.
+
+    Sizes are counted per source first, so the choice is a fold over the
+    different sizes up to the gap, which are no more than the longest document
+    has words; then as many documents of each size are taken, in hash order.
+    """
+    short = with_source(rows, gaps).where((F.col("words") > 0) & (F.col("words") <= F.col("gap")))
+    sizes = short.groupBy("source_key", "gap", "words").agg(F.count(F.lit(1)).alias("n"))
+    longest_first = F.sort_array(F.collect_list(F.struct("words", "n")), asc=False)
+    item = "struct<words:bigint,take:bigint>"
+
+    def step(state: Column, size: Column) -> Column:
+        take = F.least(size["n"], F.floor(state["left"] / size["words"]))
+        taken = F.when(take > 0, F.array(F.struct(size["words"].alias("words"), take.alias("take")))).otherwise(
+            F.array().cast(f"array<{item}>"))
+        return F.struct((state["left"] - take * size["words"]).alias("left"), F.concat(state["taken"], taken).alias("taken"))
+
+    start = F.struct(F.floor(F.col("gap") + 1e-6).alias("left"), F.array().cast(f"array<{item}>").alias("taken"))
+    takes = sizes.groupBy("source_key", "gap").agg(longest_first.alias("sizes")).select(
+        "source_key", F.explode(F.aggregate("sizes", start, step, lambda state: state["taken"])).alias("t")).select(
+        F.col("source_key").alias("take_key"), F.col("t.words").alias("take_words"), F.col("t.take").alias("take"))
+    # Documents of one size are told apart by their place in hash order, found slice by slice.
+    same = F.concat_ws(":", F.col("words").cast("string"), "source_key")
+    listed = short.join(takes, (F.col("source_key") == F.col("take_key")) & (F.col("words") == F.col("take_words"))).select(
+        same.alias("source_key"), F.col("source_key").alias("own_key"), "slice", "order", "doc_id", "size", "words", "take")
+    chosen = with_offsets(listed, "place").where(F.col("place") < F.col("take") * F.col("words"))
+    return with_offsets(chosen.drop("source_key", "place").withColumnRenamed("own_key", "source_key"), "offset")
+
+
 def mixing_plan(docs: DataFrame, schedules: Sequence[Sequence[tuple[float, float]]] = SCHEDULES,
                 max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Say how often, and when, training reads each document.
@@ -101,7 +137,7 @@ def mixing_plan(docs: DataFrame, schedules: Sequence[Sequence[tuple[float, float
     positions). ``positions`` holds one training progress from 0 to 1 per
     copy. A source gives whole passes over its documents, then part of a pass
     in hash order; the gap that the first document too long for it would leave
-    is filled with short ones, so that its words come near its target. The
+    is filled with others, longest first, so that its words come near its target. The
     same rows give the same plan. Rows with equal source, doc_id and size are
     one entry, with their number in ``rows``. Null texts have size 0, null
     sources form one source; an empty table gives an empty plan.
@@ -121,21 +157,19 @@ def mixing_plan(docs: DataFrame, schedules: Sequence[Sequence[tuple[float, float
     targets = targets.select("source_size", "turn", "target", passes.alias("passes"), key.alias("source_key"),
                              (F.col("target") - passes * F.col("source_size")).alias("part"))
 
-    placed = with_offsets(rows, "offset").join(targets, "source_key").withColumn(
+    placed = with_source(with_offsets(rows, "offset"), targets).withColumn(
         "chosen", F.col("offset") + F.col("words") <= F.col("part"))
     gaps = placed.groupBy("source_key").agg(
         (F.first("part") - F.sum(F.when(F.col("chosen"), F.col("words")).otherwise(0))).alias("gap"))
-    placed = placed.join(gaps, "source_key")
-    short = placed.where(~F.col("chosen") & (F.col("words") > 0) & (F.col("words") <= F.col("gap") / 4))
-    fill = with_offsets(short.select("source_key", "slice", "order", "doc_id", "size", "words", "part", "gap"), "offset")
-    fill = fill.where(F.col("offset") + F.col("words") / 2 <= F.col("gap")).select(
+    fill = gap_fillers(placed.where(~F.col("chosen")).select("source_key", "slice", "order", "doc_id", "size", "words"), gaps)
+    fill = fill.select(
         F.col("source_key").alias("fill_key"), F.col("order").alias("fill_order"),
-        F.col("doc_id").alias("fill_id"), F.col("size").alias("fill_size"),
-        # Fillers follow the chosen documents in the partial pass.
-        (F.col("part") - F.col("gap") + F.col("offset")).alias("fill_offset"))
+        F.col("doc_id").alias("fill_id"), F.col("size").alias("fill_size"), F.col("offset").alias("fill_place"))
     match = ((F.col("source_key") == F.col("fill_key")) & (F.col("order") == F.col("fill_order"))
              & F.col("doc_id").eqNullSafe(F.col("fill_id")) & (F.col("size") == F.col("fill_size")))
-    placed = placed.join(fill, match, "left").withColumn("extra", F.col("chosen") | F.col("fill_key").isNotNull())
+    # Fillers follow the chosen documents in the partial pass.
+    placed = with_source(placed.join(fill, match, "left"), gaps).withColumn(
+        "fill_offset", F.col("part") - F.col("gap") + F.col("fill_place")).withColumn("extra", F.col("chosen") | F.col("fill_key").isNotNull())
 
     copies = F.least(F.col("passes") + F.col("extra").cast("int"), F.lit(max_repeats)).cast("int")
     # Middle of each copy in the words that its source gives.

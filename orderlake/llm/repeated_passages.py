@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,6 +140,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     A task first settles the windows that its own documents repeat. What it
     sends on is at most one document's share of each different window, so a
     passage that stands in a third of all documents arrives once per task.
+    The parts answer batch by batch, not document by document, and each batch
+    then gives one row per document, however many parts its windows went to.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("doc_id"),
                         F.hash("text").alias("mark"), F.col("text").cast("binary").alias("text"))
@@ -155,15 +158,15 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             at = at[(bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)]
         return at
 
-    def record(part: int, ids: np.ndarray, marks: np.ndarray, doc: np.ndarray, starts: np.ndarray,
+    def record(part: int, batch: int, ids: np.ndarray, marks: np.ndarray, doc: np.ndarray, starts: np.ndarray,
                hashes: np.ndarray, tails: np.ndarray) -> pa.RecordBatch:
         own, counts = np.unique(doc, return_counts=True)
         fields = {"ids": pack(ids[own]), "marks": marks[own].tobytes(), "counts": pack(counts.astype(np.int32)),
                   "starts": pack(np.diff(starts, prepend=np.int32(0))), "hashes": hashes.tobytes(), "tails": tails.tobytes()}
-        return pa.record_batch({"part": pa.array([part], pa.int32()),
+        return pa.record_batch({"part": pa.array([part], pa.int32()), "batch": pa.array([batch], pa.int64()),
                                 **{k: pa.array([v], pa.binary()) for k, v in fields.items()}})
 
-    def settle(ids: list[int], marks: list[int], held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def settle(number: int, ids: list[int], marks: list[int], held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """Split a batch of windows into those that it shows to be repeated and those to compare with other tasks."""
         found = [repeats(x) for x in held]
         doc = np.repeat(np.arange(len(held), dtype=np.int32), [len(x) for x in found])
@@ -176,20 +179,21 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         later = ids[doc] > first_in_group(head, tail, ids[doc])
         if later.any():
             # Any part will do; the sum differs between batches even if they start with the same passage.
-            yield record(int(head[later].sum() % np.uint64(parts)), ids, marks, doc[later], starts[later], head[:0], tail[:0])
+            yield record(int(head[later].sum() % np.uint64(parts)), number, ids, marks, doc[later], starts[later], head[:0], tail[:0])
         open_, place = np.flatnonzero(~later), head[~later] % np.uint64(parts)
         order = np.argsort(place, kind="stable")
         bounds = np.searchsorted(place[order], np.arange(parts + 1))
         for part, (a, b) in enumerate(zip(bounds, bounds[1:])):
             if b > a:
                 x = open_[order[a:b]]
-                yield record(part, ids, marks, doc[x], starts[x], head[x], tail[x])
+                yield record(part, number, ids, marks, doc[x], starts[x], head[x], tail[x])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
         marks: list[int] = []
         held: list[np.ndarray] = []
         size = 0
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc_id, mark, text in zip(batch["doc_id"].to_pylist(), batch["mark"].to_pylist(), batch["text"]):
                 x = window_hashes((text.as_py() or b"").split(), window)
@@ -199,38 +203,49 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                     held.append(x)
                     size += len(x)
                 if size >= EXACT_BATCH:
-                    yield from settle(ids, marks, held)
+                    yield from settle(number, ids, marks, held)
                     ids, marks, held, size = [], [], [], 0
-        yield from settle(ids, marks, held) if held else ()
+                    number += 1
+        yield from settle(number, ids, marks, held) if held else ()
 
     def compare(group: pa.Table) -> pa.Table:
-        """Among all windows of one part, those with an earlier document, by document."""
-        ids, marks, starts, settled, heads, tails = [], [], [], [], [], []
+        """Among all windows of one part, those with an earlier document, as one row per batch that sent some."""
+        batches, ids, marks, starts, settled, heads, tails = [], [], [], [], [], [], []
         for r in group.to_pylist():
             counts = unpack(r["counts"], np.int32)
             ids.append(np.repeat(unpack(r["ids"], np.int64), counts))
             marks.append(np.repeat(np.frombuffer(r["marks"], np.int32), counts))
             starts.append(np.cumsum(unpack(r["starts"], np.int32), dtype=np.int32))
+            batches.append(np.full(len(starts[-1]), r["batch"]))
             settled.append(np.full(len(starts[-1]), not r["hashes"]))
             heads.append(np.frombuffer(r["hashes"], np.uint64))
             tails.append(np.frombuffer(r["tails"], np.uint32))
-        ids, marks, starts, later = map(np.concatenate, (ids, marks, starts, settled))
+        batches, ids, marks, starts, later = map(np.concatenate, (batches, ids, marks, starts, settled))
         unsettled = np.flatnonzero(~later)
         if len(unsettled):
             own = ids[unsettled]
             later[unsettled] = own > first_in_group(np.concatenate(heads), np.concatenate(tails), own)
-        ids, marks, starts = ids[later], marks[later], starts[later]
+        order = np.flatnonzero(later)[np.argsort(batches[later], kind="stable")]
+        names, first = np.unique(batches[order], return_index=True)
+        rows = np.split(order, first[1:]) if len(first) else []
+        return pa.table({"batch": pa.array(names, pa.int64()), **{
+            name: pa.array([pack(values[x]) for x in rows], pa.binary())
+            for name, values in (("ids", ids), ("marks", marks), ("starts", starts))}})
+
+    def by_document(group: pa.Table) -> pa.Table:
+        """The answers of all parts to one batch, as one row per document."""
+        ids, marks, starts = (np.concatenate([unpack(x, kind) for x in group[name].to_pylist()])
+                              for name, kind in (("ids", np.int64), ("marks", np.int32), ("starts", np.int32)))
         order = np.lexsort((marks, ids))
         ids, marks, starts = ids[order], marks[order], starts[order]
-        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(ids)), bool),
-                                               (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]))))
+        first = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]))))
         return pa.table({"doc_id": pa.array(ids[first]), "mark": pa.array(marks[first]),
-                         "starts": pa.array([x.tobytes() for x in np.split(starts, first[1:])] if len(first) else [],
-                                            pa.binary())})
+                         "starts": pa.array([x.tobytes() for x in np.split(starts, first[1:])], pa.binary())})
 
-    sent = texts.mapInArrow(candidates, "part int, ids binary, marks binary, counts binary, starts binary, "
+    sent = texts.mapInArrow(candidates, "part int, batch long, ids binary, marks binary, counts binary, starts binary, "
                                         "hashes binary, tails binary")
-    return sent.groupBy("part").applyInArrow(compare, "doc_id long, mark int, starts binary")
+    answers = sent.groupBy("part").applyInArrow(compare, "batch long, ids binary, marks binary, starts binary")
+    return answers.groupBy("batch").applyInArrow(by_document, "doc_id long, mark int, starts binary")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

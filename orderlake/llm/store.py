@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans.context import work_dir
@@ -21,3 +23,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def parts(sizes: Iterable[int], most: int) -> Iterator[slice]:
+    """Cut rows of the given sizes into slices of at most ``most`` in total; a larger row stands alone."""
+    start = total = end = 0
+    for end, size in enumerate(sizes, 1):
+        if total and total + size > most:
+            yield slice(start, end - 1)
+            start, total = end - 1, 0
+        total += size
+    if start < end:
+        yield slice(start, end)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlake.llm.store import documents, materialize
+from orderlake.llm.store import documents, materialize, parts
 from orderlake.llm.tokenizer_files import tokenizer_json
 from orderlake.plans.context import work_dir
 
@@ -23,8 +24,9 @@ LONGEST_CODE = 18
 # Ids between two checkpoints, which hold the bit where decoding can start.
 CHECKPOINT_IDS = 256
 BATCH_IDS = 500_000
-CACHED_WORDS = 250_000
-TEXTS_AT_A_TIME = 1000
+# Bounds on what a Python worker remembers, and on the text that it encodes at a time.
+CACHED_WORDS = 150_000
+BATCH_BYTES = 2_000_000
 SEPARATORS = "|~^"
 # Punctuation that ends a word: no token spans the place before it.
 CLOSING = re.compile(rb"(?<=[a-z0-9])[.,;:!?]+(?=[ \n])")
@@ -96,25 +98,34 @@ def word_separator(tokenizer: Tokenizer) -> str | None:
     return None
 
 
-def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, ids: packed 32-bit numbers) of every whole text, each closed by ``end_id``; null texts are empty."""
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID, kind: str = "<u4",
+              order: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, ids: packed numbers of ``kind``) of every whole text, each closed by ``end_id``; null texts are empty.
+
+    The columns named in ``order``, whole numbers, are kept too.
+    """
     separator = word_separator(Tokenizer.from_str(tokenizer))
+    names = [f"order_{i}" for i in range(len(order))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None if separator else Tokenizer.from_str(tokenizer)
         end = np.uint32(end_id).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_A_TIME):
-                part = batch.slice(at, TEXTS_AT_A_TIME)
+            for rows in parts(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist(), BATCH_BYTES):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 texts = [x or b"" for x in part["text"].to_pylist()]
                 if model is None:
                     ids = [x + end for x in word_ids(tokenizer, separator).ids(texts)]
                 else:
                     found = model.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
                     ids = [np.array(x.ids, np.uint32).tobytes() + end for x in found]
-                yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "doc_id long, ids binary")
+                if kind != "<u4":
+                    ids = [np.frombuffer(x, "<u4").astype(kind).tobytes() for x in ids]
+                yield pa.record_batch([*(part[c] for c in kept), pa.array(ids, pa.binary())], names=[*kept, "ids"])
+
+    kept = ["doc_id", *names]
+    return docs.select(F.col("doc_id").cast("long"), *[F.col(c).cast("long").alias(n) for c, n in zip(order, names)],
+                       F.col("text").cast("binary").alias("text")).mapInArrow(run, "".join(f"{c} long, " for c in kept) + "ids binary")
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -222,35 +233,24 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols, bits
 
 
-def batches_of_ids(sizes: list[int]) -> Iterator[slice]:
-    """Cut a list of documents into slices of about BATCH_IDS ids; a longer document stands alone."""
-    start = total = 0
-    for i, n in enumerate(sizes):
-        if total and total + n > BATCH_IDS:
-            yield slice(start, i)
-            start, total = i, 0
-        total += n
-    if start < len(sizes):
-        yield slice(start, len(sizes))
-
-
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
-    """Write the ids of all documents under ``path`` in ascending doc_id order (null ids first).
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, order: Sequence[str] = ()) -> None:
+    """Write the ids of all documents under ``path`` in the order of the columns ``order``, or else by doc_id (nulls first).
 
     ``path``/blocks has one row per document: its place in the order, number of
     ids, coded ids and checkpoints. ``path``/code has the code length of each
     id, which defines the code. Lengths follow from the counts of ids in the
-    whole corpus. Texts are encoded once; their ids wait in shared storage.
-    An empty table gives empty files.
+    whole corpus. Texts are encoded once; their ids wait in shared storage,
+    are sorted there and then coded. An empty table gives empty files.
     """
     spark = docs.sparkSession
-    ids = materialize(token_ids(docs, tokenizer, end_id), "token-ids")
+    kind = "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    ids = materialize(token_ids(docs, tokenizer, end_id, kind, order), "token-ids")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for x in batch["ids"]:
-                part = np.bincount(np.frombuffer(x.as_buffer(), np.uint32))
+                part = np.bincount(np.frombuffer(x.as_buffer(), kind))
                 if len(part) > len(total):
                     total = np.pad(total, (0, len(part) - len(total)))
                 total[:len(part)] += part
@@ -269,17 +269,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch["ids"]]
-            for part in batches_of_ids([len(x) for x in held]):
+            held = [np.frombuffer(x.as_buffer(), kind) for x in batch["ids"]]
+            for part in parts(map(len, held), BATCH_IDS):
                 blocks, checkpoints = encode_blocks(held[part], lengths, codes)
                 yield pa.record_batch([batch["doc_id"][part.start:part.stop],
                                        pa.array([len(x) for x in held[part]], pa.int64()),
                                        pa.array(blocks, pa.binary()), pa.array(checkpoints, pa.binary())],
                                       names=["doc_id", "n_tokens", "block", "checkpoints"])
 
-    coded = ids.mapInArrow(encode, "doc_id long, n_tokens long, block binary, checkpoints binary")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "block")
-    ordered.withColumn("place", F.monotonically_increasing_id()).write.option("compression", "none").parquet(f"{path}/blocks")
+    by = [*(c for c in ids.columns if c.startswith("order_")), "doc_id"]
+    ordered = ids.repartitionByRange(*by).sortWithinPartitions(*by, "ids").select("doc_id", "ids")
+    coded = ordered.mapInArrow(encode, "doc_id long, n_tokens long, block binary, checkpoints binary")
+    coded.withColumn("place", F.monotonically_increasing_id()).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -293,7 +294,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         table = decoding_table(lengths)
         for batch in batches:
             sizes = batch["n_tokens"].to_numpy()
-            for part in batches_of_ids(sizes.tolist()):
+            for part in parts(sizes.tolist(), BATCH_IDS):
                 rows = batch.slice(part.start, part.stop - part.start)
                 n = sizes[part]
                 flat = decode_blocks(rows["block"].to_pylist(), rows["checkpoints"].to_pylist(), n, *table)
@@ -328,7 +329,9 @@ def packed_tokens(spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k
     return pack_documents(documents(spark, root), tokenizer, folder)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder: str | None = None,
+                   order: Sequence[str] = ()) -> DataFrame:
+    """Write the token files of ``docs`` to the shared work folder, sorted by ``order`` or doc_id, and index them."""
     path = work_dir(docs.sparkSession, "token-files")
-    write_token_files(docs, path, tokenizer_json(tokenizer, folder))
+    write_token_files(docs, path, tokenizer_json(tokenizer, folder), order=order)
     return token_file_index(docs.sparkSession, path)

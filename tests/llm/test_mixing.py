@@ -84,3 +84,13 @@ def test_documents_after_an_overlong_one_follow_the_schedule(spark):
         ends = sorted(r.positions[-1] for r in plan)
         assert len(ends) == 300 and len(set(ends)) == 300 and ends[-1] < 0.8
         assert max(b - a for a, b in zip(ends, ends[1:])) < 0.01
+
+
+def test_gaps_are_filled_exactly_where_sizes_allow(spark):
+    for start in range(0, 40, 4):  # whatever the order of the documents
+        sizes = [1000, 400, 400, 400]
+        rows = [(start + i, "w " * n, "a") for i, n in enumerate(sizes)] + [(900, "w " * 2000, "b")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        plan = mixing.mixing_plan(docs).where("source = 'a'").collect()
+        assert plan[0].target == pytest.approx(3000)
+        assert sum(r.copies * r.size for r in plan) == 3000

@@ -47,3 +47,14 @@ def test_only_documents_with_the_item_are_leaks(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()]
     assert sorted(got, key=str) == sorted([rows[i] for i in (1, 2, 4, 5)], key=str)
+
+
+def test_token_files_keep_the_training_order(spark, tmp_path):
+    rng = random.Random(13)
+    rows = [(i, " ".join(["word"] * rng.randint(1, 40)), f"s{i % 3}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    expected = [r.doc_id for r in mixed.collect()]
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    out = corpus_pipeline.pack(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").collect()
+    assert [r.doc_id for r in sorted(out, key=lambda r: r.start)] == expected != sorted(expected)

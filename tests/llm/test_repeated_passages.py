@@ -49,11 +49,11 @@ def test_empty_and_unique_tables(spark):
     assert [tuple(r) for r in out] == [(1, 2, 0, "only one")]
 
 
-def test_parts_grow_with_the_number_of_windows(spark, monkeypatch):
+def test_rows_do_not_grow_with_the_parts(spark, monkeypatch):
     text = " ".join(f"w{i}" for i in range(3012))
-    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").repartitionByRange(2, "doc_id")
-    assert rp.estimate_repeats(docs.selectExpr("cast(text as binary) text"), 13)[1] == 6000
-    monkeypatch.setattr(rp, "PART_WINDOWS", 50)
-    found = rp.repeated_windows(docs).collect()
-    assert {r.doc_id for r in found} == {2} and sum(len(r.starts) // 4 for r in found) == 3000
-    assert len(found) > 100 and max(len(r.starts) // 4 for r in found) < 100  # one row for each part
+    docs = spark.createDataFrame([(i, text) for i in range(1, 5)], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    assert rp.estimate_repeats(docs.selectExpr("cast(text as binary) text"), 13)[1] == 12000
+    for windows in (4_000_000, 50):   # few and many parts
+        monkeypatch.setattr(rp, "PART_WINDOWS", windows)
+        found = rp.repeated_windows(docs).collect()
+        assert sorted((r.doc_id, len(r.starts) // 4) for r in found) == [(2, 3000), (3, 3000), (4, 3000)]
