@@ -37,13 +37,24 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their weights, in training order."""
+    """Repeat or leave out documents so that sources meet their weights; rows are written in training order.
+
+    Null texts have no words, null sources are one source. Documents with
+    equal training positions are sorted by doc_id; repeated rows are taken
+    equally often.
+    """
     return mixing.mix_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write the token files and return their index."""
-    return token_files.pack_documents(docs)
+    """Write the token files, documents in the order in which the stage before has stored them, and return their index.
+
+    Null and empty texts give the closing token alone; repeated rows are kept.
+    """
+    stored = docs.metadataColumn("_metadata")
+    number = F.regexp_extract(stored["file_name"], r"part-(\d+)", 1).cast("long")
+    rows = docs.select(docs["doc_id"], docs["text"], number.alias("file"), stored["row_index"].alias("row"))
+    return token_files.pack_documents(rows, order=("file", "row"))
 
 
 STAGES = [
