@@ -25,8 +25,8 @@ LONGEST_CODE = 18
 CHECKPOINT_IDS = 256
 BATCH_IDS = 500_000
 # Bounds on what a Python worker remembers, and on the text that it encodes at a time.
-CACHED_WORDS = 150_000
-BATCH_BYTES = 2_000_000
+CACHED_WORDS = 300_000
+BATCH_BYTES = 3_000_000
 SEPARATORS = "|~^"
 # Punctuation that ends a word: no token spans the place before it.
 CLOSING = re.compile(rb"(?<=[a-z0-9])[.,;:!?]+(?=[ \n])")
