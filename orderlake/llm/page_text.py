@@ -17,9 +17,11 @@ from orderlake.llm.store import materialize
 from orderlake.sources.tables import read_table
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+# Used once a tag or quote is left open for the rest of a page: reads no further than the next tag.
+NEXT_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][\w:-]*)([^<>]*)>", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements whose text is code, not markup.
-RAW = frozenset("script style noscript template iframe textarea title svg math".split())
+RAW = frozenset("script style noscript template iframe textarea title svg".split())
 # Elements and names of classes, ids and roles that stand for page furniture.
 FURNITURE = frozenset("nav footer aside form button select dialog menu".split())
 FURNITURE_NAMES = frozenset(
@@ -33,8 +35,11 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 MAIN = frozenset(("article", "main"))
 # Elements that hold a page's text whatever their classes say.
 WHOLE = frozenset(("html", "body", "main"))
-# Parts of a name that says what an element has, lacks or is about, as in no-sidebar or category-social.
-DESCRIBING = frozenset("no not without has with category tag topic".split())
+# Parts that a furniture name may have besides, as in cookie-bar; any other part makes it a name of content, as in related-work.
+FITTINGS = frozenset(
+    "area bar block bottom box button buttons center column container content footer group header icons inner item items left "
+    "link links list main media menu middle outer page panel post posts right section side site slot space top unit widget "
+    "wrap wrapper".split())
 # Elements whose end tag may be left out: tags that end them, and elements inside which such tags belong to others.
 ROWS = frozenset("tr tbody thead tfoot".split())
 OPEN_ENDED = {
@@ -53,8 +58,8 @@ RUN_PAGES = 3
 def is_furniture(name: str, attributes: str) -> bool:
     """Whether an element is page furniture by its name, or by a class, id or role.
 
-    Part of such a name is enough, as in cookie-bar, but not for an article:
-    its classes often list what it is about.
+    A name of several parts must be about furniture as a whole. An article's
+    classes often list what it is about, so for it only single words count.
     """
     if name in FURNITURE:
         return True
@@ -63,8 +68,8 @@ def is_furniture(name: str, attributes: str) -> bool:
     names = " ".join(m[2].strip("\"'") for m in ATTRIBUTE.finditer(attributes)).lower().split()
     if not FURNITURE_NAMES.isdisjoint(names):
         return True
-    parts = [] if name == "article" else [set(re.split(r"[-_]+", x)) for x in names]
-    return any(x & FURNITURE_NAMES and not x & DESCRIBING for x in parts)
+    parts = [] if name == "article" else [{y for y in re.split(r"[-_]+", x) if not y.isdigit()} for x in names]
+    return any(x & FURNITURE_NAMES and x <= FURNITURE_NAMES | FITTINGS for x in parts)
 
 
 def page_blocks(page: str) -> tuple[list[str], bool]:
@@ -81,6 +86,22 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
     depth, at = 0, 0
     skipping: list[str | int] = []  # name of the furniture element and how many elements around other ends are open in it
 
+    pattern = TAG
+    unclosed: set[str] = set()      # elements without any further end tag
+
+    def next_tag(at: int) -> re.Match | None:
+        """The next tag; each part of a page is read a fixed number of times, whatever is left open in it."""
+        nonlocal pattern
+        while (at := page.find("<", at)) >= 0:
+            found = pattern.match(page, at)
+            if not found and pattern is TAG and page[at + 1:at + 2].strip(" \t\n<=0123456789"):
+                pattern = NEXT_TAG
+                found = pattern.match(page, at)
+            if found:
+                return found
+            at += 1
+        return None
+
     def close() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
@@ -88,7 +109,7 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             (inside if depth else outside).append(text)
 
     while True:
-        tag = TAG.search(page, at)
+        tag = next_tag(at)
         if not skipping:
             words.append(page[at:tag.start() if tag else len(page)])
         if not tag:
@@ -99,8 +120,13 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if name in RAW and not closing:
+            if name == "svg" and (tag[3].endswith("/") or name in unclosed):
+                continue
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if end or name != "svg":
+                at = end.end() if end else len(page)
+            else:
+                unclosed.add(name)
             continue
         if skipping:
             ends, around = OPEN_ENDED.get(skipping[0], ((), (skipping[0],)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from orderlake.llm import page_text as pt
 
@@ -43,6 +44,25 @@ def test_furniture_without_end_tag_ends_where_html_ends_it():
     assert text("<div class='ad'>a<div>b</div>c</div>one") == "one"
 
 
+def test_drawings_and_formulas_do_not_end_the_text():
+    assert text("<article><p>one<svg/><p>two<svg><text>no</text></svg><p>three<svg><p>four</article>") == "one\n\ntwo\n\nthree\n\nfour"
+    assert text("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</article>") == "Let x=1."
+
+
+def test_sections_named_after_their_subject_stay():
+    for name in ("form-and-function", "search-history", "related-work", "social_contract", "ad-hoc", "notice-of-intent"):
+        assert text(f"<article><div class='{name}'>kept</div></article>") == "kept"
+    for name in ("share-buttons", "ad-slot-2", "cookie_bar", "related", "x newsletter-box"):
+        assert text(f"<article><div class='{name}'>gone</div>kept</article>") == "kept"
+
+
+def test_time_grows_with_the_length_of_the_page():
+    for part in ("<b ", "<b \"", "<svg>", "<!x", "< ", "<a href='", "<p class='ad'>"):
+        start = time.process_time()
+        pt.page_blocks("<p>text " + part * 200_000)
+        assert time.process_time() - start < 10, part
+
+
 def test_repeated_runs_match_plain_search(spark):
     rng = random.Random(3)
     rows, expected = [], {}
