@@ -157,12 +157,13 @@ def mixing_plan(docs: DataFrame, schedules: Sequence[Sequence[tuple[float, float
     targets = targets.select("source_size", "turn", "target", passes.alias("passes"), key.alias("source_key"),
                              (F.col("target") - passes * F.col("source_size")).alias("part"))
 
-    placed = with_source(with_offsets(rows, "offset"), targets).withColumn(
-        "chosen", F.col("offset") + F.col("words") <= F.col("part"))
-    gaps = placed.groupBy("source_key").agg(
-        (F.first("part") - F.sum(F.when(F.col("chosen"), F.col("words")).otherwise(0))).alias("gap"))
+    # Stored, because the gaps, their fillers and the plan all start from it.
+    placed = materialize(with_source(with_offsets(rows, "offset"), targets).withColumn(
+        "chosen", F.col("offset") + F.col("words") <= F.col("part")), "placed")
+    gaps = materialize(placed.groupBy("source_key").agg(
+        (F.first("part") - F.sum(F.when(F.col("chosen"), F.col("words")).otherwise(0))).alias("gap")), "gaps")
     fill = gap_fillers(placed.where(~F.col("chosen")).select("source_key", "slice", "order", "doc_id", "size", "words"), gaps)
-    fill = fill.select(
+    fill = materialize(fill, "fillers").select(
         F.col("source_key").alias("fill_key"), F.col("order").alias("fill_order"),
         F.col("doc_id").alias("fill_id"), F.col("size").alias("fill_size"), F.col("offset").alias("fill_place"))
     match = ((F.col("source_key") == F.col("fill_key")) & (F.col("order") == F.col("fill_order"))
