@@ -136,12 +136,12 @@ def dedupe_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
     Written as a grouped ``max_by`` rather than a ranking window, so each task
     pre-aggregates before the shuffle and a key holding many rows is reduced
-    on the map side instead of landing whole in one task. Of rows with equal
-    ``order_by`` values any one is taken.
+    on the map side instead of landing whole in one task. Of different rows
+    with equal ``order_by`` values every run takes the same one.
     """
     cols = rows.columns
     rest = [c for c in cols if c not in keys]
-    ordering = F.struct(*order_by)
+    ordering = F.struct(*order_by, F.xxhash64(*rest))
     picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_row"))
     return picked.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*cols)
 
@@ -157,11 +157,12 @@ CURATED_COLUMNS = [
 ]
 
 
-def curated_split(rows: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def curated_split(rows: DataFrame, lines: DataFrame, lineage: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Normalize and validate orders; return (curated orders, rejected rows with reasons).
 
     An unknown customer does not reject a row. Accepted rows are deduplicated
     to the latest delivery and get their line totals (0 without lines).
+    ``lineage`` names further columns of the delivery to keep.
     """
     checked = with_order_reasons(normalize_orders(rows), None)
     rejected = checked.where(~F.col("valid")).drop("valid")
@@ -172,7 +173,7 @@ def curated_split(rows: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFra
         "freight",
         F.coalesce("total_items", F.lit(0).cast("long")).alias("total_items"),
         F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
-        shipping_performance().alias("shipping_performance"),
+        shipping_performance().alias("shipping_performance"), *lineage,
     )
     return curated, rejected
 

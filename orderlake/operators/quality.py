@@ -6,6 +6,8 @@ all of them into one plan and returns one row per check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +41,28 @@ def _row(model: str, column: str, check: str, failures: DataFrame) -> DataFrame:
         F.lit(check).alias("check_name"), F.col("failures").cast("long").alias("failures"))
 
 
+def _rows_of(model: str, counts: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+    # ``counts`` has one row with a column of failures per check; it becomes one row per check.
+    return counts.select(F.inline(F.array(*(F.struct(
+        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+        F.coalesce(name, F.lit(0)).cast("long").alias("failures")) for name, column, check in checks))))
+
+
 def _not_null_rows(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    # One pass over the table counts the nulls of every checked column; its one row becomes a row per column.
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return counts.select(F.inline(F.array(*(F.struct(
-        F.lit(model).alias("model"), F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"),
-        F.col(c).alias("failures")) for c in columns))))
+    return _rows_of(model, counts, [(c, c, "not_null") for c in columns])
 
 
-def _unique_row(model: str, df: DataFrame, column: str) -> DataFrame:
-    return _row(model, column, "unique", check_unique(df, column).agg(F.count(F.lit(1)).alias("failures")))
+def _key_rows(model: str, df: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Null and repeated values of ``key`` and nulls of the other ``columns``, all from one pass over the table."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                  *[F.count_if(F.col(c).isNull()).alias(f"_{c}_nulls") for c in columns])
+    counts = per_key.agg(
+        F.sum(F.when(F.col(key).isNull(), F.col("_rows"))).alias("_key_nulls"),
+        F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_repeated"),
+        *[F.sum(f"_{c}_nulls").alias(f"_{c}_nulls") for c in columns])
+    return _rows_of(model, counts, [("_key_nulls", key, "not_null"), ("_repeated", key, "unique"),
+                                    *((f"_{c}_nulls", c, "not_null") for c in columns)])
 
 
 def quality_report(raw_orders: DataFrame, raw_lines: DataFrame, stg_orders: DataFrame,
@@ -56,17 +70,14 @@ def quality_report(raw_orders: DataFrame, raw_lines: DataFrame, stg_orders: Data
                    fact_revenue: DataFrame) -> DataFrame:
     """The sixteen declared checks as (model, column_name, check_name, failures, passed)."""
     parts: list[DataFrame] = []
-    parts.append(_not_null_rows("raw_orders", raw_orders, ["order_id", "customer_id"]))
-    parts.append(_unique_row("raw_orders", raw_orders, "order_id"))
+    parts.append(_key_rows("raw_orders", raw_orders, "order_id", ["customer_id"]))
     parts.append(_not_null_rows("raw_order_details", raw_lines, ["order_id", "product_id"]))
     parts.append(_row("raw_order_details", "order_id", "relationships",
                       check_relationship(raw_lines, "order_id", raw_orders, "order_id")
                       .agg(F.count(F.lit(1)).alias("failures"))))
-    parts.append(_not_null_rows("stg_orders", stg_orders, ["order_id"]))
-    parts.append(_unique_row("stg_orders", stg_orders, "order_id"))
+    parts.append(_key_rows("stg_orders", stg_orders, "order_id"))
     parts.append(_not_null_rows("stg_order_details", stg_lines, ["order_id", "total_price"]))
-    parts.append(_not_null_rows("dim_orders", dim, ["order_id", "total_revenue"]))
-    parts.append(_unique_row("dim_orders", dim, "order_id"))
+    parts.append(_key_rows("dim_orders", dim, "order_id", ["total_revenue"]))
     parts.append(_row("fact_order_status", "*", "equal_rowcount",
                       check_equal_rowcount(fact_status, stg_orders).select(F.col("diff").alias("failures"))))
     parts.append(_not_null_rows("fact_product_revenue", fact_revenue, ["product_id", "net_revenue"]))

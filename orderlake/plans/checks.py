@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import audit, history, marts, prepare, quality, staging
-from orderlake.plans.context import DEFAULT_RUN_AT
+from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.plans.dashboard import dim, fact_revenue
 from orderlake.sources import tables
+from orderlake.sources.warehouse import Warehouse
 
 FILL_RATE_COLUMNS = ("customer_id", "shipped_date", "ship_region", "ship_postal_code")
 
@@ -26,8 +27,9 @@ def quality_report_of(raw_orders: DataFrame, raw_lines: DataFrame,
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Failures per declared check (see ``nightly_refresh`` for the written report)."""
-    return quality_report_of(tables.order_headers(spark, root), tables.order_lines(spark, root))
+    """Failures per declared check, written as a table."""
+    report = quality_report_of(tables.order_headers(spark, root), tables.order_lines(spark, root))
+    return Warehouse(spark, work_dir(spark, "checks")).publish("quality_report", report)
 
 
 def null_customer_orders(spark: SparkSession, root: str) -> DataFrame:

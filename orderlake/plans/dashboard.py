@@ -2,7 +2,7 @@
 
 Every job reads ``order_headers`` and ``order_lines`` under ``root`` (plus
 ``products`` or ``customer_accounts`` where named) and builds its report as
-one lazy plan; only the caller's action runs it.
+one lazy plan, which the caller's action runs; the marts are written first.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import marts, reports, staging
-from orderlake.plans.context import DEFAULT_RUN_AT
+from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
+from orderlake.plans.refresh import publish_mart
 from orderlake.sources import tables
+from orderlake.sources.warehouse import Warehouse
 
 
 def _stg(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +36,11 @@ def lines(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.
     return reports.revenue_lines(fact_revenue(spark, root), start, end, product_ids)
 
 
-# ---- staging and marts as views -------------------------------------------------------------
+def _written(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    return publish_mart(Warehouse(spark, work_dir(spark, "mart")), name, mart)
+
+
+# ---- staging views and marts -------------------------------------------------------------
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
     """Staging view of the raw orders."""
@@ -52,18 +58,18 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_orders(spark: SparkSession, root: str, at: dt.datetime | None = DEFAULT_RUN_AT) -> DataFrame:
-    """Order mart rows (computed, not written; ``build_marts`` writes it)."""
-    return dim(spark, root, at)
+    """The order mart, written as a table."""
+    return _written(spark, "dim_orders", dim(spark, root, at))
 
 
 def fact_order_status(spark: SparkSession, root: str) -> DataFrame:
-    """Order status mart rows."""
-    return marts.fact_order_status(_stg(spark, root))
+    """The order status mart, written as a table."""
+    return _written(spark, "fact_order_status", marts.fact_order_status(_stg(spark, root)))
 
 
 def fact_product_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Product revenue mart rows."""
-    return fact_revenue(spark, root)
+    """The product revenue mart, written as a table."""
+    return _written(spark, "fact_product_revenue", fact_revenue(spark, root))
 
 
 # ---- product reports ------------------------------------------------------------------------

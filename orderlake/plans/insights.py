@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import customer_key, days_between, month_start, net_revenue, safe_ratio
-from orderlake.operators import arrivals, audit, baskets, marts, prepare, staging
-from orderlake.plans.context import DEFAULT_RUN_AT
+from orderlake.operators import arrivals, audit, baskets, forecast, marts, prepare, staging
+from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.plans.dashboard import dim, fact_revenue
 from orderlake.plans.load import loaded_warehouse
 from orderlake.plans.prepare import curated_orders
 from orderlake.plans.refresh import current_raw
 from orderlake.sources import tables
+from orderlake.sources.warehouse import Warehouse
 
 # A line price differs from the list price when they are more than half a cent apart.
 PRICE_TOLERANCE = 0.005
@@ -156,3 +157,10 @@ def slo_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (
         measured.select(F.lit(slo).alias("slo"), "value", F.lit(target).alias("target"), met.alias("met"))
         for slo, measured, target, met in rows))
+
+
+def forecast_product_revenue(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2024, 9, 30)) -> DataFrame:
+    """Each product's expected net revenue in the three months after ``cutoff``, from earlier orders only."""
+    history = Warehouse(spark, work_dir(spark, "forecast")).publish(
+        "product_history", forecast.product_history(fact_revenue(spark, root), cutoff))
+    return forecast.forecast_product_revenue(history, cutoff)

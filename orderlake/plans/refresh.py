@@ -30,7 +30,8 @@ def mart_partition() -> F.Column:
     return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("none"))
 
 
-def _publish_mart(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
+def publish_mart(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
+    """Write a new full version of one mart and return it."""
     # Marts are stored by order month so a refresh can replace only the months it touches.
     # The rebalance hint lets adaptive execution size the write tasks: small months are
     # coalesced into few files, a large month is split across several tasks.
@@ -49,7 +50,7 @@ def publish_marts(spark: SparkSession, warehouse: Warehouse, raw_orders: DataFra
         "fact_order_status": marts.fact_order_status(stg),
         "fact_product_revenue": marts.fact_product_revenue(stg, raw_lines),
     }
-    published = {name: _publish_mart(warehouse, name, df) for name, df in built.items()}
+    published = {name: publish_mart(warehouse, name, df) for name, df in built.items()}
     warehouse.release("marts", MARTS)
     return published
 

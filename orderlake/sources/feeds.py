@@ -30,3 +30,11 @@ def scan_feed(spark: SparkSession, path: str, fmt: str, schema: StructType = ORD
     if "source_file" in df.columns:
         return df.select(*[f.name for f in schema.fields], "source_file")
     return df.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both hold the same rows, repeats counted, by number of rows and sum of row hashes."""
+    def digest(rows: DataFrame) -> tuple:
+        hashed = F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("\x00null")) for c in left.columns))
+        return tuple(rows.agg(F.count(F.lit(1)), F.sum(hashed.cast("decimal(38,0)"))).first())
+    return digest(left) == digest(right)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import sys
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -245,6 +246,27 @@ def schema_drift(files: DataFrame) -> DataFrame:
                     "actual_position").where(F.col("issue").isNotNull())
 
 
+def _bound_lines(files: DataFrame, table: str) -> DataFrame:
+    mine = files.join(routed_files(files.select("file_key")).where(F.col("target_table") == table)
+                      .select("file_key", "target_table"), "file_key")
+    return bind_fields(records(mine), FEEDS[table])
+
+
+def checked_line_rows(files: DataFrame) -> DataFrame:
+    """Every data line of the routed order_details files with its reasons for rejection (empty if accepted).
+
+    A line is accepted if it has the right number of fields and all of them
+    are filled and convertible.
+    """
+    columns = [f.name for f in FEEDS["raw_order_details"].fields]
+    empty = reduce(Column.__or__, (F.col(c).isNull() for c in columns))
+    reason = (F.when(F.col("wrong_field_count"), "wrong_field_count").when(F.col("unparseable"), "unparseable_value")
+              .when(empty, "value_missing"))
+    return _bound_lines(files, "raw_order_details").select(
+        "file_key", "line_number", "raw_line", *columns, reason.isNull().alias("accepted"),
+        F.array_compact(F.array(reason)).alias("reasons"))
+
+
 def dead_letter_split(files: DataFrame) -> DataFrame:
     """Every data line of the routed orders files with its reasons for rejection (empty if accepted).
 
@@ -253,9 +275,7 @@ def dead_letter_split(files: DataFrame) -> DataFrame:
     Accepted plus rejected lines equal all data lines.
     """
     schema = FEEDS["raw_orders"]
-    mine = files.join(routed_files(files.select("file_key")).where(F.col("target_table") == "raw_orders")
-                      .select("file_key", "target_table"), "file_key")
-    bound = bind_fields(records(mine), schema)
+    bound = _bound_lines(files, "raw_orders")
     rules = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in order_rule_checks(None)]))
     reasons = (F.when(F.col("wrong_field_count"), F.array(F.lit("wrong_field_count")))
                .when(F.col("unparseable"), F.array(F.lit("unparseable_value")))

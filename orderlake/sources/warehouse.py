@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
+from orderlake.operators.erasure import erase
 from orderlake.schemas import CLUSTER_KEYS, FEEDS
 
 PART = "file_part"
@@ -43,11 +44,15 @@ class Warehouse:
     are) plus an overlay written by loads and partitioned by source file. A
     file present in the overlay hides all of its base rows, so reloading a
     file replaces exactly that file's rows without rewriting anything else.
+
+    A warehouse from which customers were erased needs the ``secret`` of that
+    erasure for every load of orders, so that no file brings their data back.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, secret: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.secret = secret
         self._created = False
 
     # ---- raw tables ------------------------------------------------------------------------
@@ -110,6 +115,10 @@ class Warehouse:
         as data. The write can be run again.
         """
         self.create_raw_tables()
+        if table == "raw_orders" and self.has("erasures"):
+            if self.secret is None:
+                raise ValueError("customers were erased from this warehouse: open it with the secret of the erasure to load orders")
+            rows = erase(rows, self.current("erasures"), self.current("customer_accounts"), self.secret)
         keyed = rows.select(*[f.name for f in raw_schema(table).fields], F.lit(False).alias(EMPTIED))
         if emptied is not None:
             marks = emptied.select("source_file", F.lit(True).alias(EMPTIED)).distinct()
@@ -169,6 +178,13 @@ class Warehouse:
     def _pointers(self, name: str) -> list[Row]:
         return sorted(self.spark.read.parquet(f"{self._versions(name)}/pointer").collect(), key=lambda r: r.version)
 
+    def has(self, name: str) -> bool:
+        """Whether any version of ``name`` was published."""
+        try:
+            return bool(self._pointers(name))
+        except AnalysisException:
+            return False
+
     def release(self, name: str, tables: Sequence[str]) -> None:
         """Turn readers of ``released(name)`` to the newest versions of ``tables``, all at once."""
         versions = {table: self._pointers(table)[-1].version for table in tables}
