@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from functools import lru_cache
 from itertools import islice
 
@@ -28,8 +28,8 @@ BATCH_IDS = 500_000
 CACHED_WORDS = 300_000
 BATCH_BYTES = 3_000_000
 SEPARATORS = "|~^"
-# Punctuation that ends a word: no token spans the place before it.
-CLOSING = re.compile(rb"(?<=[a-z0-9])[.,;:!?]+(?=[ \n])")
+# Marks that end a word: no token spans the place before them.
+CLOSING = ".,;:!?#$%&*)"
 
 
 class WordIds:
@@ -47,21 +47,32 @@ class WordIds:
         self.tokenizer, self.separator = Tokenizer.from_str(tokenizer), separator
         self.model = self.tokenizer.model
         self.mark = self.tokenizer.encode(separator, add_special_tokens=False).ids[0]
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text."""
-        # Case and closing punctuation would make many forms of one word.
-        split = [CLOSING.sub(rb" \g<0>", x.lower()).split() for x in texts]
-        new = set().union(*split).difference(self.words)
+        # Case and closing marks would make many forms of one word.
+        lower = pc.ascii_lower(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, rf"([a-z0-9])([{re.escape(CLOSING)}]+[ \n])", r"\1 \2"))
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.cast(pa.large_binary()).to_pylist()
+        new = dict.fromkeys(w for w in words if w not in self.words)
         room = max(0, CACHED_WORDS - len(self.words))
-        self.words |= self.encode(new)
-        out = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        self.words |= self.encode(new.keys())
+        packed = pa.array(map(self.words.__getitem__, words), pa.large_binary(), size=len(words)).take(found.indices)
         for word in islice(new, room, None):
             del self.words[word]
+        _, offsets, data = packed.buffers()
+        ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()].tolist()
+        data = data.to_pybytes() if data else b""
+        out = [data[a:b] for a, b in zip(ends, ends[1:])]
+        for i, text in enumerate(lower.cast(pa.large_binary()).to_pylist()):
+            if any(token in text for token in self.special):  # these tokens depend on case
+                out[i] = np.array(self.tokenizer.encode(texts[i].decode(), add_special_tokens=False).ids, np.uint32).tobytes()
         return out
 
-    def encode(self, words: set[bytes]) -> dict[bytes, bytes]:
+    def encode(self, words: Set[bytes]) -> dict[bytes, bytes]:
         tokenize, apart = self.model.tokenize, self.separator.encode()
         out = {w: array("I", [t.id for t in tokenize(w.decode())]).tobytes() for w in words if w.isalpha()}
         rest = [w for w in words if w not in out and apart not in w]
@@ -74,7 +85,7 @@ class WordIds:
             for word, cut in zip(group, [*cuts.tolist(), len(ids)], strict=True):
                 out[word] = data[4 * start:4 * cut]
                 start = cut + 1
-        for word in words.difference(out):
+        for word in words - out.keys():
             out[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
         return out
 
@@ -93,7 +104,7 @@ def word_separator(tokenizer: Tokenizer) -> str | None:
     for mark in SEPARATORS:
         if len(ids(mark)) == 1 and all(ids(f"{a}{gap}{b}") == ids(a) + ids(b) for a in ("One", mark, "é,") for b in (
                 "two's", mark, ".") for gap in (" ", "\n", " \t ")) and not ids(" \n") and all(
-                ids(a + b) == ids(a.lower()) + ids(b) for a in ("One", "NO2", "é") for b in (",", "!!", "%%%")):
+                ids(a + b) == ids(a.lower()) + ids(b) for a in ("One", "NO2", "é") for b in (*CLOSING, CLOSING, "!!")):
             return mark
     return None
 
