@@ -162,3 +162,13 @@ def test_empty_landing_area_changes_nothing(spark, warehouse):
     assert warehouse.raw("raw_orders").count() == before
     only_skipped = load_landing(spark, files_df(spark, [("a/README.txt", "hello")]), warehouse, AT)
     assert [tuple(r) for r in only_skipped.collect()] == [("a/README.txt", None, "skipped", None)]
+
+
+def test_many_source_files_share_stored_files(spark, warehouse):
+    from tests import fixtures
+    rows = fixtures.orders(spark).withColumn("ingested_at", F.col("landed_at"))
+    many = rows.crossJoin(spark.range(300)).withColumn("source_file", F.concat(F.lit("l/"), F.col("id"), F.lit("/orders.csv"))).drop("id")
+    warehouse.replace_files("raw_orders", many)
+    warehouse.replace_files("raw_orders", many.where("source_file = 'l/7/orders.csv'").limit(1))
+    assert len(warehouse.raw("raw_orders").inputFiles()) < 100
+    assert warehouse.raw("raw_orders").count() == 299 * rows.count() + 1
