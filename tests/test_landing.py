@@ -172,3 +172,13 @@ def test_many_source_files_share_stored_files(spark, warehouse):
     warehouse.replace_files("raw_orders", many.where("source_file = 'l/7/orders.csv'").limit(1))
     assert len(warehouse.raw("raw_orders").inputFiles()) < 100
     assert warehouse.raw("raw_orders").count() == 299 * rows.count() + 1
+
+
+def test_records_of_a_large_file_leave_in_small_batches():
+    import pyarrow as pa
+    n = 2 * landing.BATCH_RECORDS + 5
+    body = "order_id\n" + "".join(f"{i}\n" for i in range(n))
+    file = pa.RecordBatch.from_pydict({"file_key": ["a/orders.csv"], "target_table": ["raw_orders"], "body": [body]})
+    got = list(landing.record_batches(iter([file])))
+    assert [b.num_rows for b in got] == [landing.BATCH_RECORDS] * 2 + [5]
+    assert [r["fields"] for b in got for r in b.to_pylist()] == [[str(i)] for i in range(n)]
