@@ -168,3 +168,13 @@ def test_pairs_of_a_very_large_order(spark, monkeypatch):
     got = baskets.products_bought_together(fact)
     assert got.count() == 190 and {(r.orders_together, r.lift) for r in got.collect()} == {(3, 3.0)}
     assert got.where(F.col("product_b") == 50).count() == 0
+
+
+def test_local_and_hadoop_listing_agree(spark, tmp_path):
+    for key in ODD_PATHS:
+        store(tmp_path, key, "x" * len(key))
+    store(tmp_path, "zero/orders.csv", "")
+    store(tmp_path, "zero/.orders.csv.crc", "checksum")
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(tmp_path))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    assert sorted(landing.walk_local(str(tmp_path))) == sorted(landing.walk_store(fs, path))
