@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import blank_to_null, customer_key, month_start, strip_ws
-from orderlake.operators import prepare, reports
+from orderlake.operators import prepare, reports, staging
 from orderlake.plans.context import work_dir
 from orderlake.plans.dashboard import dim, lines
 from orderlake.sources import tables
@@ -81,10 +81,12 @@ def top_products_named(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 def category_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and distinct orders per product category and order month."""
-    lines = prepare.line_revenue_inputs(tables.order_lines(spark, root)).select(
-        "order_id", "product_id", F.col("total_price").alias("net_revenue"))
+    raw_lines = tables.order_lines(spark, root)
+    parts = staging.order_parts(raw_lines)
+    lines = prepare.line_revenue_inputs(raw_lines).select("order_id", "product_id", F.col("total_price").alias("net_revenue"))
     category = F.coalesce("category", F.lit("unknown")).alias("category")
-    rows = (lines.join(tables.order_headers(spark, root).select("order_id", "order_date"), "order_id")
+    orders = tables.order_headers(spark, root).select("order_id", "order_date")
+    rows = (lines.repartition(parts, "order_id").join(orders.repartition(parts, "order_id"), "order_id")
             .join(tables.products(spark, root).select("product_id", category), "product_id", "left")
             .fillna("unknown", ["category"]))
     return rows.groupBy(month_start("order_date").alias("order_month"), "category").agg(
