@@ -43,7 +43,13 @@ def backfill_range(target: DataFrame, fresh: DataFrame, start: dt.date, end: dt.
 def match_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi", column: str = "order_id") -> DataFrame:
     """Rows whose key is (or, with ``left_anti``, is not) among ``keys``; a null key equals a null key."""
     listed = keys.select(F.col(column).alias("_listed_key")).distinct()
-    return rows.join(listed, F.col(column).eqNullSafe(F.col("_listed_key")), how)
+    # Joined on plain equality, so that rows already dealt out by the key stay where they are; a null key is looked up apart.
+    null_listed = keys.agg(F.coalesce(F.max(F.col(column).isNull()), F.lit(False))).scalar()
+    wanted = how == "left_semi"
+    if not wanted:
+        return rows.join(listed, F.col(column) == F.col("_listed_key"), how).where(F.col(column).isNotNull() | ~null_listed)
+    found = F.when(F.col(column).isNull(), null_listed).otherwise(F.col("_listed_key").isNotNull())
+    return rows.join(listed, F.col(column) == F.col("_listed_key"), "left").where(found).drop("_listed_key")
 
 
 def reprocess_keys(target: DataFrame, fresh: DataFrame, keys: DataFrame, column: str = "order_id") -> DataFrame:
