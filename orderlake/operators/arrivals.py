@@ -90,25 +90,27 @@ def overnight_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per order month: orders and revenue of two states of the order mart, and what new orders explain.
 
     An order is new if the earlier state has no row of it in any month; the
-    rest of the difference comes from orders that were already known. Rows
-    are first summed per order and month, so the states meet as sums.
+    rest of the difference comes from orders that were already known. Each
+    state is summed per month on its own, so no task holds a sum per order.
     """
-    def state(mart: DataFrame, old: bool) -> DataFrame:
-        money = F.col("total_revenue").cast(EXACT)
-        return mart.select("order_id", month_start("order_date").alias("order_month"),
-                           F.lit(int(old)).alias("old"), F.lit(int(not old)).alias("new"),
-                           (money if old else F.lit(0).cast(EXACT)).alias("old_revenue"),
-                           (F.lit(0).cast(EXACT) if old else money).alias("new_revenue"))
-
-    measures = ["old", "new", "old_revenue", "new_revenue"]
-    orders = state(before, True).unionByName(state(after, False)).groupBy("order_id", "order_month").agg(
-        *[F.sum(m).alias(m) for m in measures])
-    orders = orders.withColumn("known", F.sum("old").over(Window.partitionBy("order_id")) > 0)
-    change = F.col("new_revenue") - F.col("old_revenue")
-    nothing = F.lit(0)
-    return orders.groupBy("order_month").agg(
-        F.sum("old").alias("orders_before"), F.sum("new").alias("orders_after"),
-        round_money(F.sum("old_revenue")).alias("revenue_before"), round_money(F.sum("new_revenue")).alias("revenue_after"),
-        F.count_if(~F.col("known") & F.col("order_id").isNotNull()).alias("new_orders"),
-        round_money(F.sum(F.when(F.col("known"), nothing).otherwise(F.col("new_revenue")))).alias("new_revenue"),
-        round_money(F.sum(F.when(F.col("known"), change).otherwise(nothing))).alias("known_change"))
+    def state(mart: DataFrame) -> DataFrame:
+        return mart.select("order_id", month_start("order_date").alias("order_month"), F.col("total_revenue").cast(EXACT).alias("money"))
+
+    ids = before.select(F.col("order_id").alias("_known_id")).distinct()
+    nameless = before.agg(F.coalesce(F.max(F.col("order_id").isNull()), F.lit(False))).scalar()
+    later = state(after).join(ids, F.col("order_id") == F.col("_known_id"), "left").withColumn(
+        "new", F.when(F.col("order_id").isNull(), ~nameless).otherwise(F.col("_known_id").isNull()))
+    none, no_money = F.lit(0).cast("long"), F.lit(0).cast(EXACT)
+    was = state(before).groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("before"), none.alias("after"), F.sum("money").alias("old"), no_money.alias("now"),
+        none.alias("new_orders"), no_money.alias("fresh"))
+    now = later.groupBy("order_month").agg(
+        none.alias("before"), F.count(F.lit(1)).alias("after"), no_money.alias("old"), F.sum("money").alias("now"),
+        F.countDistinct(F.when(F.col("new"), F.col("order_id"))).alias("new_orders"),
+        F.sum(F.when(F.col("new"), F.col("money")).otherwise(no_money)).alias("fresh"))
+    old, total, fresh = F.sum("old"), F.sum("now"), F.sum("fresh")
+    return was.unionByName(now).groupBy("order_month").agg(
+        F.sum("before").alias("orders_before"), F.sum("after").alias("orders_after"),
+        round_money(old).alias("revenue_before"), round_money(total).alias("revenue_after"),
+        F.sum("new_orders").alias("new_orders"), round_money(fresh).alias("new_revenue"),
+        round_money(total - fresh - old).alias("known_change"))

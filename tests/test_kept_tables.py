@@ -7,11 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import arrivals, baskets, marts, staging
-from orderlake.plans import page, refresh, schedule
+from orderlake.operators import arrivals, baskets, changes, marts, staging
+from orderlake.plans import insights, page, prepare, refresh, schedule
 from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.plans.load import load_landing, restore_raw_orders, sync_storage_folder
-from orderlake.sources import landing
+from orderlake.sources import landing, tables
 from orderlake.sources.warehouse import Warehouse
 from tests import fixtures
 from tests.oracle import rows_equal, spark_rows
@@ -178,3 +178,26 @@ def test_local_and_hadoop_listing_agree(spark, tmp_path):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(tmp_path))
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     assert sorted(landing.walk_local(str(tmp_path))) == sorted(landing.walk_store(fs, path))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_matching_keys_leaves_dealt_rows_in_place(spark):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "order_id long")
+    for listed, kept in (([1, None], {2}), ([1], {2, None})):
+        keys = spark.createDataFrame([(k,) for k in listed], "order_id long")
+        got = {how: changes.match_keys(rows, keys, how) for how in ("left_anti", "left_semi")}
+        assert {r.order_id for r in got["left_anti"].collect()} == kept
+        assert {r.order_id for r in got["left_semi"].collect()} == {1, 2, None} - kept
+        assert all("isnull(order_id" not in line for df in got.values() for line in plan_of(df).split("\n") if "Join" in line)
+
+
+def test_order_joins_are_sized_by_their_lines(spark, data_root, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_LINES", 1000)
+    root = f"{data_root}/sf0.01"
+    parts = staging.order_parts(tables.order_lines(spark, root))
+    assert parts == 33
+    for job in (prepare.category_revenue_monthly, insights.overnight_changes):
+        assert f", {parts}), REPARTITION_BY_NUM" in plan_of(job(spark, root))
