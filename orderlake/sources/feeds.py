@@ -8,15 +8,22 @@ from pyspark.sql.types import StructType
 
 from orderlake.schemas import ORDER_FEED
 
+# Storage folder that holds the folders of about this many source files.
+GROUP, GROUP_FILES = "file_group", 64
+
 
 def write_feed_copy(rows: DataFrame, path: str, fmt: str, schema: StructType = ORDER_FEED) -> None:
-    """Write the feed columns as ``fmt`` files, one file per source file, in folders named after it."""
+    """Write the feed columns as ``fmt`` files, one file per source file, in folders named after it.
+
+    Each task stores its folders in one of its own: it is moved into place
+    at once, and readers list it with one task instead of one per source file.
+    """
     cols = [f.name for f in schema.fields]
-    # One task per ~16 files keeps many small per-file outputs parallel.
     n_files = rows.select("source_file").distinct().count()
-    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_files // 16 + 1)
-    (rows.select(*cols, "source_file").repartition(n_tasks, "source_file")
-     .write.mode("error").partitionBy("source_file").format(fmt).save(path))
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_files // GROUP_FILES + 1)
+    (rows.select(*cols, F.pmod(F.hash("source_file"), F.lit(n_tasks)).alias(GROUP), "source_file")
+     .repartitionById(n_tasks, F.col(GROUP))
+     .write.mode("error").partitionBy(GROUP, "source_file").format(fmt).save(path))
 
 
 def scan_feed(spark: SparkSession, path: str, fmt: str, schema: StructType = ORDER_FEED) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from orderlake.operators import audit
 from orderlake.schemas import LINE_FEED
-from orderlake.sources import landing
+from orderlake.sources import feeds, landing
 
 
 def test_landing_folder_and_csv_scan(spark, tmp_path):
@@ -35,3 +37,16 @@ def test_reconcile_states(spark):
     assert r == {1: ("same", []), 2: ("changed", ["d"]), 3: ("missing", None), 4: ("extra", None)}
     m = audit.match_rate(audit.reconcile(a, b, ["k"], ["s", "d"])).first()
     assert (m.keys, m.same, m.changed, m.missing, m.extra, m.match_rate) == (4, 1, 1, 1, 1, 0.25)
+
+
+def test_feed_copy_of_many_files_has_few_top_folders(spark, tmp_path):
+    # Invented lines of 100 source files, one of them without a name.
+    rows = spark.range(200).select(
+        F.col("id").alias("order_id"), F.lit(7).cast("long").alias("product_id"), F.lit(2.5).alias("unit_price"),
+        F.lit(None).cast("long").alias("quantity"), F.lit(0.0).alias("discount"),
+        F.when(F.col("id") % 100 > 0, F.format_string("day=1/é %d:a/lines.csv", F.col("id") % 100)).alias("source_file"))
+    for fmt in ("json", "parquet"):
+        feeds.write_feed_copy(rows, f"{tmp_path}/{fmt}", fmt, LINE_FEED)
+        assert len([p for p in (tmp_path / fmt).iterdir() if p.is_dir()]) <= 8
+        assert len(list((tmp_path / fmt).rglob("part-*"))) == 100
+        assert feeds.same_rows(rows, feeds.scan_feed(spark, f"{tmp_path}/{fmt}", fmt, LINE_FEED))
