@@ -19,7 +19,7 @@ from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.plans.load import load_landing, parse_landing_orders, seed_warehouse
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources import landing, tables
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.warehouse import Warehouse, new_version
 
 MARTS = ("dim_orders", "fact_order_status", "fact_product_revenue")
 MART_PART = "_order_month"
@@ -130,11 +130,15 @@ def refresh_orders(warehouse: Warehouse, touched: DataFrame, at: dt.datetime | N
     """Recompute the mart rows of the ``touched`` orders from the raw tables and keep all others.
 
     Only the months that hold such an order before or after are written
-    again. Readers turn to the three refreshed marts together.
+    again. Readers turn to the three refreshed marts together. The raw rows
+    of the touched orders are stored first, so the raw tables are read once
+    and not for each mart.
     """
-    raw_orders, raw_lines = current_raw(warehouse)
-    stg = staging.stg_orders(changes.match_keys(raw_orders, touched))
-    lines = changes.match_keys(raw_lines, touched)
+    stage_dir = f"{warehouse.root}/staging/{new_version()}"
+    for name, raw in zip(("orders", "lines"), current_raw(warehouse)):
+        changes.match_keys(raw, touched).write.parquet(f"{stage_dir}/{name}")
+    stg = staging.stg_orders(warehouse.spark.read.parquet(f"{stage_dir}/orders"))
+    lines = warehouse.spark.read.parquet(f"{stage_dir}/lines")
     fresh = {
         "dim_orders": marts.dim_orders(stg, lines, at),
         "fact_order_status": marts.fact_order_status(stg),

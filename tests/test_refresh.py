@@ -13,6 +13,7 @@ from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources import tables
 from orderlake.sources.warehouse import Warehouse
+from tests import fixtures
 from tests.oracle import rows_equal, spark_rows
 
 
@@ -79,3 +80,16 @@ def test_published_lines_prune_months(spark, data_root):
     got = spark_rows(reports.top_products_share(lines))
     expected = spark_rows(dashboard.top_products_share(spark, root, start, end))
     assert rows_equal(got, expected) is None
+
+
+def test_refresh_builds_marts_from_stored_rows_of_touched_orders(spark, monkeypatch):
+    wh = Warehouse(spark, work_dir(spark, "stored"))
+    for table, rows in (("raw_orders", fixtures.orders(spark)), ("raw_order_details", fixtures.lines(spark))):
+        wh.replace_files(table, rows.withColumnRenamed("landed_at", "ingested_at"))
+    refresh.publish_marts(spark, wh, *refresh.current_raw(wh), DEFAULT_RUN_AT)
+    build, read = refresh.marts.fact_product_revenue, []
+    monkeypatch.setattr(refresh.marts, "fact_product_revenue",
+                        lambda stg, lines: read.extend([*stg.inputFiles(), *lines.inputFiles()]) or build(stg, lines))
+    refreshed = refresh.refresh_orders(wh, spark.createDataFrame([(1,)], "order_id long"), DEFAULT_RUN_AT)
+    assert read and not [f for f in read if "/raw/" in f]
+    assert (refreshed["dim_orders"].count(), refreshed["fact_product_revenue"].count()) == (6, 8)
