restore_raw_orders: convert feed fields in code the JVM can compile

Symptom: Restoring archived orders spent more CPU on converting text fields to typed columns than on anything else.
Evidence: The stage that types the stored records took 48.0 s of JVM CPU for 1.29 million orders. Its generated method was over 8,000 bytes long, which the JVM interprets instead of compiling.
Fix: Each field's text is picked once in a step of its own, and the conversions use it by name, which keeps the generated methods short. All loads of landing files gain from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1609 -> 1234 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7900 -> 5710 s, shuffle 14.00 -> 14.00 GB, spill 3.73 -> 3.73 GB, read 19.82 -> 19.83 GB, longest task 72 -> 48 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1619 -> 1207 s, shuffle 2.30 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -163,7 +163,7 @@ def records(files: DataFrame) -> DataFrame:
 
 
 def _null_text(v: Column) -> Column:
-    return F.when(v.isNull() | (v == "") | (v == "NULL"), F.lit(None).cast("string")).otherwise(v)
+    return F.when(~v.isin("", "NULL"), v)
 
 
 def _typed(v: Column, dtype) -> Column:
@@ -182,18 +182,15 @@ def bind_fields(recs: DataFrame, schema: StructType) -> DataFrame:
     ``unparseable`` flags; a field is unparseable when it has text that does
     not convert to its column type.
     """
-    n = len(schema.fields)
-    cols = {}
-    bad = []
-    for i, f in enumerate(schema.fields):
-        raw = _null_text(F.try_element_at("fields", F.lit(i + 1)))
-        typed = _typed(raw, f.dataType)
-        cols[f.name] = typed
-        bad.append(raw.isNotNull() & typed.isNull())
-    wrong = F.size("fields") != F.lit(n)
-    unparseable = ~wrong & F.array_contains(F.array(*bad), True)
-    out = recs.withColumns({"wrong_field_count": wrong, "unparseable": unparseable})
-    return out.withColumns({k: F.when(~wrong, v) for k, v in cols.items()})
+    wrong = F.size("fields") != F.lit(len(schema.fields))
+    texts = {f.name: F.when(~F.col("wrong_field_count"), _null_text(F.try_element_at("fields", F.lit(i))))
+             for i, f in enumerate(schema.fields, 1)}
+    # Texts are picked in a step of their own. Repeated inside every conversion, they make the generated code of
+    # wide feeds so long that the JVM interprets it instead of compiling it.
+    typed = {f.name: _typed(F.col(f.name), f.dataType) for f in schema.fields}
+    bad = [F.col(f.name).isNotNull() & typed[f.name].isNull() for f in schema.fields]
+    return recs.withColumn("wrong_field_count", wrong).withColumns(texts).withColumns(
+        {"unparseable": F.array_contains(F.array(*bad), True), **typed})
 
 
 def file_outcomes(files: DataFrame, bound: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ Every file body below is invented for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans.context import work_dir
 from orderlake.plans.load import load_landing, replay_files
+from orderlake.schemas import FEEDS, ORDER_COLUMNS
 from orderlake.sources import landing
 from orderlake.sources.warehouse import Warehouse
 
@@ -69,6 +71,27 @@ def test_parse_binds_by_position_and_nulls(spark):
                    "l/4/orders.csv": (1, False), "l/5/orders.csv": (0, True), "l/6/orders.csv": (0, True)}
 
 
+def test_fields_that_are_null_wrong_or_too_many(spark):
+    fields = ["1", "", "NULL", "2024-02-30", "2024-1-05", "2024-01-05", "x", "1e2", " ", "null", "a", "b", "c", "d"]
+    recs = spark.createDataFrame([(1, fields), (2, fields[:3]), (3, [*fields, "e"]), (4, []), (5, [""] * 14), (6, [None] * 14)],
+                                 "line_number long, fields array<string>")
+    got = {r.line_number: r for r in landing.bind_fields(recs, FEEDS["raw_orders"]).collect()}
+    assert [(n, r.wrong_field_count, r.unparseable) for n, r in sorted(got.items())] == [
+        (1, False, True), (2, True, False), (3, True, False), (4, True, False), (5, False, False), (6, False, False)]
+    assert tuple(got[1][f] for f in ORDER_COLUMNS) == (
+        1, None, None, None, None, dt.date(2024, 1, 5), None, 100.0, " ", "null", "a", "b", "c", "d")
+    assert all(got[n][f] is None for n in range(2, 7) for f in ORDER_COLUMNS) and got[2].fields == fields[:3]
+
+
+def test_typing_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    spark.createDataFrame([], "file_key string, fields array<string>").write.parquet(f"{tmp_path}/records")
+    bound = landing.bind_fields(spark.read.parquet(f"{tmp_path}/records"), FEEDS["raw_orders"])
+    for df in (bound.select(*ORDER_COLUMNS), bound.select("wrong_field_count", "unparseable")):
+        df.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert sizes and max(map(int, sizes)) < 8000   # the JVM interprets longer methods
+
+
 def test_dead_letter_keeps_every_line(spark):
     df = files_df(spark, [("l/1/orders.csv", GOOD), ("l/3/orders.csv", BAD_DATE), ("l/4/orders.csv", SHORT)])
     out = {(r.file_key, r.line_number): (r.order_id, r.accepted, list(r.reasons))
