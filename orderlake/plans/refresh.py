@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import changes, history, marts, prepare, quality, reports, staging
 from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.plans.load import load_landing, parse_landing_orders, seed_warehouse
-from orderlake.schemas import ORDER_COLUMNS
+from orderlake.schemas import FEEDS, ORDER_COLUMNS
 from orderlake.sources import landing, tables
 from orderlake.sources.warehouse import Warehouse, new_version
 
@@ -121,9 +121,13 @@ def current_raw(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 def orders_in_files(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
     """Ids of the orders that have a raw row from one of the files in ``keys`` (``file_key``)."""
-    return reduce(DataFrame.unionByName, (
-        raw.join(keys, raw["source_file"] == keys["file_key"], "left_semi").select("order_id")
-        for raw in current_raw(warehouse))).distinct()
+    files = keys.select(F.col("file_key").alias("source_file"))
+    return reduce(DataFrame.unionByName, (warehouse.raw(table, files).select("order_id") for table in FEEDS)).distinct()
+
+
+def loaded_files(report: DataFrame) -> DataFrame:
+    """The files whose rows a load has replaced; those that failed keep the rows they had."""
+    return report.where(F.col("status") == "loaded").select("file_key")
 
 
 def refresh_orders(warehouse: Warehouse, touched: DataFrame, at: dt.datetime | None) -> dict[str, DataFrame]:
@@ -173,8 +177,8 @@ def incremental_marts(spark: SparkSession, root: str, at: dt.datetime | None = D
     files = tables.landing_files(spark, root)
     keys = landing.routed_files(files.select("file_key")).select("file_key")
     before = wh.publish("touched_before", orders_in_files(wh, keys))
-    load_landing(spark, files, wh, refresh_at)
-    touched = wh.publish("touched", before.unionByName(orders_in_files(wh, keys)))
+    report = load_landing(spark, files, wh, refresh_at)
+    touched = wh.publish("touched", before.unionByName(orders_in_files(wh, loaded_files(report))))
     return refresh_orders(wh, touched, refresh_at)["dim_orders"]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans.context import DEFAULT_RUN_AT, work_dir
 from orderlake.plans.load import load_landing, seed_warehouse
-from orderlake.plans.refresh import current_raw, orders_in_files, publish_marts, refresh_orders
+from orderlake.plans.refresh import current_raw, loaded_files, orders_in_files, publish_marts, refresh_orders
 from orderlake.sources import landing, tables
 from orderlake.sources.warehouse import Warehouse
 
@@ -55,10 +55,12 @@ def run_once(spark: SparkSession, files: DataFrame, warehouse: Warehouse, until:
         keys = landing.routed_files(new.select("file_key")).select("file_key")
         # Orders that lose rows are only known before the load; a stopped run's list is added to, not replaced.
         touched = f"{logs}/touched/run_no={run_no}"
-        orders_in_files(warehouse, keys).write.mode("append").parquet(touched)
-        report = load_landing(spark, new, warehouse, at)
+        # The first run builds whole marts and needs no list.
         if run_no > 1:
             orders_in_files(warehouse, keys).write.mode("append").parquet(touched)
+        report = load_landing(spark, new, warehouse, at)
+        if run_no > 1:
+            orders_in_files(warehouse, loaded_files(report)).write.mode("append").parquet(touched)
             refresh_orders(warehouse, spark.read.parquet(touched), at)
         (new.select("file_key", "modified_at").join(report, "file_key").select("file_key", "modified_at", "status", "rows_loaded")
          .write.mode("overwrite").parquet(f"{logs}/taken/run_no={run_no}"))

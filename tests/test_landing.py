@@ -167,6 +167,42 @@ def test_adopted_base_rows_are_replaced_per_file(spark, warehouse, tmp_path):
     assert warehouse.raw("raw_orders").where("source_file = 'l/2/orders.csv'").count() == 0
 
 
+def test_loads_are_read_once_and_the_base_only_for_its_files(spark, warehouse, tmp_path):
+    from tests import fixtures
+    base = str(tmp_path / "base")
+    fixtures.orders(spark, source_file="l/1/orders.csv").unionByName(
+        fixtures.orders(spark).withColumn("source_file", F.lit(None).cast("string"))).write.parquet(base)
+    warehouse.adopt("raw_orders", base, time_column="landed_at")
+    for body in (CRLF, GOOD):
+        load_landing(spark, files_df(spark, [("l/1/orders.csv", body), ("l/2/orders.csv", CRLF)]), warehouse, AT)
+
+    def read(df):
+        rows = sorted((r.source_file or "", r.order_id or 0) for r in df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        return rows, plan.count("raw/raw_orders/files]"), plan.count(f"{base}]")
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)   # plans show whole paths
+    unnamed = [("", r.order_id or 0) for r in fixtures.orders(spark).collect()]
+    loaded = [("l/1/orders.csv", 10), ("l/1/orders.csv", 11), ("l/2/orders.csv", 12)]
+    assert read(warehouse.raw("raw_orders")) == (sorted(unnamed + loaded), 1, 1)
+    files = spark.createDataFrame([("l/1/orders.csv",), (None,)], "source_file string")
+    assert read(warehouse.raw("raw_orders", files))[0] == loaded[:2]
+    assert read(warehouse.raw("raw_orders", files.where("source_file is not null"))) == (loaded[:2], 1, 0)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_loads_without_a_list_of_their_files_are_still_read(spark, warehouse):
+    for body in (GOOD, CRLF):
+        load_landing(spark, files_df(spark, [("l/1/orders.csv", body), ("l/2/orders.csv", body)]), warehouse, AT)
+    old = Warehouse(spark, work_dir(spark, "earlier"))
+    raw, was = old.raw_path("raw_orders"), warehouse.raw_path("raw_orders")
+    spark.read.parquet(f"{was}/files").write.partitionBy("load", "file_part").parquet(f"{raw}/files")
+    spark.read.parquet(f"{was}/_loads").select("load").write.parquet(f"{raw}/_loads")
+    assert _raw_keys(old) == _raw_keys(warehouse) == [("l/1/orders.csv", 12), ("l/2/orders.csv", 12)]
+    load_landing(spark, files_df(spark, [("l/1/orders.csv", GOOD)]), old, AT)
+    assert _raw_keys(old) == [("l/1/orders.csv", 10), ("l/1/orders.csv", 11), ("l/2/orders.csv", 12)]
+
+
 def test_adopting_twice_changes_nothing(spark, warehouse, tmp_path):
     from tests import fixtures
     path = str(tmp_path / "base")
